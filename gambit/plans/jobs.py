@@ -177,8 +177,8 @@ SELECT player, colour,
        floor(losses / fin * 100 + 0.5) / 100 AS loss_rate,
        floor(draws / fin * 100 + 0.5) / 100 AS draw_rate
 FROM (
-  SELECT player, colour, count_if(o = 'win')::DOUBLE AS wins, count_if(o = 'loss')::DOUBLE AS losses,
-         count_if(o = 'draw')::DOUBLE AS draws, (count_if(o = 'win') + count_if(o = 'loss') + count_if(o = 'draw'))::DOUBLE AS fin
+  SELECT player, colour, count(*) FILTER (WHERE o = 'win')::DOUBLE AS wins, count(*) FILTER (WHERE o = 'loss')::DOUBLE AS losses,
+         count(*) FILTER (WHERE o = 'draw')::DOUBLE AS draws, (count(*) FILTER (WHERE o = 'win') + count(*) FILTER (WHERE o = 'loss') + count(*) FILTER (WHERE o = 'draw'))::DOUBLE AS fin
   FROM (
     SELECT white AS player, 'white' AS colour,
            CASE result WHEN '1-0' THEN 'win' WHEN '0-1' THEN 'loss' WHEN '1/2-1/2' THEN 'draw' END AS o FROM games
@@ -208,8 +208,8 @@ SELECT player, colour,
        {_share_text('losses / games', 2)} AS loss_rate,
        {_share_text('draws / games', 2)} AS draw_rate
 FROM (
-  SELECT player, colour, count(*)::DOUBLE AS games, count_if(o = 'win')::DOUBLE AS wins,
-         count_if(o = 'loss')::DOUBLE AS losses, count_if(o = 'draw')::DOUBLE AS draws
+  SELECT player, colour, count(*)::DOUBLE AS games, count(*) FILTER (WHERE o = 'win')::DOUBLE AS wins,
+         count(*) FILTER (WHERE o = 'loss')::DOUBLE AS losses, count(*) FILTER (WHERE o = 'draw')::DOUBLE AS draws
   FROM (
     SELECT white AS player, 'white' AS colour,
            CASE result WHEN '1-0' THEN 'win' WHEN '0-1' THEN 'loss' WHEN '1/2-1/2' THEN 'draw' END AS o
@@ -221,3 +221,8 @@ FROM (
   ) WHERE player IS NOT NULL GROUP BY player, colour
 ) WHERE wins + losses + draws > 0
 """
+
+TOP_WORDS_SQL = f"""
+SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word COLLATE "C") AS INT) AS rank
+FROM ({WORD_COUNT_SQL}) QUALIFY rank <= 100
+"""

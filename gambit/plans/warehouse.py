@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from gambit.operators import games as G
 from gambit.operators.aggregates import tally_outcomes
 from gambit.plans import jobs
+from gambit.plans import quality as Q
+from gambit.plans import reports as R
+from gambit.sources import exports as X
 from gambit.sources.archive import archive_lines, read_table
 
 
@@ -79,3 +82,117 @@ def player_game_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def player_outcome_tally(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = G.player_game_rows(read_games(spark, base_dir)).where(F.col("player").isNotNull())
     return tally_outcomes(rows)
+
+
+# ---------------------------------------------------------------- reports
+
+
+
+def outcome_share_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.outcome_share_by_site(games_with_tags(spark, base_dir))
+
+
+def outcome_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.outcome_share_by_month(games_with_tags(spark, base_dir))
+
+
+def player_rates_overall(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.player_rates_overall(read_games(spark, base_dir))
+
+
+def player_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.player_points(read_games(spark, base_dir))
+
+
+def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.head_to_head(read_games(spark, base_dir))
+
+
+def termination_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.termination_reason_counts(games_with_tags(spark, base_dir))
+
+
+def game_length_by_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.game_length_by_outcome(read_games(spark, base_dir))
+
+
+def eco_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.eco_outcome_share(games_with_tags(spark, base_dir))
+
+
+def time_control_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.time_control_outcome_share(games_with_tags(spark, base_dir))
+
+
+def rating_gap_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.rating_gap_outcomes(games_with_tags(spark, base_dir))
+
+
+def computer_vs_human_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.computer_vs_human_outcomes(games_with_tags(spark, base_dir))
+
+
+def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.top_words(word_count(spark, base_dir))
+
+
+def top_players_by_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.top_players_by_games(read_games(spark, base_dir))
+
+
+def player_activity_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.player_activity_by_month(games_with_tags(spark, base_dir))
+
+
+def first_move_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.first_move_counts(games_with_tags(spark, base_dir))
+
+
+def rate_invariant_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.rate_invariant_check(read_games(spark, base_dir))
+
+
+def validate_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.validate_games(games_with_tags(spark, base_dir))
+
+
+def dedupe_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dedupe_games(games_with_tags(spark, base_dir))
+
+
+def file_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = archive_lines(spark, base_dir)
+    return Q.file_ingest_summary(
+        read_table(spark, base_dir, "archive_files"), read_table(spark, base_dir, "pgn_lines"),
+        lines, G.read_games(lines), G.games_with_tags(lines),
+    )
+
+
+def late_games_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.late_games_report(read_table(spark, base_dir, "archive_files"), games_with_tags(spark, base_dir))
+
+
+# ---------------------------------------------------------------- exports
+
+def merge_game_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return X.merge_exports(None, read_table(spark, base_dir, "game_exports"))
+
+
+def exports_as_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    return X.exports_as_games(merge_game_exports(spark, base_dir))
+
+
+def outcome_counts_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.outcome_counts(exports_as_games(spark, base_dir))
+
+
+def outcome_share_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.outcome_share(exports_as_games(spark, base_dir))
+
+
+def ply_distribution_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.ply_distribution(exports_as_games(spark, base_dir))
+
+
+def player_rates_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.player_rates_all(exports_as_games(spark, base_dir))
