@@ -18,7 +18,11 @@ from gambit.functions.outcomes import FINISHED_RESULTS, is_unlettered_result, la
 from gambit.operators.aggregates import share_of_total, tally_outcomes
 from gambit.operators.games import player_game_rows
 
-FINISHED = F.col("result").isin(*FINISHED_RESULTS)
+
+
+def _finished():
+    """Results of a finished game: exactly 1-0, 0-1 or 1/2-1/2."""
+    return F.col("result").isin(*FINISHED_RESULTS)
 
 
 def _labelled(tagged: DataFrame, *keep: str) -> DataFrame:
@@ -98,7 +102,7 @@ def game_length_by_outcome(games: DataFrame) -> DataFrame:
 
 
 def _finished_by(tagged: DataFrame, *keys) -> DataFrame:
-    return tagged.where(FINISHED).groupBy(*keys).agg(
+    return tagged.where(_finished()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("result") == "1-0").alias("white_wins"),
         F.count_if(F.col("result") == "0-1").alias("black_wins"),
