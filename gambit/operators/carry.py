@@ -38,24 +38,30 @@ def carry_forward(
     df: DataFrame,
     cols: Sequence[str],
     partition_by: Sequence[str],
-    order_by: str,
+    order_by: str | Sequence[str],
     block_size: int = DEFAULT_BLOCK_SIZE,
     num_partitions: int | None = None,
+    block_col: str | None = None,
 ) -> DataFrame:
     """Replace each column in ``cols`` by its last non-null value at or before the row.
 
-    Rows are ordered by the integral column ``order_by`` within each group of
-    ``partition_by``; values never reset inside a group. Returns the input columns
-    with ``cols`` filled. Ties in ``order_by`` have no defined order.
+    Rows are ordered by ``order_by`` (one column or several, the first integral)
+    within each group of ``partition_by``; values never reset inside a group.
+    Blocks are ``first order column // block_size`` unless ``block_col`` names a
+    column that already holds a block number monotonic in the order (such as a
+    file split's start offset). Returns the input columns with ``cols`` filled.
+    Ties in the order have no defined order.
     """
     cols = list(cols)
     keys = list(partition_by)
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
     blk = "_cf_block"
-    base = df.withColumn(blk, block_of(order_by, block_size))
+    block = F.col(block_col) if block_col else block_of(order[0], block_size)
+    base = df.withColumn(blk, block)
     part_cols = [*keys, blk]
     base = base.repartition(num_partitions, *part_cols) if num_partitions else base.repartition(*part_cols)
 
-    in_block = Window.partitionBy(*part_cols).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy(*part_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.select(
         *[c for c in base.columns if c not in cols],
         *[F.last(c, ignorenulls=True).over(in_block).alias(c) for c in cols],
@@ -63,7 +69,7 @@ def carry_forward(
 
     # Last non-null value of each block, from the same partitioned input.
     summary = base.groupBy(*part_cols).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_by))).alias(c) for c in cols]
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c) for c in cols]
     )
     earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
@@ -76,3 +82,32 @@ def carry_forward(
         *[c for c in df.columns if c not in cols],
         *[F.coalesce(F.col(c), F.col(f"_cf_in_{c}")).alias(c) for c in cols],
     ).select(*df.columns)
+
+
+def number_rows_within(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: str | Sequence[str],
+    name: str = "pos",
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    block_col: str | None = None,
+) -> DataFrame:
+    """Add ``name``: the 1-based place of each row within its partition, in order.
+
+    Same blocked scheme as ``carry_forward``: rows are numbered inside their block,
+    block sizes are summed over earlier blocks on a one-row-per-block table, and
+    the offset is added, so no task ever holds a whole partition.
+    """
+    keys = list(partition_by)
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    blk = "_nr_block"
+    block = F.col(block_col) if block_col else block_of(order[0], block_size)
+    base = df.withColumn(blk, block)
+    part_cols = [*keys, blk]
+    base = base.repartition(*part_cols)
+    local = base.withColumn(name, F.row_number().over(Window.partitionBy(*part_cols).orderBy(*order)))
+    sizes = base.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("_nr_size"))
+    earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*part_cols, F.coalesce(F.sum("_nr_size").over(earlier), F.lit(0)).alias("_nr_offset"))
+    out = local.join(offsets, on=part_cols, how="left")
+    return out.withColumn(name, (F.col(name) + F.col("_nr_offset")).cast("bigint")).drop(blk, "_nr_offset")

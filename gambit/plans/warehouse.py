@@ -7,15 +7,21 @@ readers to the plans; all work happens in the plans they call.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.operators import games as G
+from gambit.operators import tokens as T
 from gambit.operators.aggregates import tally_outcomes
 from gambit.plans import jobs
+from gambit.plans import line_jobs as LJ
 from gambit.plans import quality as Q
 from gambit.plans import reports as R
 from gambit.sources import exports as X
+from gambit.sources import fs
+from gambit.sources import kv_text, pgn_export, text_files
 from gambit.sources.archive import archive_lines, read_table
 
 
@@ -196,3 +202,71 @@ def ply_distribution_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def player_rates_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.player_rates_all(exports_as_games(spark, base_dir))
+
+
+# ---------------------------------------------------------------- line jobs and text output
+
+
+
+
+def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "pgn_lines")
+
+
+def tokenize_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.tokenize_words(annotation_text(spark, base_dir), "value", keys=["doc_id", "line_no"])
+
+
+def tokenize_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.tokenize_delimited(raw_lines(spark, base_dir), "value", "/n", keys=["file_id", "line_no"])
+
+
+def outcome_counts_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LJ.outcome_counts_as_written(raw_lines(spark, base_dir))
+
+
+def outcome_share_tag_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LJ.outcome_share_tag_lines(raw_lines(spark, base_dir))
+
+
+def ply_distribution_tag_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LJ.ply_distribution_tag_lines(raw_lines(spark, base_dir))
+
+
+def extract_loose_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LJ.extract_loose_tag(raw_lines(spark, base_dir))
+
+
+def line_context_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LJ.line_context_fill(archive_lines(spark, base_dir))
+
+
+def tag_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LJ.tag_value_counts(archive_lines(spark, base_dir))
+
+
+def player_rates_all_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LJ.player_rates_all_as_written(raw_lines(spark, base_dir))
+
+
+def player_rates_finished_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LJ.player_rates_finished_as_written(raw_lines(spark, base_dir))
+
+
+def new_output_dir(spark: SparkSession, label: str) -> str:
+    """A fresh, not yet existing folder under the shared checkpoint folder."""
+    return f"{fs.checkpoint_root(spark)}/outputs/{label}-{uuid.uuid4().hex}"
+
+
+def write_kv_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the outcome-share lines to a new folder and return the lines read back."""
+    out = new_output_dir(spark, "outcome_share")
+    kv_text.write_lines(jobs.outcome_share_lines(outcome_share(spark, base_dir)), out)
+    return kv_text.read_lines(spark, out)
+
+
+def write_games_pgn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the games as PGN into a new folder and return the games parsed back from it."""
+    out = new_output_dir(spark, "games_pgn")
+    pgn_export.write_games_pgn(read_games(spark, base_dir), out)
+    return text_files.read_games_files(spark, out).select("white", "black", "result", "ply")

@@ -47,7 +47,11 @@ def file_layout(lines: DataFrame, files: DataFrame | None) -> DataFrame:
         F.max("line_no").alias("last_line"),
     )
     if files is None:
-        return stats.withColumn("wrapper", F.lit("pgn"))
+        # No file table: a file whose first line opens an RTF document is RTF.
+        first = lines.groupBy("file_id").agg(F.min_by("value", "line_no").alias("_first"))
+        return (stats.join(first, "file_id")
+                .withColumn("wrapper", F.when(F.col("_first").startswith("{\\rtf"), "rtf").otherwise("pgn"))
+                .drop("_first"))
     wrappers = files.select("file_id", "wrapper").dropDuplicates(["file_id"])
     return (stats.join(wrappers, "file_id", "left")
             .withColumn("wrapper", F.coalesce(F.col("wrapper"), F.lit("pgn"))))
