@@ -188,3 +188,102 @@ def player_rates_finished_as_written(raw: DataFrame) -> DataFrame:
     t = t.withColumn("loss_rate", round_half_up(F.col("loss") / (F.col("win_rate") + F.col("loss") + F.col("draw"))))
     t = t.withColumn("draw_rate", round_half_up(F.col("draw") / (F.col("win_rate") + F.col("loss_rate") + F.col("draw"))))
     return t.select("player_key", "win_rate", "loss_rate", "draw_rate")
+
+
+# Reference SQL (DuckDB) over the raw view pgn_lines, or the games CTE.
+TOKENIZE_WORDS_SQL = r"""
+SELECT doc_id, line_no, CAST(i AS INT) AS pos, words[i] AS word
+FROM (SELECT doc_id, line_no, regexp_extract_all(value, '[^ \t\n\r\f]+') AS words FROM annotation_lines),
+     LATERAL (SELECT unnest(generate_series(1, len(words))) AS i)
+"""
+
+TOKENIZE_DELIMITED_SQL = r"""
+SELECT file_id, line_no, CAST(i AS INT) AS pos, toks[i] AS token
+FROM (SELECT file_id, line_no, regexp_extract_all(value, '[/n]|[^/n]+') AS toks FROM pgn_lines),
+     LATERAL (SELECT unnest(generate_series(1, len(toks))) AS i)
+"""
+
+OUTCOME_COUNTS_AS_WRITTEN_SQL = r"""
+SELECT CASE tok WHEN '[Result "1-0"]' THEN 'White' WHEN '[Result "0-1"]' THEN 'Black' ELSE 'Draw' END AS outcome,
+       count(*)::BIGINT AS n
+FROM (SELECT unnest(regexp_extract_all(value, '[/n]|[^/n]+')) AS tok FROM pgn_lines)
+WHERE tok IN ('[Result "1-0"]', '[Result "0-1"]', '[Result "*"]') GROUP BY 1
+"""
+
+OUTCOME_SHARE_TAG_LINES_SQL = r"""
+SELECT outcome, n, rtrim(rtrim(printf('%.2f', n / sum(n) OVER ()), '0'), '.') AS share FROM (
+  SELECT CASE r WHEN '1-0' THEN 'White' WHEN '0-1' THEN 'Black' WHEN '1/2-1/2' THEN 'Draw' ELSE r END AS outcome,
+         count(*)::BIGINT AS n
+  FROM (SELECT regexp_extract(value, '\[Result "([^a-z]*)"\]', 1) AS r FROM pgn_lines
+        WHERE regexp_matches(value, '\[Result "([^a-z]*)"\]')) GROUP BY 1)
+"""
+
+PLY_DISTRIBUTION_TAG_LINES_SQL = r"""
+SELECT ply, n, rtrim(rtrim(printf('%.4f', n * 100.0 / sum(n) OVER ()), '0'), '.') || '%' AS pct,
+       row_number() OVER (ORDER BY ply COLLATE "C")::BIGINT AS pos
+FROM (SELECT regexp_extract(value, '\[PlyCount "([0-9]*)"\]', 1) AS ply, count(*)::BIGINT AS n FROM pgn_lines
+      WHERE regexp_matches(value, '\[PlyCount "([0-9]*)"\]') GROUP BY 1)
+"""
+
+EXTRACT_LOOSE_TAG_SQL = r"""
+SELECT * FROM (
+  SELECT file_id, line_no,
+         CASE WHEN contains(value, 'White ') THEN 'White' WHEN contains(value, 'Black ') THEN 'Black' END AS tag,
+         CASE WHEN contains(value, 'White ')
+              THEN translate(replace(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), 'White ', ''), '"[]', '')
+              WHEN contains(value, 'Black ')
+              THEN translate(replace(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), 'Black ', ''), '"[]', '')
+         END AS name,
+         CASE WHEN contains(value, 'Result') THEN
+              CASE WHEN contains(value, '0-1') THEN '0-1' WHEN contains(value, '1-0') THEN '1-0'
+                   WHEN contains(value, '1/2-1/2') THEN '1/2-1/2' END END AS hit
+  FROM pgn_lines) WHERE tag IS NOT NULL OR hit IS NOT NULL
+"""
+
+LINE_CONTEXT_FILL_QUERY = r"""
+SELECT file_id, line_no,
+       last_value(CASE WHEN starts_with(value, '[White "') AND regexp_matches(value, '(?s)^\[([A-Za-z0-9_]+) "(.*)"\]')
+                       THEN regexp_extract(value, '(?s)^\[([A-Za-z0-9_]+) "(.*)"\]', 2) END IGNORE NULLS)
+         OVER (PARTITION BY file_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS white,
+       last_value(CASE WHEN starts_with(value, '[Black "') AND regexp_matches(value, '(?s)^\[([A-Za-z0-9_]+) "(.*)"\]')
+                       THEN regexp_extract(value, '(?s)^\[([A-Za-z0-9_]+) "(.*)"\]', 2) END IGNORE NULLS)
+         OVER (PARTITION BY file_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS black
+FROM normalized_lines
+"""
+
+TAG_VALUE_COUNTS_QUERY = r"""
+SELECT regexp_extract(value, '(?s)^\[([A-Za-z0-9_]+) "(.*)"\]', 1) AS tag,
+       regexp_extract(value, '(?s)^\[([A-Za-z0-9_]+) "(.*)"\]', 2) AS value, count(*)::BIGINT AS n
+FROM normalized_lines WHERE regexp_matches(value, '(?s)^\[([A-Za-z0-9_]+) "(.*)"\]') GROUP BY 1, 2
+"""
+
+PLAYER_RATES_ALL_AS_WRITTEN_SQL = r"""
+WITH marked AS (
+  SELECT file_id, line_no,
+         CASE WHEN regexp_matches(value, '\[White "([A-Za-z ]*)"\]')
+              THEN regexp_extract(value, '\[White "([A-Za-z ]*)"\]', 1) || ' white' END AS wk,
+         CASE WHEN NOT regexp_matches(value, '\[White "([A-Za-z ]*)"\]') AND regexp_matches(value, '\[Black "([A-Za-z ]*)"\]')
+              THEN regexp_extract(value, '\[Black "([A-Za-z ]*)"\]', 1) || ' black' END AS bk,
+         CASE WHEN NOT regexp_matches(value, '\[White "([A-Za-z ]*)"\]') AND NOT regexp_matches(value, '\[Black "([A-Za-z ]*)"\]')
+                   AND regexp_matches(value, '\[Result "([^a-z]*)"\]')
+              THEN regexp_extract(value, '\[Result "([^a-z]*)"\]', 1) END AS res
+  FROM pgn_lines
+), filled AS (
+  SELECT coalesce(last_value(wk IGNORE NULLS) OVER w, '') AS wk, coalesce(last_value(bk IGNORE NULLS) OVER w, '') AS bk, res
+  FROM marked WINDOW w AS (PARTITION BY file_id ORDER BY line_no ROWS UNBOUNDED PRECEDING)
+), sides AS (
+  SELECT wk AS player_key, CASE res WHEN '1-0' THEN 'win' WHEN '0-1' THEN 'loss' WHEN '1/2-1/2' THEN 'draw' END AS o
+  FROM filled WHERE res IS NOT NULL
+  UNION ALL
+  SELECT bk, CASE res WHEN '0-1' THEN 'win' WHEN '1-0' THEN 'loss' WHEN '1/2-1/2' THEN 'draw' END
+  FROM filled WHERE res IS NOT NULL
+)
+SELECT player_key,
+       rtrim(rtrim(printf('%.2f', w / g), '0'), '.') AS win_rate,
+       rtrim(rtrim(printf('%.2f', l / g), '0'), '.') AS loss_rate,
+       rtrim(rtrim(printf('%.2f', d / g), '0'), '.') AS draw_rate
+FROM (SELECT player_key, count(*)::DOUBLE AS g, count(*) FILTER (WHERE o = 'win')::DOUBLE AS w,
+             count(*) FILTER (WHERE o = 'loss')::DOUBLE AS l, count(*) FILTER (WHERE o = 'draw')::DOUBLE AS d
+      FROM sides GROUP BY player_key)
+WHERE w + l + d > 0
+"""
