@@ -1,0 +1,162 @@
+"""Streaming ingest of archive files and running job results.
+
+Archive files land in a folder as they are uploaded (one Parquet file, or a
+``file_id=N`` folder, per archive file, holding its ``line_no`` and raw
+``value`` rows). Spark's file stream source takes them in arrival order, a few
+whole files per micro-batch, and records in its checkpoint which files each
+batch holds.
+
+``start_ingest`` parses each micro-batch with the batch game parser and writes
+the games to ``games_dir/batch_id=N``. A batch whose folder is already complete
+(``_SUCCESS`` present) is skipped, so a batch replayed after a crash is not
+written twice: every file's games enter the table exactly once, across any
+number of stops and restarts.
+
+The running results (``start_running_counts`` and friends) are stateful
+streaming aggregations over the games table: Spark keeps the per-key tallies in
+its state store under the query's checkpoint and resumes from there. There is
+no watermark: a game that arrives months late still updates its own day.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from gambit.functions.outcomes import is_unlettered_result, label_outcome
+from gambit.operators.games import games_with_tags, player_game_rows, read_games
+from gambit.plans.jobs import words
+from gambit.sources import fs
+from gambit.sources.archive import normalize_archives
+
+LANDED_LINES_SCHEMA = StructType([
+    StructField("file_id", LongType()), StructField("line_no", LongType()), StructField("value", StringType()),
+])
+LANDED_TEXT_SCHEMA = StructType([
+    StructField("doc_id", LongType()), StructField("line_no", LongType()), StructField("value", StringType()),
+])
+
+
+def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 64,
+                 schema: StructType = LANDED_LINES_SCHEMA) -> DataFrame:
+    """Stream of landed rows, whole files at a time, oldest file first."""
+    return (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .option("latestFirst", "false")
+            .parquet(landing_dir))
+
+
+def _parse(kind: str, files: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    if kind == "games":
+        return lambda batch: read_games(normalize_archives(batch, files))
+    if kind == "tagged":
+        return lambda batch: games_with_tags(normalize_archives(batch, files))
+    raise ValueError(f"unknown games table kind: {kind!r}")
+
+
+def start_ingest(spark: SparkSession, landing_dir: str, games_dir: str, checkpoint_dir: str,
+                 files: DataFrame | None = None, kind: str = "games", files_per_batch: int = 64,
+                 available_now: bool = True) -> StreamingQuery:
+    """Start loading landed archive files into the games table under ``games_dir``.
+
+    ``kind='games'`` writes read_games rows, ``'tagged'`` games_with_tags rows.
+    With ``available_now`` the query processes what has landed and stops.
+    """
+    parse = _parse(kind, files)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        target = f"{games_dir.rstrip('/')}/batch_id={batch_id}"
+        if fs.exists(spark, f"{target}/_SUCCESS"):
+            return
+        parse(batch).write.mode("overwrite").parquet(target)
+
+    writer = (landed_lines(spark, landing_dir, files_per_batch).writeStream
+              .foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def ingested_games(spark: SparkSession, games_dir: str) -> DataFrame:
+    """The games table written by the ingest so far (without the batch column)."""
+    return spark.read.parquet(games_dir).drop("batch_id")
+
+
+def games_stream(spark: SparkSession, games_dir: str, schema: StructType) -> DataFrame:
+    """Stream of games as the ingest commits them."""
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    return spark.readStream.schema(full).parquet(games_dir).drop("batch_id")
+
+
+def running_outcome_counts(games: DataFrame) -> DataFrame:
+    """(outcome, n) as the outcome-count job defines it, over a stream of games."""
+    labelled = games.select(label_outcome("result", "star_is_draw").alias("outcome"))
+    return labelled.where(F.col("outcome").isNotNull()).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
+def running_player_tallies(games: DataFrame) -> DataFrame:
+    """Per (player, colour): games, wins, losses, draws over counted games of a stream."""
+    counted = games.where(is_unlettered_result("result"))
+    rows = player_game_rows(counted, keep=()).where(F.col("player").isNotNull())
+    return rows.groupBy("player", "colour").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("outcome") == "win").alias("wins"),
+        F.count_if(F.col("outcome") == "loss").alias("losses"),
+        F.count_if(F.col("outcome") == "draw").alias("draws"),
+    )
+
+
+def running_daily_outcome_counts(tagged: DataFrame) -> DataFrame:
+    """Per (day of play, outcome): games, over a stream of tagged games; no watermark."""
+    labelled = tagged.where(F.col("game_date").isNotNull()).select(
+        F.col("game_date").alias("day"), label_outcome("result", "star_is_draw").alias("outcome"))
+    return labelled.where(F.col("outcome").isNotNull()).groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
+def running_word_count(lines: DataFrame) -> DataFrame:
+    """(word, n) over a stream of text lines."""
+    return words(lines, "value").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def start_running_result(result: DataFrame, result_dir: str, checkpoint_dir: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep the complete result of a streaming aggregation in Parquet under ``result_dir``.
+
+    Each trigger writes the whole current result into ``result_dir/epoch=N``
+    (skipping an epoch that is already complete) and the latest complete epoch
+    is the current result.
+    """
+    spark = result.sparkSession
+
+    def write_epoch(batch: DataFrame, batch_id: int) -> None:
+        target = f"{result_dir.rstrip('/')}/epoch={batch_id:012d}"
+        if fs.exists(spark, f"{target}/_SUCCESS"):
+            return
+        batch.write.mode("overwrite").parquet(target)
+
+    writer = (result.writeStream.outputMode("complete").foreachBatch(write_epoch)
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def current_result(spark: SparkSession, result_dir: str) -> DataFrame | None:
+    """The latest complete epoch written by ``start_running_result``, or None before the first."""
+    epochs = [n for n in fs.list_names(spark, result_dir)
+              if n.startswith("epoch=") and fs.exists(spark, f"{result_dir.rstrip('/')}/{n}/_SUCCESS")]
+    if not epochs:
+        return None
+    return spark.read.parquet(f"{result_dir.rstrip('/')}/{max(epochs)}")
+
+
+# Reference SQL (DuckDB) of the daily counts, over the games CTE.
+DAILY_OUTCOME_COUNTS_QUERY = """
+SELECT game_date AS day, outcome, count(*)::BIGINT AS n FROM (
+  SELECT game_date, CASE result WHEN '1-0' THEN 'White' WHEN '0-1' THEN 'Black'
+                                WHEN '1/2-1/2' THEN 'Draw' WHEN '*' THEN 'Draw' END AS outcome
+  FROM games_with_tags WHERE game_date IS NOT NULL) WHERE outcome IS NOT NULL GROUP BY 1, 2
+"""

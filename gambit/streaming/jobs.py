@@ -1,0 +1,84 @@
+"""Running versions of the archive jobs: ingest landed files, then keep a result current.
+
+Each function runs the ingest and the result query to the end of what has
+landed (``availableNow`` triggers) and returns the current result. Called again
+with the same folders it resumes from the checkpoints: files and documents
+already counted are not counted again.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gambit.functions.format import format_decimal
+from gambit.operators.aggregates import outcome_rates
+from gambit.streaming import archive_stream as S
+
+
+@dataclass(frozen=True)
+class StreamFolders:
+    """Folders of one running job: where files land and where its state lives."""
+
+    landing: str
+    state: str
+
+    @property
+    def games(self) -> str:
+        return f"{self.state}/games"
+
+    @property
+    def ingest_checkpoint(self) -> str:
+        return f"{self.state}/checkpoints/ingest"
+
+    @property
+    def result(self) -> str:
+        return f"{self.state}/result"
+
+    @property
+    def result_checkpoint(self) -> str:
+        return f"{self.state}/checkpoints/result"
+
+
+def ingest_archives_incremental(spark: SparkSession, folders: StreamFolders, files: DataFrame | None = None,
+                                kind: str = "games", files_per_batch: int = 64) -> DataFrame:
+    """Load every landed archive file into the games table exactly once; return the table."""
+    S.start_ingest(spark, folders.landing, folders.games, folders.ingest_checkpoint, files, kind,
+                   files_per_batch).awaitTermination()
+    return S.ingested_games(spark, folders.games)
+
+
+def _keep_current(spark: SparkSession, folders: StreamFolders, result: DataFrame) -> DataFrame:
+    S.start_running_result(result, folders.result, folders.result_checkpoint).awaitTermination()
+    return S.current_result(spark, folders.result)
+
+
+def stream_outcome_counts(spark: SparkSession, folders: StreamFolders, files: DataFrame | None = None,
+                          files_per_batch: int = 64) -> DataFrame:
+    games = ingest_archives_incremental(spark, folders, files, "games", files_per_batch)
+    stream = S.games_stream(spark, folders.games, games.schema)
+    return _keep_current(spark, folders, S.running_outcome_counts(stream))
+
+
+def stream_player_rates(spark: SparkSession, folders: StreamFolders, files: DataFrame | None = None,
+                        files_per_batch: int = 64) -> DataFrame:
+    games = ingest_archives_incremental(spark, folders, files, "games", files_per_batch)
+    stream = S.games_stream(spark, folders.games, games.schema)
+    tallies = _keep_current(spark, folders, S.running_player_tallies(stream))
+    rates = outcome_rates(tallies, over="all")
+    return rates.select("player", "colour", *[format_decimal(c, 2).alias(c) for c in ("win_rate", "loss_rate", "draw_rate")])
+
+
+def stream_daily_outcome_counts(spark: SparkSession, folders: StreamFolders, files: DataFrame | None = None,
+                                files_per_batch: int = 64) -> DataFrame:
+    tagged = ingest_archives_incremental(spark, folders, files, "tagged", files_per_batch)
+    stream = S.games_stream(spark, folders.games, tagged.schema)
+    return _keep_current(spark, folders, S.running_daily_outcome_counts(stream))
+
+
+def stream_word_count(spark: SparkSession, folders: StreamFolders, docs_per_batch: int = 64) -> DataFrame:
+    """Word counts over annotation documents landed as Parquet (doc_id, line_no, value)."""
+    lines = S.landed_lines(spark, folders.landing, docs_per_batch, S.LANDED_TEXT_SCHEMA)
+    return _keep_current(spark, folders, S.running_word_count(lines)).select("word", F.col("n").cast("bigint"))
