@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gambit.operators import games as G
 from gambit.operators import tokens as T
 from gambit.operators.aggregates import tally_outcomes
+from gambit.plans import analytics as A
 from gambit.plans import jobs
 from gambit.plans import line_jobs as LJ
 from gambit.plans import quality as Q
@@ -270,3 +271,41 @@ def write_games_pgn(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_output_dir(spark, "games_pgn")
     pgn_export.write_games_pgn(read_games(spark, base_dir), out)
     return text_files.read_games_files(spark, out).select("white", "black", "result", "ply")
+
+
+# ---------------------------------------------------------------- analytics
+
+def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.approx_distinct(jobs.words(annotation_text(spark, base_dir)), "word", "distinct_words")
+
+
+def approx_distinct_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.approx_distinct(A.player_handles(read_games(spark, base_dir)), "player", "distinct_players")
+
+
+def approx_ply_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.approx_quantiles(read_games(spark, base_dir), "ply_count")
+
+
+def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.heavy_hitters(word_count(spark, base_dir))
+
+
+def sample_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.sample_rows(read_games(spark, base_dir), 0.01)
+
+
+def player_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.player_components(read_games(spark, base_dir))
+
+
+def player_strength_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.player_strength_ratings(read_games(spark, base_dir))
+
+
+def elo_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.elo_replay(games_with_tags(spark, base_dir))
+
+
+def outcome_predictor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.outcome_predictor(games_with_tags(spark, base_dir))
