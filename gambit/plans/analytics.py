@@ -1,10 +1,13 @@
 """Analytics over the games: sketches, sampling, player communities, strength
 ratings, rating replay and an outcome model.
 
-Iterative jobs (communities, ratings) run a fixed small number of distributed
-rounds; each round is a few joins and grouped aggregates, and the round's
-result is checkpointed into ``spark.checkpoint.dir`` so the plan does not grow
-with the number of rounds and a lost executor only repeats the current round.
+Iterative jobs (communities, ratings, rating replay) run a small number of
+distributed rounds; each round is a few joins and grouped aggregates, and the
+round's result is written as a Parquet table under ``spark.checkpoint.dir`` and
+read back. That cuts the lineage (a lost executor only repeats the current
+round) and gives the next round real size statistics: a plain ``checkpoint()``
+keeps the estimate of the plan it replaced, and join estimates compounded over
+many rounds grow without bound.
 """
 
 from __future__ import annotations
@@ -86,17 +89,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     rounds; each round is two grouped minimums and two joins. The loop stops
     when a round leaves the edge set unchanged.
     """
-    fs.checkpoint_root(nodes.sparkSession)
-    current = _star_edges(edges).checkpoint()
+    spark = nodes.sparkSession
+    current, current_path = fs.materialize(_star_edges(edges), "components")
     for _ in range(max_rounds):
-        nxt = _star_edges(_small_star(_star_edges(_large_star(current)))).checkpoint()
+        nxt, nxt_path = fs.materialize(_star_edges(_small_star(_star_edges(_large_star(current)))), "components")
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
+        fs.delete_own(spark, current_path)
+        current, current_path = nxt, nxt_path
         if changed == 0:
             break
-    labels = current.select(F.col("b").alias("node"), F.col("a").alias("member"))
-    pointed = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    roots = labels.select("node").distinct().withColumn("component", F.col("node"))
+    # At the fixed point every component is a star (centre, member) with the
+    # centre its smallest node; edges are stored as (smaller, larger).
+    pointed = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    roots = current.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
     labelled = pointed.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
     return (nodes.select("node").distinct().join(labelled, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
@@ -137,21 +142,24 @@ def bradley_terry(pairs: DataFrame, rounds: int = 25, prior_games: float = 2.0)
     finite. Returns (player, strength, games).
     """
     spark = pairs.sparkSession
-    fs.checkpoint_root(spark)
     sides = pairs.select(F.col("white").alias("p"), F.col("black").alias("q"), "n", F.col("wp").alias("pts")).unionByName(
         pairs.select(F.col("black").alias("p"), F.col("white").alias("q"), "n", (F.col("n") - F.col("wp")).alias("pts")))
-    sides = sides.checkpoint()
-    wins = sides.groupBy("p").agg(F.sum("pts").alias("w"), F.sum("n").alias("games")).checkpoint()
-    g = wins.select("p", F.lit(1.0).alias("g"))
+    sides, _ = fs.materialize(sides, "bt-sides")
+    wins, _ = fs.materialize(sides.groupBy("p").agg(F.sum("pts").alias("w"), F.sum("n").alias("games")), "bt-wins")
+    g, g_path = wins.select("p", F.lit(1.0).alias("g")), None
     half = prior_games / 2.0
     for _ in range(rounds):
         gp = g.select("p", F.col("g").alias("gp"))
         gq = g.select(F.col("p").alias("q"), F.col("g").alias("gq"))
         denom = (sides.join(gp, "p").join(gq, "q")
                  .groupBy("p").agg(F.sum(F.col("n") / (F.col("gp") + F.col("gq"))).alias("d")))
-        g = (wins.join(denom, "p").join(gp, "p")
-             .select("p", ((F.col("w") + half) / (F.col("d") + prior_games / (F.col("gp") + 1.0))).alias("g"))
-             .checkpoint())
+        g_next, next_path = fs.materialize(
+            wins.join(denom, "p").join(gp, "p")
+            .select("p", ((F.col("w") + half) / (F.col("d") + prior_games / (F.col("gp") + 1.0))).alias("g")),
+            "bt-strength")
+        if g_path:
+            fs.delete_own(spark, g_path)
+        g, g_path = g_next, next_path
     return g.join(wins, "p").select(F.col("p").alias("player"), F.col("g").alias("strength"), "games")
 
 
@@ -186,14 +194,13 @@ def elo_replay(tagged: DataFrame, k: float = 20.0, initial: float = 1500.0, peri
     Undated or unfinished games, and games without both players, are skipped.
     """
     spark = tagged.sparkSession
-    fs.checkpoint_root(spark)
     fin = (tagged.where(F.col("white").isNotNull() & F.col("black").isNotNull() & F.col("game_date").isNotNull()
                         & F.col("result").isin(*FINISHED_RESULTS) & (F.col("white") != F.col("black")))
            .select(_period_label(period).alias("period"), "white", "black", _white_score().alias("s")))
-    fin = fin.checkpoint()
+    fin, _ = fs.materialize(fin, "elo-games")
     periods = [r["period"] for r in fin.select("period").distinct().orderBy("period").collect()]
-    ratings = fin.select(F.explode(F.array("white", "black")).alias("player")).distinct() \
-        .withColumn("rating", F.lit(initial)).checkpoint()
+    ratings, _ = fs.materialize(fin.select(F.explode(F.array("white", "black")).alias("player")).distinct()
+                                .withColumn("rating", F.lit(initial)), "elo-ratings")
     history = None
     for label in periods:
         games = fin.where(F.col("period") == label)
@@ -211,8 +218,8 @@ def elo_replay(tagged: DataFrame, k: float = 20.0, initial: float = 1500.0, peri
                   .select("player", F.lit(label).alias("period"), "games", "score", "expected",
                           F.col("rating").alias("rating_before"),
                           (F.col("rating") + F.lit(k) * F.coalesce(F.col("score") - F.col("expected"), F.lit(0.0)))
-                          .alias("rating_after"))
-                  .checkpoint())
+                          .alias("rating_after")))
+        joined, _ = fs.materialize(joined, "elo-period")
         ratings = joined.select("player", F.col("rating_after").alias("rating"))
         step = joined.where(F.col("games").isNotNull())
         history = step if history is None else history.unionByName(step)

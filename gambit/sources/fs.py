@@ -65,3 +65,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this job wrote itself earlier in the same run."""
+    fs, p, _ = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, and the re-read table carries its real
+    file size as statistics, so plans built on it in later rounds of an iterative
+    job are estimated from data rather than from the compounded estimates of all
+    earlier rounds. Returns (table, path).
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
