@@ -42,6 +42,7 @@ def carry_forward(
     block_size: int = DEFAULT_BLOCK_SIZE,
     num_partitions: int | None = None,
     block_col: str | None = None,
+    nondecreasing: bool = False,
 ) -> DataFrame:
     """Replace each column in ``cols`` by its last non-null value at or before the row.
 
@@ -51,6 +52,12 @@ def carry_forward(
     column that already holds a block number monotonic in the order (such as a
     file split's start offset). Returns the input columns with ``cols`` filled.
     Ties in the order have no defined order.
+
+    ``nondecreasing=True`` declares that the non-null values of each column never
+    decrease along the order (such as the line number of the latest game start).
+    The last value is then simply the largest one, so the block summary is a
+    ``max`` hash aggregate with map-side combine, taken before the rows are
+    shuffled, instead of a sort of the shuffled rows.
     """
     cols = list(cols)
     keys = list(partition_by)
@@ -62,19 +69,26 @@ def carry_forward(
     base = base.repartition(num_partitions, *part_cols) if num_partitions else base.repartition(*part_cols)
 
     in_block = Window.partitionBy(*part_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def fill(c, w):
+        return F.max(c).over(w) if nondecreasing else F.last(c, ignorenulls=True).over(w)
+
     local = base.select(
         *[c for c in base.columns if c not in cols],
-        *[F.last(c, ignorenulls=True).over(in_block).alias(c) for c in cols],
+        *[fill(c, in_block).alias(c) for c in cols],
     )
 
-    # Last non-null value of each block, from the same partitioned input.
-    summary = base.groupBy(*part_cols).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c) for c in cols]
-    )
+    # Last non-null value of each block: one row per block.
+    if nondecreasing:
+        summary = df.withColumn(blk, block).groupBy(*part_cols).agg(*[F.max(c).alias(c) for c in cols])
+    else:
+        summary = base.groupBy(*part_cols).agg(
+            *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c) for c in cols]
+        )
     earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *part_cols,
-        *[F.last(c, ignorenulls=True).over(earlier).alias(f"_cf_in_{c}") for c in cols],
+        *[fill(c, earlier).alias(f"_cf_in_{c}") for c in cols],
     )
 
     out = local.join(carried, on=part_cols, how="left")

@@ -37,13 +37,18 @@ TYPED_TAGS = ("GameNo", "WhiteElo", "BlackElo", "Date", "WhiteIsComp", "BlackIsC
 
 
 def tag_name(value: Column) -> Column:
-    """Tag name of a tag line, NULL for other lines."""
-    return F.when(value.rlike(TAG_LINE_PATTERN), F.regexp_extract(value, TAG_LINE_PATTERN, 1))
+    """Tag name of a tag line, NULL for other lines (a tag name is never empty)."""
+    return F.nullif(F.regexp_extract(value, TAG_LINE_PATTERN, 1), F.lit(""))
 
 
-def tag_text(value: Column) -> Column:
-    """Tag value of a tag line (up to the last '"]'), NULL for other lines."""
-    return F.when(value.rlike(TAG_LINE_PATTERN), F.regexp_extract(value, TAG_LINE_PATTERN, 2))
+def tag_text(value: Column, name: Column | None = None) -> Column:
+    """Tag value of a tag line (up to the last '"]'), NULL for other lines.
+
+    Pass the line's ``tag_name`` column when it is already computed, to test the
+    pattern once.
+    """
+    is_tag = (name if name is not None else tag_name(value)).isNotNull()
+    return F.when(is_tag, F.regexp_extract(value, TAG_LINE_PATTERN, 2))
 
 
 def segment_games(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -51,7 +56,7 @@ def segment_games(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
     starts = lines.withColumn(
         "game_line", F.when(F.col("value").startswith(EVENT_PREFIX), F.col("line_no"))
     )
-    return carry_forward(starts, ["game_line"], ["file_id"], "line_no", block_size)
+    return carry_forward(starts, ["game_line"], ["file_id"], "line_no", block_size, nondecreasing=True)
 
 
 def _last_tag(tags: Sequence[tuple[str, str]]) -> list[Column]:
@@ -71,15 +76,13 @@ def read_games(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFr
     ASCII digits. Only tag lines take part, so the shuffles carry a fraction of
     the archive's bytes.
     """
-    wanted = [EVENT_PREFIX] + [f'[{tag} "' for _, tag in JOB_TAGS]
-    cond = F.lit(False)
-    for prefix in wanted:
-        cond = cond | F.col("value").startswith(prefix)
+    # One anchored test per line: Event lines (game starts) and the four job tags.
+    names = "|".join(["Event"] + [tag for _, tag in JOB_TAGS])
+    cond = F.col("value").rlike(r'\A\[(?:' + names + r') "')
     tagged = segment_games(lines.where(cond), block_size).where(F.col("game_line").isNotNull())
-    tagged = tagged.select(
-        "file_id", "line_no", "game_line",
-        tag_name(F.col("value")).alias("tag"), tag_text(F.col("value")).alias("tag_value"),
-    )
+    tagged = tagged.select("file_id", "line_no", "game_line", "value", tag_name(F.col("value")).alias("tag"))
+    tagged = tagged.select("file_id", "line_no", "game_line", "tag",
+                           tag_text(F.col("value"), F.col("tag")).alias("tag_value"))
     games = tagged.groupBy("file_id", "game_line").agg(*_last_tag(JOB_TAGS))
     return games.select(
         "file_id", F.col("game_line").alias("line_no"), "white", "black", "result", "ply",
@@ -101,8 +104,9 @@ def games_with_tags(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> D
     seg = seg.select(
         "file_id", "line_no", "game_line", "value",
         is_tag_line.alias("is_tag_line"),
-        tag_name(F.col("value")).alias("tag"), tag_text(F.col("value")).alias("tag_value"),
+        tag_name(F.col("value")).alias("tag"),
     )
+    seg = seg.withColumn("tag_value", tag_text(F.col("value"), F.col("tag")))
     all_tags = list(STRING_TAGS) + [(t, t) for t in TYPED_TAGS]
     games = seg.groupBy("file_id", "game_line").agg(
         *_last_tag(all_tags),

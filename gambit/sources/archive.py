@@ -24,16 +24,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _drop_last_char_if(value, suffix: str):
+    return F.when(value.endswith(suffix), value.substr(F.lit(1), F.length(value) - 1)).otherwise(value)
+
+
 def strip_bom_and_cr(value) -> "F.Column":
-    """Drop one leading U+FEFF and one trailing CR."""
-    v = F.regexp_replace(value, r"\A\x{FEFF}", "")
-    return F.regexp_replace(v, r"\r\z", "")
+    """Drop one leading U+FEFF and one trailing CR (plain string functions, no regex)."""
+    v = F.when(value.startswith("\ufeff"), value.substr(F.lit(2), F.length(value))).otherwise(value)
+    return _drop_last_char_if(v, "\r")
 
 
 def unwrap_rtf_text(value) -> "F.Column":
     """Drop one trailing backslash and unescape '\\{' and '\\}' (RTF line text)."""
-    v = F.regexp_replace(value, r"\\\z", "")
-    return F.regexp_replace(v, r"\\([{}])", "$1")
+    v = _drop_last_char_if(value, "\\")
+    return F.replace(F.replace(v, F.lit("\\{"), F.lit("{")), F.lit("\\}"), F.lit("}"))
 
 
 def file_layout(lines: DataFrame, files: DataFrame | None) -> DataFrame:
