@@ -1,8 +1,9 @@
 """Jobs that work line by line on raw or normalized archive text.
 
-These count tag lines rather than parsed games, apply the loose substring tests
-of the rates job, or carry player names forward line by line, as the original
-archive jobs did. Line order within a file matters for the carried values; it
+These count tag lines rather than parsed games, apply loose substring tests to
+raw lines, or carry player names forward line by line; they give the text-level
+answers next to the game-level jobs, so differences between the two show where
+an archive's layout or naming breaks line-based processing. Line order within a file matters for the carried values; it
 comes from ``carry_forward``, which never sorts a whole file in one task.
 """
 
@@ -19,7 +20,7 @@ from gambit.operators.carry import carry_forward
 from gambit.operators.games import TAG_LINE_PATTERN
 from gambit.plans.jobs import number_rows
 
-# Unanchored tag patterns of the original jobs; the first match on a line counts.
+# Unanchored tag patterns; the first match on a line counts.
 RESULT_TAG_PATTERN = r'\[Result "([^a-z]*)"\]'
 PLY_TAG_PATTERN = r'\[PlyCount "([0-9]*)"\]'
 WHITE_NAME_PATTERN = r'\[White "([A-Za-z ]*)"\]'

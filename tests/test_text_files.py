@@ -67,8 +67,10 @@ def test_pgn_export_reads_back_to_the_same_games(spark, scratch):
     out = os.path.join(scratch, "pgn")
     pgn_export.write_games_pgn(games, out)
     back = text_files.read_games_files(spark, out)
-    key = lambda r: (r.white or "", r.black or "", r.result or "", r.ply or "")
-    assert sorted(back.collect(), key=key) == sorted(back.collect(), key=key)
+
+    def key(r):
+        return tuple((v is None, v or "") for v in (r.white, r.black, r.result, r.ply))
+
     assert sorted(map(key, back.collect())) == sorted(map(key, games.collect()))
     with pytest.raises(kv_text.OutputExistsError):
         pgn_export.write_games_pgn(games, out)
