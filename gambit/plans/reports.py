@@ -141,6 +141,21 @@ def computer_vs_human_outcomes(tagged: DataFrame) -> DataFrame:
     return _finished_by(tagged, "white_is_comp", "black_is_comp")
 
 
+def opening_trend_by_month(tagged: DataFrame) -> DataFrame:
+    """Per (eco, month of play): finished games and White's score, to follow openings over time.
+
+    Late-arriving games count in the month they were played; undated games are left out.
+    """
+    dated = tagged.where(F.col("game_date").isNotNull()).withColumn("month", F.date_format("game_date", "yyyy-MM"))
+    t = _finished_by(dated, "eco", "month")
+    return t.select("eco", "month", "games", _white_score().alias("white_score"))
+
+
+def event_outcome_share(tagged: DataFrame) -> DataFrame:
+    """(event, outcome, n, share) per Event tag value, e.g. rated versus casual play."""
+    return outcome_share_by(tagged, "event")
+
+
 def top_k(counts: DataFrame, k: int, value: str, key: str, rank: str = "rank") -> DataFrame:
     """The k rows with largest ``value`` (ties by ``key`` ascending), numbered from 1.
 
@@ -308,6 +323,17 @@ COMPUTER_VS_HUMAN_OUTCOMES_QUERY = f"""
 SELECT white_is_comp, black_is_comp, {_FINISHED_COUNTS} FROM games_with_tags WHERE {_FIN} GROUP BY 1, 2
 """
 
+OPENING_TREND_BY_MONTH_QUERY = f"""
+SELECT eco, month, games, (white_wins + 0.5 * draws) / games AS white_score
+FROM (SELECT eco, strftime(game_date, '%Y-%m') AS month, {_FINISHED_COUNTS}
+      FROM games_with_tags WHERE game_date IS NOT NULL AND {_FIN} GROUP BY 1, 2)
+"""
+
+EVENT_OUTCOME_SHARE_QUERY = f"""
+SELECT event, outcome, n, n / sum(n) OVER (PARTITION BY event) AS share FROM (
+  SELECT event, {_LABEL} AS outcome, count(*)::BIGINT AS n FROM games_with_tags WHERE {_COUNTED} GROUP BY 1, 2)
+"""
+
 TOP_PLAYERS_BY_GAMES_QUERY = f"""
 SELECT player, games, CAST(row_number() OVER (ORDER BY games DESC, player COLLATE "C") AS INT) AS rank
 FROM (SELECT player, count(*)::BIGINT AS games FROM ({_PLAYER_ROWS}) WHERE player IS NOT NULL GROUP BY player)

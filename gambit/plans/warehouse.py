@@ -139,6 +139,14 @@ def computer_vs_human_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.computer_vs_human_outcomes(games_with_tags(spark, base_dir))
 
 
+def opening_trend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.opening_trend_by_month(games_with_tags(spark, base_dir))
+
+
+def event_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.event_outcome_share(games_with_tags(spark, base_dir))
+
+
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.top_words(word_count(spark, base_dir))
 
