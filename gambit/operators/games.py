@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gambit.functions.outcomes import side_outcome
 from gambit.functions.text import digits_to_int, digits_to_long
 from gambit.operators.carry import DEFAULT_BLOCK_SIZE, carry_forward
+from gambit.sources.archive import archive_game_lines
 
 EVENT_PREFIX = '[Event "'
 
@@ -76,10 +77,18 @@ def read_games(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFr
     ASCII digits. Only tag lines take part, so the shuffles carry a fraction of
     the archive's bytes.
     """
-    # One anchored test per line: Event lines (game starts) and the four job tags.
+    return games_from_segments(segment_games(lines.where(_job_tag_lines()), block_size))
+
+
+def _job_tag_lines() -> Column:
+    """One anchored test per line: Event lines (game starts) and the four job tags."""
     names = "|".join(["Event"] + [tag for _, tag in JOB_TAGS])
-    cond = F.col("value").rlike(r'\A\[(?:' + names + r') "')
-    tagged = segment_games(lines.where(cond), block_size).where(F.col("game_line").isNotNull())
+    return F.col("value").rlike(r'\A\[(?:' + names + r') "')
+
+
+def games_from_segments(seg: DataFrame) -> DataFrame:
+    """The games table from lines carrying ``game_line``: one grouped aggregate per game."""
+    tagged = seg.where(F.col("game_line").isNotNull())
     tagged = tagged.select("file_id", "line_no", "game_line", "value", tag_name(F.col("value")).alias("tag"))
     tagged = tagged.select("file_id", "line_no", "game_line", "tag",
                            tag_text(F.col("value"), F.col("tag")).alias("tag_value"))
@@ -99,7 +108,12 @@ def games_with_tags(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> D
     the non-empty lines after the game's last tag line (a line starting with
     '[' that contains '"]') with single spaces; NULL when there are none.
     """
-    seg = segment_games(lines, block_size).where(F.col("game_line").isNotNull())
+    return tagged_from_segments(segment_games(lines, block_size))
+
+
+def tagged_from_segments(seg: DataFrame) -> DataFrame:
+    """The full games table from lines carrying ``game_line``."""
+    seg = seg.where(F.col("game_line").isNotNull())
     is_tag_line = F.col("value").startswith("[") & F.col("value").contains('"]')
     seg = seg.select(
         "file_id", "line_no", "game_line", "value",
@@ -137,6 +151,22 @@ def games_with_tags(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> D
     )
 
 
+def archive_games(lines: DataFrame, files: DataFrame | None = None,
+                  block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``read_games`` straight from raw archive lines and the file table, in two scans.
+
+    Only lines containing '[' (every tag line does) are joined and shuffled.
+    """
+    seg = archive_game_lines(lines, files, block_size, raw_filter=F.col("value").contains("["))
+    return games_from_segments(seg.where(_job_tag_lines()))
+
+
+def archive_games_with_tags(lines: DataFrame, files: DataFrame | None = None,
+                            block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``games_with_tags`` straight from raw archive lines and the file table, in two scans."""
+    return tagged_from_segments(archive_game_lines(lines, files, block_size))
+
+
 def player_game_rows(games: DataFrame, keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
     """Unpivot each game into one row per side: (keep..., colour, player, outcome).
 

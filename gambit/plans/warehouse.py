@@ -32,12 +32,16 @@ def normalize_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive_lines(spark, base_dir)
 
 
+def _archive(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "pgn_lines"), read_table(spark, base_dir, "archive_files")
+
+
 def read_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.read_games(archive_lines(spark, base_dir))
+    return G.archive_games(*_archive(spark, base_dir))
 
 
 def games_with_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.games_with_tags(archive_lines(spark, base_dir))
+    return G.archive_games_with_tags(*_archive(spark, base_dir))
 
 
 def annotation_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,10 +180,9 @@ def dedupe_games(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def file_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = archive_lines(spark, base_dir)
     return Q.file_ingest_summary(
         read_table(spark, base_dir, "archive_files"), read_table(spark, base_dir, "pgn_lines"),
-        lines, G.read_games(lines), G.games_with_tags(lines),
+        archive_lines(spark, base_dir), read_games(spark, base_dir), games_with_tags(spark, base_dir),
     )
 
 

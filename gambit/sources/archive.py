@@ -8,9 +8,11 @@ lines that the game parser reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gambit.operators.carry import DEFAULT_BLOCK_SIZE, block_of
+
 EVENT_PREFIX = '[Event "'
 
 
@@ -40,51 +42,110 @@ def unwrap_rtf_text(value) -> "F.Column":
     return F.replace(F.replace(v, F.lit("\\{"), F.lit("{")), F.lit("\\}"), F.lit("}"))
 
 
-def file_layout(lines: DataFrame, files: DataFrame | None) -> DataFrame:
-    """Per file: wrapper ('pgn' when unknown), first line containing '[Event "', last line_no.
+def block_layout(lines: DataFrame, files: DataFrame | None = None,
+                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """One row per (file_id, block of line numbers) with what its lines need from the whole file.
+
+    Columns: file_id, block, wrapper ('pgn' when unknown; without a file table a
+    file whose first line opens an RTF document is RTF), first_event (first line
+    containing '[Event "'), last_line, and carry_in: the line number of the last
+    game start in any earlier block of the file.
 
-    A grouped aggregate with map-side partial aggregation, so a file with a huge
-    share of the lines costs no more than any other.
+    Built from one grouped aggregate per block (map-side combined, so a file with
+    a huge share of the lines costs no more than any other), then windows over
+    the block table itself, which has ``lines / block_size`` rows per file.
     """
-    stats = lines.groupBy("file_id").agg(
-        F.min(F.when(F.col("value").contains(EVENT_PREFIX), F.col("line_no"))).alias("first_event"),
-        F.max("line_no").alias("last_line"),
-    )
+    v0 = strip_bom_and_cr(F.col("value"))
+    has_event = F.col("value").contains(EVENT_PREFIX)
+    cut_is_start = v0.substr(F.instr(v0, "["), F.length(v0)).startswith(EVENT_PREFIX)
+    aggs = [
+        F.min(F.when(has_event, F.col("line_no"))).alias("blk_first_event"),
+        F.min_by(cut_is_start, F.when(has_event, F.col("line_no"))).alias("blk_first_cut_start"),
+        F.max("line_no").alias("blk_last_line"),
+        F.max(F.when(v0.startswith(EVENT_PREFIX), F.col("line_no"))).alias("blk_last_start"),
+    ]
     if files is None:
-        # No file table: a file whose first line opens an RTF document is RTF.
-        first = lines.groupBy("file_id").agg(F.min_by("value", "line_no").alias("_first"))
-        return (stats.join(first, "file_id")
-                .withColumn("wrapper", F.when(F.col("_first").startswith("{\\rtf"), "rtf").otherwise("pgn"))
-                .drop("_first"))
-    wrappers = files.select("file_id", "wrapper").dropDuplicates(["file_id"])
-    return (stats.join(wrappers, "file_id", "left")
-            .withColumn("wrapper", F.coalesce(F.col("wrapper"), F.lit("pgn"))))
+        aggs.append(F.min_by(F.col("value").startswith("{\\rtf"), F.col("line_no")).alias("blk_opens_rtf"))
+    blocks = lines.withColumn("block", block_of("line_no", block_size)).groupBy("file_id", "block").agg(*aggs)
 
+    whole = Window.partitionBy("file_id")
+    if files is None:
+        wrapper = F.when(F.min_by("blk_opens_rtf", "block").over(whole), F.lit("rtf")).otherwise(F.lit("pgn"))
+    else:
+        # file_id identifies an archive_files row, so this join keeps one row per block.
+        blocks = blocks.join(files.select("file_id", "wrapper"), "file_id", "left")
+        wrapper = F.coalesce(F.col("wrapper"), F.lit("pgn"))
+    filed = blocks.select(
+        "file_id", "block", "blk_first_event", "blk_last_start",
+        wrapper.alias("wrapper"),
+        F.min("blk_first_event").over(whole).alias("first_event"),
+        F.min_by("blk_first_cut_start", "blk_first_event").over(whole).alias("first_cut_start"),
+        F.max("blk_last_line").over(whole).alias("last_line"),
+    )
+    # In an RTF file the first line containing '[Event "' starts a game once cut at its first '['.
+    rtf_start = F.when((F.col("wrapper") == "rtf") & F.col("first_cut_start")
+                       & (F.col("blk_first_event") == F.col("first_event")), F.col("first_event"))
+    block_start = F.greatest(F.col("blk_last_start"), rtf_start)
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return filed.select(
+        "file_id", "block", "wrapper", "first_event", "last_line",
+        F.max(block_start).over(earlier).alias("carry_in"),
+    )
 
-def normalize_archives(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Clean raw archive lines into plain PGN lines.
 
-    Every file: drop one leading U+FEFF and one trailing CR per line. RTF files
-    also lose one trailing backslash per line and their escaped braces; lines
-    before the first line containing '[Event "' are dropped, that line is cut
-    before its first '[', and a closing '}' as the file's last line is dropped.
-    Returns (file_id, line_no, value) with line numbers unchanged.
-    """
-    lines = lines.select("file_id", "line_no", "value")
-    layout = file_layout(lines, files)
+def _normalized(lines: DataFrame, layout: DataFrame, block_size: int) -> DataFrame:
+    """Raw lines joined to their block's layout, with ``value`` cleaned and wrapper lines dropped."""
+    joined = (lines.select("file_id", "line_no", "value")
+              .withColumn("block", block_of("line_no", block_size))
+              .join(layout, ["file_id", "block"], "inner"))
     v0 = strip_bom_and_cr(F.col("value"))
     rtf = F.col("wrapper") == "rtf"
-    v1 = F.when(rtf, unwrap_rtf_text(v0)).otherwise(v0)
-    joined = lines.join(layout, "file_id", "inner").withColumn("value", v1)
+    joined = joined.withColumn("value", F.when(rtf, unwrap_rtf_text(v0)).otherwise(v0))
     is_first = rtf & (F.col("line_no") == F.col("first_event"))
     keep = (~rtf) | (
         (F.col("line_no") >= F.col("first_event"))
         & ~((F.col("line_no") == F.col("last_line")) & (F.col("value") == "}"))
     )
-    cut = F.expr("substring(value, instr(value, '['))")
-    return joined.where(keep).select(
-        "file_id", "line_no",
-        F.when(is_first, cut).otherwise(F.col("value")).alias("value"),
+    cut = F.col("value").substr(F.instr(F.col("value"), "["), F.length(F.col("value")))
+    return joined.where(keep).withColumn("value", F.when(is_first, cut).otherwise(F.col("value")))
+
+
+def normalize_archives(lines: DataFrame, files: DataFrame | None = None,
+                       block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Clean raw archive lines into plain PGN lines.
+
+    Every file: drop one leading U+FEFF and one trailing CR per line. RTF files
+    also lose one trailing backslash per line and their escaped braces; lines
+    before the first line containing '[Event "' are dropped, that line is cut
+    before its first '[', and a closing '}' as the file's last line is dropped.
+    Returns (file_id, line_no, value) with line numbers unchanged.
+    """
+    layout = block_layout(lines, files, block_size)
+    return _normalized(lines, layout, block_size).select("file_id", "line_no", "value")
+
+
+def archive_game_lines(lines: DataFrame, files: DataFrame | None = None, block_size: int = DEFAULT_BLOCK_SIZE,
+                       raw_filter: Column | None = None) -> DataFrame:
+    """Normalized lines with ``game_line``: the line_no of their game's Event line (NULL before the first game).
+
+    Two passes over the raw lines: the block layout aggregate, then the lines
+    themselves joined on (file_id, block) and filled forward inside their block
+    (the window reuses the join's partitioning). ``raw_filter`` is a predicate on
+    the raw ``value`` that keeps at least every line containing '[Event "' and
+    every line the caller needs; it is applied before the join so dropped lines
+    are never shuffled.
+    """
+    layout = block_layout(lines, files, block_size)
+    src = lines.select("file_id", "line_no", "value")
+    if raw_filter is not None:
+        src = src.where(raw_filter)
+    norm = _normalized(src, layout, block_size)
+    starts = F.when(F.col("value").startswith(EVENT_PREFIX), F.col("line_no"))
+    in_block = (Window.partitionBy("file_id", "block").orderBy("line_no")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return norm.select(
+        "file_id", "line_no", "value",
+        F.coalesce(F.max(starts).over(in_block), F.col("carry_in")).alias("game_line"),
     )
 
 

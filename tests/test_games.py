@@ -98,3 +98,21 @@ def test_repeated_result_tag_last_wins_and_copies_repeat(spark):
     block = ['[Event "x"]', '[White "a b"]', '[Result "1-0"]', '[Result "0-1"]  ', "", "0-1", ""]
     games = _games(spark, as_rows(6, block + block)).collect()
     assert [(g.white, g.result) for g in games] == [("a b", "0-1"), ("a b", "0-1")]
+
+
+def test_fused_archive_parse_matches_the_generic_parse_across_small_blocks(spark):
+    from gambit.operators.games import archive_games, archive_games_with_tags, games_with_tags
+
+    plain = render(EDGE_GAMES) * 3
+    crlf = ["﻿" + plain[0] + "\r"] + [v + "\r" for v in plain[1:]]
+    junk = ["; preamble comment", "1. e4 stray movetext", ""] + plain
+    rows = as_rows(1, plain) + as_rows(2, crlf) + as_rows(3, junk) + as_rows(4, rtf_wrap(plain))
+    lines = spark.createDataFrame(rows, LINES)
+    files = spark.createDataFrame([(1, "pgn"), (2, "pgn_crlf"), (3, "pgn"), (4, "rtf")], "file_id long, wrapper string")
+    generic = read_games(normalize_archives(lines, files))
+    generic_tagged = games_with_tags(normalize_archives(lines, files))
+    for block in (4, 9, 1 << 16):
+        assert sorted(map(tuple, archive_games(lines, files, block).collect())) == sorted(map(tuple, generic.collect()))
+        assert (sorted(map(tuple, archive_games_with_tags(lines, files, block).collect()))
+                == sorted(map(tuple, generic_tagged.collect())))
+    assert archive_games(lines, files).where("file_id = 4").count() == 24
