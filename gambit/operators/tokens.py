@@ -32,3 +32,18 @@ def record_lines(records: DataFrame, col: str = "value", keys: Sequence[str] = (
     pieces = F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     exploded = records.select(*keys, F.posexplode(pieces).alias("pos", "line"))
     return exploded.withColumn("pos", (F.col("pos") + 1).cast("int")).select(*keys, "pos", "line")
+
+
+def filter_tokens(tokens: DataFrame, allowed: Sequence[str], col: str = "token") -> DataFrame:
+    """Keep tokens exactly equal to one of ``allowed`` (no trimming, case-sensitive)."""
+    return tokens.where(F.col(col).isin(*allowed))
+
+
+def extract_tag(lines: DataFrame, pattern: str, col: str = "value", name: str = "tag_value",
+                keys: Sequence[str] = ()) -> DataFrame:
+    """Lines that contain ``pattern`` anywhere, with its first match's group 1 as ``name``.
+
+    The match is unanchored and case-sensitive; an empty group counts.
+    """
+    v = F.col(col)
+    return lines.where(v.rlike(pattern)).select(*keys, F.regexp_extract(v, pattern, 1).alias(name))

@@ -96,20 +96,34 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFr
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def sort_by_key(df: DataFrame, key: str, numeric: bool = False, descending: bool = False,
+                name: str = "pos") -> DataFrame:
+    """Number rows of an aggregated result by ``key``: text (code-point) order, or as a number.
+
+    ``numeric`` compares digit strings of any length by value (leading zeros
+    dropped: longer is larger, equal lengths compare as text); a key without
+    digits has no number and goes last; equal numbers such as '007' and '7' go
+    in text order. Meant for one row per distinct key.
+    """
+    k = F.col(key)
+    if not numeric:
+        return number_rows(df, [k.desc() if descending else k.asc()])
+    digits = F.regexp_replace(key, r"\A0+", "")
+    has_number = k.rlike(r"\A[0-9]+\z")
+    size, text = F.length(digits), digits
+    order = [has_number.desc(), size.desc() if descending else size.asc(),
+             text.desc() if descending else text.asc(), k.asc()]
+    return number_rows(df, order)
+
+
 def ply_distribution(games: DataFrame) -> DataFrame:
     """(ply, n, pct, pos), pos following ascending code-point order of ply ('' first, '118' before '37')."""
-    return number_rows(ply_counts(games), [F.col("ply").asc()])
+    return sort_by_key(ply_counts(games), "ply")
 
 
 def ply_distribution_numeric(games: DataFrame) -> DataFrame:
     """(ply, n, pct, pos) ordered by ply as a number, largest first, '' last, ties by text."""
-    # Compare digit strings of any length as numbers: drop leading zeros, then
-    # longer is larger and equal lengths compare as text. '' has no number.
-    digits = F.regexp_replace("ply", r"\A0+", "")
-    has_number = F.col("ply") != ""
-    return number_rows(ply_counts(games), [
-        has_number.desc(), F.length(digits).desc(), digits.desc(), F.col("ply").asc(),
-    ])
+    return sort_by_key(ply_counts(games), "ply", numeric=True, descending=True)
 
 
 def ply_distribution_lines(dist: DataFrame) -> DataFrame:

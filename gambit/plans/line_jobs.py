@@ -18,7 +18,8 @@ from gambit.functions.text import java_trim
 from gambit.operators.aggregates import count_by_key, share_of_total
 from gambit.operators.carry import carry_forward
 from gambit.operators.games import TAG_LINE_PATTERN
-from gambit.plans.jobs import number_rows
+from gambit.operators.tokens import extract_tag
+from gambit.plans.jobs import sort_by_key
 
 # Unanchored tag patterns; the first match on a line counts.
 RESULT_TAG_PATTERN = r'\[Result "([^a-z]*)"\]'
@@ -37,16 +38,16 @@ def _first(value: Column, pattern: str) -> Column:
 
 def outcome_share_tag_lines(raw: DataFrame) -> DataFrame:
     """(outcome, n, share) over raw lines holding a Result tag without letters a-z."""
-    hits = raw.select(_first(F.col("value"), RESULT_TAG_PATTERN).alias("r")).where(F.col("r").isNotNull())
+    hits = extract_tag(raw, RESULT_TAG_PATTERN, name="r")
     counts = count_by_key(hits.select(label_outcome("r").alias("outcome")), ["outcome"])
     return share_of_total(counts).select("outcome", "n", format_decimal("share", 2).alias("share"))
 
 
 def ply_distribution_tag_lines(raw: DataFrame) -> DataFrame:
     """(ply, n, pct, pos) over raw lines holding a PlyCount tag of digits, text order."""
-    hits = raw.select(_first(F.col("value"), PLY_TAG_PATTERN).alias("ply")).where(F.col("ply").isNotNull())
+    hits = extract_tag(raw, PLY_TAG_PATTERN, name="ply")
     counts = share_of_total(count_by_key(hits, ["ply"]), scale=100.0, name="pct")
-    return number_rows(counts.select("ply", "n", format_percent("pct", 4).alias("pct")), [F.col("ply").asc()])
+    return sort_by_key(counts.select("ply", "n", format_percent("pct", 4).alias("pct")), "ply")
 
 
 def outcome_counts_as_written(raw: DataFrame) -> DataFrame:

@@ -38,3 +38,22 @@ def test_java_trim_and_digits(spark):
     rows = df.select(java_trim("v"), digits_to_int("v")).collect()
     assert rows[0][0] == "ab"
     assert [r[1] for r in rows] == [None, 7, None, None]
+
+
+def test_sort_by_key_text_and_numeric_orders(spark):
+    from gambit.plans.jobs import sort_by_key
+
+    df = spark.createDataFrame([(p,) for p in ["9", "10", "", "007", "7", "100", "123456789012345678901234"]], "ply string")
+    text = [r.ply for r in sort_by_key(df, "ply").orderBy("pos").collect()]
+    assert text == ["", "007", "10", "100", "123456789012345678901234", "7", "9"]
+    desc = [r.ply for r in sort_by_key(df, "ply", numeric=True, descending=True).orderBy("pos").collect()]
+    assert desc == ["123456789012345678901234", "100", "10", "9", "007", "7", ""]
+
+
+def test_filter_tokens_and_extract_tag(spark):
+    from gambit.operators.tokens import extract_tag, filter_tokens
+
+    toks = spark.createDataFrame([("[Result \"1-0\"]",), ("[Result \"1-0\"] ",), ("x",)], "token string")
+    assert filter_tokens(toks, ['[Result "1-0"]']).count() == 1
+    lines = spark.createDataFrame([('x [PlyCount "12"] [PlyCount "3"]',), ('[PlyCount ""]',), ("none",)], "value string")
+    assert [r.tag_value for r in extract_tag(lines, r'\[PlyCount "([0-9]*)"\]').collect()] == ["12", ""]
