@@ -88,3 +88,28 @@ def materialize(df, label: str):
     path = f"{checkpoint_root(spark)}/tables/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path), path
+
+
+def write_once(df, target: str) -> bool:
+    """Write ``df`` as Parquet to ``target`` exactly once, never deleting anything.
+
+    The rows go to a fresh folder under the hidden ``_attempts`` folder beside
+    ``target`` and are renamed into place only when complete, so ``target``
+    either does not exist or holds one whole write. A second call finds it and
+    writes nothing. Returns True when this call wrote it.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    if exists(spark, target):
+        return False
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    fs, src, jvm = _fs_and_path(spark, attempt)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    if not fs.rename(src, dst):
+        if exists(spark, target):
+            return False
+        raise RuntimeError(f"could not move {attempt} to {target}")
+    return True

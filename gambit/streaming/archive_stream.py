@@ -7,10 +7,11 @@ whole files per micro-batch, and records in its checkpoint which files each
 batch holds.
 
 ``start_ingest`` parses each micro-batch with the batch game parser and writes
-the games to ``games_dir/batch_id=N``. A batch whose folder is already complete
-(``_SUCCESS`` present) is skipped, so a batch replayed after a crash is not
-written twice: every file's games enter the table exactly once, across any
-number of stops and restarts.
+the games to ``games_dir/batch_id=N``: the write goes to a hidden attempt folder
+and is renamed into place when complete, and a batch whose folder already
+exists is skipped. A batch replayed after a crash is therefore not written
+twice and no partial batch is ever visible: every file's games enter the table
+exactly once, across any number of stops and restarts.
 
 The running results (``start_running_counts`` and friends) are stateful
 streaming aggregations over the games table: Spark keeps the per-key tallies in
@@ -69,10 +70,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, games_dir: str, checkpoi
     parse = _parse(kind, files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{games_dir.rstrip('/')}/batch_id={batch_id}"
-        if fs.exists(spark, f"{target}/_SUCCESS"):
-            return
-        parse(batch).write.mode("overwrite").parquet(target)
+        fs.write_once(parse(batch), f"{games_dir.rstrip('/')}/batch_id={batch_id}")
 
     writer = (landed_lines(spark, landing_dir, files_per_batch).writeStream
               .foreachBatch(write_batch)
@@ -127,16 +125,12 @@ def start_running_result(result: DataFrame, result_dir: str, checkpoint_dir: str
     """Keep the complete result of a streaming aggregation in Parquet under ``result_dir``.
 
     Each trigger writes the whole current result into ``result_dir/epoch=N``
-    (skipping an epoch that is already complete) and the latest complete epoch
-    is the current result.
+    (written once, renamed into place when complete) and the latest epoch is
+    the current result.
     """
-    spark = result.sparkSession
 
     def write_epoch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{result_dir.rstrip('/')}/epoch={batch_id:012d}"
-        if fs.exists(spark, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("overwrite").parquet(target)
+        fs.write_once(batch, f"{result_dir.rstrip('/')}/epoch={batch_id:012d}")
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(write_epoch)
               .option("checkpointLocation", checkpoint_dir))
@@ -146,8 +140,7 @@ def start_running_result(result: DataFrame, result_dir: str, checkpoint_dir: str
 
 def current_result(spark: SparkSession, result_dir: str) -> DataFrame | None:
     """The latest complete epoch written by ``start_running_result``, or None before the first."""
-    epochs = [n for n in fs.list_names(spark, result_dir)
-              if n.startswith("epoch=") and fs.exists(spark, f"{result_dir.rstrip('/')}/{n}/_SUCCESS")]
+    epochs = [n for n in fs.list_names(spark, result_dir) if n.startswith("epoch=")]
     if not epochs:
         return None
     return spark.read.parquet(f"{result_dir.rstrip('/')}/{max(epochs)}")
