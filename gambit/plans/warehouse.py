@@ -193,11 +193,13 @@ def late_games_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exports
 
 def merge_game_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.merge_exports(None, read_table(spark, base_dir, "game_exports"))
+    """Upsert the exports into a new current-games table and return its current version."""
+    table = new_output_dir(spark, "current_games")
+    return spark.read.parquet(X.upsert_current_games(spark, read_table(spark, base_dir, "game_exports"), table))
 
 
 def exports_as_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.exports_as_games(merge_game_exports(spark, base_dir))
+    return X.exports_as_games(X.merge_exports(None, read_table(spark, base_dir, "game_exports")))
 
 
 def outcome_counts_exports(spark: SparkSession, base_dir: str) -> DataFrame:

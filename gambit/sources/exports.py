@@ -7,6 +7,7 @@ table holds, per game_no, the export with the greatest ``exported_at``.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,26 +56,28 @@ def merge_exports(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 def upsert_current_games(spark: SparkSession, updates: DataFrame, table_dir: str) -> str:
     """Merge ``updates`` into the versioned Parquet table under ``table_dir``.
 
-    Each merge writes a complete new version folder, then points the small
-    ``_CURRENT`` marker at it, so readers always see a whole version and a failed
-    merge leaves the previous one current. Rows with a NULL game_no are set
-    aside in ``<version>_unkeyed``. Re-running with the same updates gives an
-    equal table. Returns the path of the new current version.
+    Each merge writes a complete new version folder, then adds an empty commit
+    marker ``_commits/<version>``; the current table is the newest committed
+    version. Readers never see a half-written version, a failed merge leaves the
+    previous one current, and no file is overwritten or removed. Rows with a
+    NULL game_no are set aside in ``<version>_unkeyed``. Re-running with the same
+    updates gives an equal table. Returns the path of the new current version.
     """
-    current_path = current_version(spark, table_dir)
+    root = table_dir.rstrip("/")
+    current_path = current_version(spark, root)
     current = spark.read.parquet(current_path) if current_path else None
-    version = f"v-{uuid.uuid4().hex}"
-    out = f"{table_dir.rstrip('/')}/{version}"
-    merge_exports(current, updates).write.mode("errorifexists").parquet(out)
-    unkeyed_exports(updates).write.mode("errorifexists").parquet(out + "_unkeyed")
-    fs.write_small_text(spark, f"{table_dir.rstrip('/')}/_CURRENT", version)
-    return out
+    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    merge_exports(current, updates).write.mode("errorifexists").parquet(f"{root}/{version}")
+    unkeyed_exports(updates).write.mode("errorifexists").parquet(f"{root}/{version}_unkeyed")
+    fs.write_small_text(spark, f"{root}/_commits/{version}", "")
+    return f"{root}/{version}"
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the current version under ``table_dir``, or None before the first merge."""
-    name = fs.read_small_text(spark, f"{table_dir.rstrip('/')}/_CURRENT")
-    return f"{table_dir.rstrip('/')}/{name.strip()}" if name and name.strip() else None
+    """Path of the newest committed version under ``table_dir``, or None before the first merge."""
+    root = table_dir.rstrip("/")
+    committed = [n for n in fs.list_names(spark, f"{root}/_commits") if n.startswith("v-")]
+    return f"{root}/{max(committed)}" if committed else None
 
 
 def exports_as_games(current: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 marker file, replacing it if present."""
+    """Write a new small UTF-8 marker file; fails if it already exists."""
     fs, p, _ = _fs_and_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

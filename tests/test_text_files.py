@@ -99,3 +99,30 @@ def test_command_line_job_refuses_existing_output_and_unknown_names(spark, scrat
     run_named_job(spark, "ply_distribution", os.path.join(scratch, "in"), os.path.join(scratch, "ply"))
     ordered = [r.line for r in kv_text.read_lines(spark, os.path.join(scratch, "ply")).collect()]
     assert [ln.split("\t")[0] for ln in ordered] == ["", "007", "10", "100", "7", "9"]
+
+
+def test_export_upserts_keep_the_latest_export_and_are_idempotent(spark, scratch):
+    from gambit.sources import exports
+
+    cols = ", ".join(f"{c} {t}" for c, t in [
+        ("game_no", "bigint"), ("event", "string"), ("site", "string"), ("white", "string"), ("black", "string"),
+        ("white_elo", "int"), ("black_elo", "int"), ("white_is_comp", "boolean"), ("black_is_comp", "boolean"),
+        ("time_control", "string"), ("game_date", "date"), ("game_time", "string"), ("eco", "string"),
+        ("ply", "string"), ("result", "string"), ("movetext", "string"), ("exported_at", "timestamp_ntz")])
+
+    def row(no, result, day):
+        import datetime
+        # Invented export records.
+        return (no, "e", "s", "a", "b", 1500, 1500, False, False, "60+1", datetime.date(2025, 1, 1), "00:00:00",
+                "A00", "10", result, "1. e4 *", datetime.datetime(2025, 1, day))
+
+    first = spark.createDataFrame([row(1, "*", 1), row(2, "1-0", 1), row(None, "0-1", 1)], cols)
+    second = spark.createDataFrame([row(1, "0-1", 5), row(1, "0-1", 5)], cols)
+    table = os.path.join(scratch, "current")
+    exports.upsert_current_games(spark, first, table)
+    exports.upsert_current_games(spark, second, table)
+    p = exports.upsert_current_games(spark, second, table)
+    got = {r.game_no: r.result for r in spark.read.parquet(p).collect()}
+    assert got == {1: "0-1", 2: "1-0"}
+    assert exports.current_version(spark, table) == p
+    assert spark.read.parquet(p + "_unkeyed").count() == 0
