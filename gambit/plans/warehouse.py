@@ -28,22 +28,42 @@ from gambit.sources.archive import archive_lines, read_table
 
 # ---------------------------------------------------------------- inputs
 
-def normalize_archives(spark: SparkSession, base_dir: str) -> DataFrame:
-    return archive_lines(spark, base_dir)
-
-
 def _archive(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "pgn_lines"), read_table(spark, base_dir, "archive_files")
 
 
-def read_games(spark: SparkSession, base_dir: str) -> DataFrame:
+def _games(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The games table as a lazy plan, for the jobs built on it."""
     return G.archive_games(*_archive(spark, base_dir))
 
 
-def games_with_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+def _tagged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tagged games table as a lazy plan, for the reports built on it."""
     return G.archive_games_with_tags(*_archive(spark, base_dir))
 
 
+def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table under the shared checkpoint folder and return the table."""
+    path = new_output_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def normalize_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the cleaned archive lines as a table."""
+    return _written(spark, archive_lines(spark, base_dir), "normalized_lines")
+
+
+def read_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the games table (four raw tags per game)."""
+    return _written(spark, _games(spark, base_dir), "games")
+
+
+def games_with_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the tagged games table."""
+    return _written(spark, _tagged(spark, base_dir), "tagged_games")
+
+
 def annotation_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "annotation_lines")
 
@@ -63,35 +83,35 @@ def word_count_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.outcome_counts(read_games(spark, base_dir))
+    return jobs.outcome_counts(_games(spark, base_dir))
 
 
 def outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.outcome_share(read_games(spark, base_dir))
+    return jobs.outcome_share(_games(spark, base_dir))
 
 
 def player_rates_finished(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.player_rates_finished(read_games(spark, base_dir))
+    return jobs.player_rates_finished(_games(spark, base_dir))
 
 
 def ply_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.ply_distribution(read_games(spark, base_dir))
+    return jobs.ply_distribution(_games(spark, base_dir))
 
 
 def ply_distribution_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.ply_distribution_numeric(read_games(spark, base_dir))
+    return jobs.ply_distribution_numeric(_games(spark, base_dir))
 
 
 def player_rates_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.player_rates_all(read_games(spark, base_dir))
+    return jobs.player_rates_all(_games(spark, base_dir))
 
 
 def player_game_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.player_game_rows(read_games(spark, base_dir))
+    return G.player_game_rows(_games(spark, base_dir))
 
 
 def player_outcome_tally(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = G.player_game_rows(read_games(spark, base_dir)).where(F.col("player").isNotNull())
+    rows = G.player_game_rows(_games(spark, base_dir)).where(F.col("player").isNotNull())
     return tally_outcomes(rows)
 
 
@@ -100,55 +120,55 @@ def player_outcome_tally(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outcome_share_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.outcome_share_by_site(games_with_tags(spark, base_dir))
+    return R.outcome_share_by_site(_tagged(spark, base_dir))
 
 
 def outcome_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.outcome_share_by_month(games_with_tags(spark, base_dir))
+    return R.outcome_share_by_month(_tagged(spark, base_dir))
 
 
 def player_rates_overall(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.player_rates_overall(read_games(spark, base_dir))
+    return R.player_rates_overall(_games(spark, base_dir))
 
 
 def player_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.player_points(read_games(spark, base_dir))
+    return R.player_points(_games(spark, base_dir))
 
 
 def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.head_to_head(read_games(spark, base_dir))
+    return R.head_to_head(_games(spark, base_dir))
 
 
 def termination_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.termination_reason_counts(games_with_tags(spark, base_dir))
+    return R.termination_reason_counts(_tagged(spark, base_dir))
 
 
 def game_length_by_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.game_length_by_outcome(read_games(spark, base_dir))
+    return R.game_length_by_outcome(_games(spark, base_dir))
 
 
 def eco_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.eco_outcome_share(games_with_tags(spark, base_dir))
+    return R.eco_outcome_share(_tagged(spark, base_dir))
 
 
 def time_control_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.time_control_outcome_share(games_with_tags(spark, base_dir))
+    return R.time_control_outcome_share(_tagged(spark, base_dir))
 
 
 def rating_gap_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.rating_gap_outcomes(games_with_tags(spark, base_dir))
+    return R.rating_gap_outcomes(_tagged(spark, base_dir))
 
 
 def computer_vs_human_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.computer_vs_human_outcomes(games_with_tags(spark, base_dir))
+    return R.computer_vs_human_outcomes(_tagged(spark, base_dir))
 
 
 def opening_trend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.opening_trend_by_month(games_with_tags(spark, base_dir))
+    return R.opening_trend_by_month(_tagged(spark, base_dir))
 
 
 def event_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.event_outcome_share(games_with_tags(spark, base_dir))
+    return R.event_outcome_share(_tagged(spark, base_dir))
 
 
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,38 +176,43 @@ def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_players_by_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.top_players_by_games(read_games(spark, base_dir))
+    return R.top_players_by_games(_games(spark, base_dir))
 
 
 def player_activity_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.player_activity_by_month(games_with_tags(spark, base_dir))
+    return R.player_activity_by_month(_tagged(spark, base_dir))
 
 
 def first_move_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.first_move_counts(games_with_tags(spark, base_dir))
+    return R.first_move_counts(_tagged(spark, base_dir))
 
 
 def rate_invariant_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.rate_invariant_check(read_games(spark, base_dir))
+    return R.rate_invariant_check(_games(spark, base_dir))
 
 
 def validate_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.validate_games(games_with_tags(spark, base_dir))
+    """Write valid games and the quarantine (one pass, partitioned by validity); return the verdicts."""
+    path = new_output_dir(spark, "validated_games")
+    Q.write_validated(_tagged(spark, base_dir), path)
+    table = spark.read.parquet(path)
+    return table.select("file_id", "line_no", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
 def dedupe_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.dedupe_games(games_with_tags(spark, base_dir))
+    """Write the de-duplicated games table."""
+    return _written(spark, Q.dedupe_games(_tagged(spark, base_dir)), "deduplicated_games")
 
 
 def file_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.file_ingest_summary(
         read_table(spark, base_dir, "archive_files"), read_table(spark, base_dir, "pgn_lines"),
-        archive_lines(spark, base_dir), read_games(spark, base_dir), games_with_tags(spark, base_dir),
+        archive_lines(spark, base_dir), _games(spark, base_dir), _tagged(spark, base_dir),
     )
 
 
 def late_games_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.late_games_report(read_table(spark, base_dir, "archive_files"), games_with_tags(spark, base_dir))
+    return Q.late_games_report(read_table(spark, base_dir, "archive_files"), _tagged(spark, base_dir))
 
 
 # ---------------------------------------------------------------- exports
@@ -282,7 +307,7 @@ def write_kv_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_games_pgn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the games as PGN into a new folder and return the games parsed back from it."""
     out = new_output_dir(spark, "games_pgn")
-    pgn_export.write_games_pgn(read_games(spark, base_dir), out)
+    pgn_export.write_games_pgn(_games(spark, base_dir), out)
     return text_files.read_games_files(spark, out).select("white", "black", "result", "ply")
 
 
@@ -293,11 +318,11 @@ def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_players(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.approx_distinct(A.player_handles(read_games(spark, base_dir)), "player", "distinct_players")
+    return A.approx_distinct(A.player_handles(_games(spark, base_dir)), "player", "distinct_players")
 
 
 def approx_ply_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.approx_quantiles(read_games(spark, base_dir), "ply_count")
+    return A.approx_quantiles(_games(spark, base_dir), "ply_count")
 
 
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,20 +330,20 @@ def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.sample_rows(read_games(spark, base_dir), 0.01)
+    return A.sample_rows(_games(spark, base_dir), 0.01)
 
 
 def player_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.player_components(read_games(spark, base_dir))
+    return A.player_components(_games(spark, base_dir))
 
 
 def player_strength_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.player_strength_ratings(read_games(spark, base_dir))
+    return A.player_strength_ratings(_games(spark, base_dir))
 
 
 def elo_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.elo_replay(games_with_tags(spark, base_dir))
+    return A.elo_replay(_tagged(spark, base_dir))
 
 
 def outcome_predictor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.outcome_predictor(games_with_tags(spark, base_dir))
+    return A.outcome_predictor(_tagged(spark, base_dir))
