@@ -112,8 +112,13 @@ def games_with_tags(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> D
 
 
 def tagged_from_segments(seg: DataFrame) -> DataFrame:
-    """The full games table from lines carrying ``game_line``."""
-    seg = seg.where(F.col("game_line").isNotNull())
+    """The full games table from lines carrying ``game_line``.
+
+    One ``collect_list`` per game gathers its non-empty lines in a single
+    aggregate; tags and movetext are then read off the sorted array with array
+    functions, instead of one ordered aggregate per tag.
+    """
+    seg = seg.where(F.col("game_line").isNotNull() & (F.col("value") != ""))
     is_tag_line = F.col("value").startswith("[") & F.col("value").contains('"]')
     seg = seg.select(
         "file_id", "line_no", "game_line", "value",
@@ -121,19 +126,23 @@ def tagged_from_segments(seg: DataFrame) -> DataFrame:
         tag_name(F.col("value")).alias("tag"),
     )
     seg = seg.withColumn("tag_value", tag_text(F.col("value"), F.col("tag")))
-    all_tags = list(STRING_TAGS) + [(t, t) for t in TYPED_TAGS]
     games = seg.groupBy("file_id", "game_line").agg(
-        *_last_tag(all_tags),
-        F.max(F.when(F.col("is_tag_line"), F.col("line_no"))).alias("last_tag_line"),
-        F.collect_list(
-            F.when(~F.col("is_tag_line") & (F.col("value") != ""), F.struct("line_no", "value"))
-        ).alias("body"),
-    )
-    after_tags = F.filter(
-        "body", lambda x: F.col("last_tag_line").isNull() | (x["line_no"] > F.col("last_tag_line"))
+        F.array_sort(F.collect_list(F.struct("line_no", "is_tag_line", "tag", "tag_value", "value"))).alias("ls")
     )
-    ordered = F.array_sort(after_tags)
-    movetext = F.when(F.size(ordered) > 0, F.array_join(F.transform(ordered, lambda x: x["value"]), " "))
+    ls = F.col("ls")
+    last_tag_line = F.array_max(F.transform(F.filter(ls, lambda x: x["is_tag_line"]), lambda x: x["line_no"]))
+    games = games.withColumn("last_tag_line", last_tag_line)
+
+    def last_value(tag: str):
+        hits = F.filter(ls, lambda x: x["tag"] == tag)
+        return F.try_element_at(hits, F.lit(-1))["tag_value"]
+
+    all_tags = list(STRING_TAGS) + [(t, t) for t in TYPED_TAGS]
+    games = games.select("file_id", "game_line", "ls", "last_tag_line",
+                         *[last_value(tag).alias(name) for name, tag in all_tags])
+    body = F.filter(ls, lambda x: ~x["is_tag_line"]
+                    & (F.col("last_tag_line").isNull() | (x["line_no"] > F.col("last_tag_line"))))
+    movetext = F.when(F.size(body) > 0, F.array_join(F.transform(body, lambda x: x["value"]), " "))
     date_ok = F.col("Date").rlike(r"\A[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z")
     return games.select(
         "file_id",
