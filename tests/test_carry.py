@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from gambit.operators.carry import carry_forward, number_rows_within
 

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from gambit.functions.format import format_decimal, format_percent, round_half_up
 from gambit.functions.text import delimited_pieces, digits_to_int, java_trim, word_array

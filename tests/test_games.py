@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from gambit.operators.games import games_with_tags, read_games
 from gambit.plans import jobs

@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from gambit.cli import run_named_job
 from gambit.operators.games import read_games
