@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gambit.operators.games import read_games
 from gambit.plans import jobs
+from gambit.session import apply_sized_conf
 from gambit.sources import fs
 from gambit.sources.archive import normalize_archives
 from gambit.sources.kv_text import OutputExistsError, write_lines
@@ -60,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     job, input_dir, output_dir = args
     spark = SparkSession.builder.appName(f"gambit-{job}").getOrCreate()
+    apply_sized_conf(spark, input_dir)
     try:
         run_named_job(spark, job, input_dir, output_dir)
     except (ValueError, OutputExistsError) as exc:

@@ -56,3 +56,23 @@ def test_filter_tokens_and_extract_tag(spark):
     assert filter_tokens(toks, ['[Result "1-0"]']).count() == 1
     lines = spark.createDataFrame([('x [PlyCount "12"] [PlyCount "3"]',), ('[PlyCount ""]',), ("none",)], "value string")
     assert [r.tag_value for r in extract_tag(lines, r'\[PlyCount "([0-9]*)"\]').collect()] == ["12", ""]
+
+
+def test_sized_conf_scales_shuffle_partitions_with_input():
+    from gambit.session import sized_conf
+
+    small = sized_conf(10 << 20, cores=8)
+    big = sized_conf(100 << 40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_apply_sized_conf_keeps_user_settings(spark, tmp_path):
+    from gambit.session import apply_sized_conf
+
+    (tmp_path / "a.pgn").write_text("x\n" * 1000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    applied = apply_sized_conf(spark, str(tmp_path))
+    assert "spark.sql.shuffle.partitions" not in applied
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
