@@ -347,3 +347,54 @@ def elo_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def outcome_predictor(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.outcome_predictor(_tagged(spark, base_dir))
+
+
+# ---------------------------------------------------------------- text output of the jobs
+
+def _kv(key: str, value: str):
+    def lines(df: DataFrame) -> DataFrame:
+        return df.select(F.concat(F.col(key), F.lit("\t"), F.col(value).cast("string")).alias("line"))
+    return lines
+
+
+def _rates_spaced(df: DataFrame) -> DataFrame:
+    return df.select(F.concat(F.col("player_key"), F.lit("\t"),
+                              F.concat_ws(" ", "win_rate", "loss_rate", "draw_rate")).alias("line"))
+
+
+def _rates_tabbed(df: DataFrame) -> DataFrame:
+    return df.select(F.concat(F.col("player_key"), F.lit("\t"),
+                              F.concat_ws("\t", *[F.col(c).cast("string") for c in ("win_rate", "loss_rate", "draw_rate")])
+                              ).alias("line"))
+
+
+# Job -> (its result over the tables, its text lines, whether the text is one ordered file).
+TEXT_JOBS = {
+    "word_count": (word_count, jobs.word_count_lines, False),
+    "word_count_archive_text": (word_count_archive_text, jobs.word_count_lines, False),
+    "word_count_documents": (word_count_documents, jobs.word_count_lines, False),
+    "outcome_counts": (outcome_counts, jobs.outcome_counts_lines, False),
+    "outcome_counts_as_written": (outcome_counts_as_written, jobs.outcome_counts_lines, False),
+    "outcome_share": (outcome_share, jobs.outcome_share_lines, False),
+    "outcome_share_tag_lines": (outcome_share_tag_lines, jobs.outcome_share_lines, False),
+    "player_rates_finished": (player_rates_finished, jobs.player_rates_finished_lines, False),
+    "player_rates_finished_as_written": (player_rates_finished_as_written, _rates_tabbed, False),
+    "ply_distribution": (ply_distribution, jobs.ply_distribution_lines, True),
+    "ply_distribution_tag_lines": (ply_distribution_tag_lines, jobs.ply_distribution_lines, True),
+    "player_rates_all": (player_rates_all, jobs.player_rates_all_lines, False),
+    "player_rates_all_as_written": (player_rates_all_as_written, _rates_spaced, False),
+}
+
+
+def write_job_text(spark: SparkSession, base_dir: str, job: str, out: str) -> str:
+    """Run ``job`` over the tables in ``base_dir`` and write its text lines into the new folder ``out``.
+
+    Fails before writing if the job is unknown or ``out`` exists.
+    """
+    if job not in TEXT_JOBS:
+        raise ValueError(f"unknown job {job!r}; expected one of {', '.join(sorted(TEXT_JOBS))}")
+    if fs.exists(spark, out):
+        raise kv_text.OutputExistsError(out)
+    result, lines, ordered = TEXT_JOBS[job]
+    kv_text.write_lines(lines(result(spark, base_dir)), out, single_file=ordered)
+    return out

@@ -125,3 +125,23 @@ def test_export_upserts_keep_the_latest_export_and_are_idempotent(spark, scratch
     assert got == {1: "0-1", 2: "1-0"}
     assert exports.current_version(spark, table) == p
     assert spark.read.parquet(p + "_unkeyed").count() == 0
+
+
+def test_job_text_from_tables(spark, data_dir, scratch):
+    from gambit.plans import warehouse as W
+
+    base = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "share")
+    W.write_job_text(spark, base, "outcome_share", out)
+    written = sorted(r.line for r in kv_text.read_lines(spark, out).collect())
+    want = sorted(r.line for r in jobs.outcome_share_lines(W.outcome_share(spark, base)).collect())
+    assert written == want
+    with pytest.raises(kv_text.OutputExistsError):
+        W.write_job_text(spark, base, "outcome_share", out)
+    W.write_job_text(spark, base, "ply_distribution", os.path.join(scratch, "ply"))
+    ply = [r.line.split("\t")[0] for r in kv_text.read_lines(spark, os.path.join(scratch, "ply")).collect()]
+    assert ply == sorted(ply)
+    for job in W.TEXT_JOBS:
+        if job not in ("outcome_share", "ply_distribution"):
+            W.write_job_text(spark, base, job, os.path.join(scratch, job))
+            assert kv_text.read_lines(spark, os.path.join(scratch, job)).count() > 0, job
