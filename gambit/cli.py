@@ -15,17 +15,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gambit.operators.games import read_games
+from gambit.operators.games import archive_games
 from gambit.plans import jobs
 from gambit.session import apply_sized_conf
 from gambit.sources import fs
-from gambit.sources.archive import normalize_archives
 from gambit.sources.kv_text import OutputExistsError, write_lines
 from gambit.sources.text_files import archive_folder_lines, scan_lines
 
 
 def _games(spark: SparkSession, path: str) -> DataFrame:
-    return read_games(normalize_archives(archive_folder_lines(spark, path)))
+    return archive_games(archive_folder_lines(spark, path))
 
 
 # Job name -> (lines of its text output, whether the output is one ordered file).

@@ -29,10 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gambit.functions.outcomes import is_unlettered_result, label_outcome
-from gambit.operators.games import games_with_tags, player_game_rows, read_games
+from gambit.operators.games import archive_games, archive_games_with_tags, player_game_rows
 from gambit.plans.jobs import words
 from gambit.sources import fs
-from gambit.sources.archive import normalize_archives
 
 LANDED_LINES_SCHEMA = StructType([
     StructField("file_id", LongType()), StructField("line_no", LongType()), StructField("value", StringType()),
@@ -53,9 +52,9 @@ def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 6
 
 def _parse(kind: str, files: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
     if kind == "games":
-        return lambda batch: read_games(normalize_archives(batch, files))
+        return lambda batch: archive_games(batch, files)
     if kind == "tagged":
-        return lambda batch: games_with_tags(normalize_archives(batch, files))
+        return lambda batch: archive_games_with_tags(batch, files)
     raise ValueError(f"unknown games table kind: {kind!r}")
 
 

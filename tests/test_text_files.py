@@ -145,3 +145,14 @@ def test_job_text_from_tables(spark, data_dir, scratch):
         if job not in ("outcome_share", "ply_distribution"):
             W.write_job_text(spark, base, job, os.path.join(scratch, job))
             assert kv_text.read_lines(spark, os.path.join(scratch, job)).count() > 0, job
+
+
+def test_rtf_files_are_recognised_without_a_file_table(spark, scratch):
+    from tests.fixtures import rtf_wrap
+
+    plain = render(EDGE_GAMES)
+    _write_archive(os.path.join(scratch, "mixed", "file_id=1"), "a.pgn", plain)
+    _write_archive(os.path.join(scratch, "mixed", "file_id=2"), "b.rtf", rtf_wrap(plain))
+    games = text_files.read_games_files(spark, os.path.join(scratch, "mixed")).collect()
+    by_file = {f: sorted((g.game_pos, g.white, g.black, g.result, g.ply) for g in games if g.file_id == f) for f in (1, 2)}
+    assert len(by_file[1]) == 8 and by_file[1] == by_file[2]
