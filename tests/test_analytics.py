@@ -27,6 +27,7 @@ def _union_find(nodes, edges):
 
 
 def test_player_components_match_union_find(spark):
+    # Invented handles and random pairings.
     rnd = random.Random(5)
     players = [f"p{i:03d}" for i in range(120)] + ["Hub", "solo"]
     games = []
@@ -73,6 +74,7 @@ def test_sample_keeps_about_one_percent_unchanged(spark):
 
 
 def _rated_games(spark, n=3000, seed=11):
+    # Invented players with hidden strengths; results drawn from the Elo expectation.
     rnd = random.Random(seed)
     strength = {f"s{i}": rnd.uniform(1000, 2400) for i in range(40)}
     rows = []
