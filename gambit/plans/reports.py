@@ -151,6 +151,20 @@ def opening_trend_by_month(tagged: DataFrame) -> DataFrame:
     return t.select("eco", "month", "games", _white_score().alias("white_score"))
 
 
+def player_rates_by_event(tagged: DataFrame) -> DataFrame:
+    """Per (player, event): finished games and win/loss/draw rates over them, rounded half up.
+
+    Both colours count; an event is the raw Event tag value (NULL is a group).
+    """
+    rows = player_game_rows(tagged, keep=("event",)).where(F.col("player").isNotNull() & F.col("outcome").isNotNull())
+    t = tally_outcomes(rows, keys=["player", "event"])
+    return t.select(
+        "player", "event", F.col("games").alias("finished"),
+        *[round_half_up(F.col(c) / F.col("games")).alias(r)
+          for c, r in (("wins", "win_rate"), ("losses", "loss_rate"), ("draws", "draw_rate"))],
+    )
+
+
 def event_outcome_share(tagged: DataFrame) -> DataFrame:
     """(event, outcome, n, share) per Event tag value, e.g. rated versus casual play."""
     return outcome_share_by(tagged, "event")
@@ -329,6 +343,21 @@ FROM (SELECT eco, strftime(game_date, '%Y-%m') AS month, {_FINISHED_COUNTS}
       FROM games_with_tags WHERE game_date IS NOT NULL AND {_FIN} GROUP BY 1, 2)
 """
 
+PLAYER_RATES_BY_EVENT_QUERY = """
+SELECT player, event, count(*)::BIGINT AS finished,
+       floor(count(*) FILTER (WHERE o = 'win') / count(*) * 100 + 0.5) / 100 AS win_rate,
+       floor(count(*) FILTER (WHERE o = 'loss') / count(*) * 100 + 0.5) / 100 AS loss_rate,
+       floor(count(*) FILTER (WHERE o = 'draw') / count(*) * 100 + 0.5) / 100 AS draw_rate
+FROM (
+  SELECT white AS player, event,
+         CASE result WHEN '1-0' THEN 'win' WHEN '0-1' THEN 'loss' WHEN '1/2-1/2' THEN 'draw' END AS o
+  FROM games_with_tags
+  UNION ALL
+  SELECT black, event, CASE result WHEN '0-1' THEN 'win' WHEN '1-0' THEN 'loss' WHEN '1/2-1/2' THEN 'draw' END
+  FROM games_with_tags
+) WHERE player IS NOT NULL AND o IS NOT NULL GROUP BY player, event
+"""
+
 EVENT_OUTCOME_SHARE_QUERY = f"""
 SELECT event, outcome, n, n / sum(n) OVER (PARTITION BY event) AS share FROM (
   SELECT event, {_LABEL} AS outcome, count(*)::BIGINT AS n FROM games_with_tags WHERE {_COUNTED} GROUP BY 1, 2)

@@ -167,6 +167,10 @@ def opening_trend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.opening_trend_by_month(_tagged(spark, base_dir))
 
 
+def player_rates_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.player_rates_by_event(_tagged(spark, base_dir))
+
+
 def event_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.event_outcome_share(_tagged(spark, base_dir))
 

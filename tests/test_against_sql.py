@@ -46,7 +46,8 @@ for _name in ["outcome_share_by_site", "outcome_share_by_month", "player_rates_o
               "head_to_head", "termination_reason_counts", "game_length_by_outcome", "eco_outcome_share",
               "time_control_outcome_share", "rating_gap_outcomes", "computer_vs_human_outcomes",
               "top_players_by_games", "player_activity_by_month", "first_move_counts", "rate_invariant_check",
-              "player_game_rows", "player_outcome_tally", "opening_trend_by_month", "event_outcome_share"]:
+              "player_game_rows", "player_outcome_tally", "opening_trend_by_month", "event_outcome_share",
+              "player_rates_by_event"]:
     CASES[_name] = CTE + getattr(R, _name.upper() + "_QUERY")
 for _name in ["validate_games", "dedupe_games", "file_ingest_summary", "late_games_report"]:
     CASES[_name] = CTE + getattr(Q, _name.upper() + "_QUERY")
