@@ -62,45 +62,56 @@ def _star_edges(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_minimum(neighbours: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """Join each (u, v) with the smallest v of its u; also return the minimums and the folder of their table.
+
+    The minimums are written first: both sides of the join are then plain shuffles, which adaptive
+    execution can split where one u (the centre of a large star) holds most of the rows.
+    """
+    mins, path = fs.materialize(neighbours.groupBy("u").agg(F.min("v").alias("m")), "components")
+    return neighbours.join(mins, "u"), mins, path
+
+
+def _large_star(edges: DataFrame) -> tuple[DataFrame, str]:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    mins = both.groupBy("u").agg(F.min("v").alias("m"))
-    out = both.join(mins, "u").where(F.col("v") > F.col("u"))
-    return out.select(F.col("v").alias("a"), F.least("m", "u").alias("b"))
+    linked, _, path = _with_minimum(both)
+    return linked.where("v > u").select(F.col("v").alias("a"), F.least("m", "u").alias("b")), path
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    mins = ordered.groupBy("u").agg(F.min("v").alias("m"))
-    linked = ordered.join(mins, "u")
-    out = linked.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-        mins.select(F.col("u").alias("a"), F.col("m").alias("b")))
-    return out
+def _small_star(edges: DataFrame) -> tuple[DataFrame, str]:
+    linked, mins, path = _with_minimum(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")))
+    return linked.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
+        mins.select(F.col("u").alias("a"), F.col("m").alias("b"))), path
+
+
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes: equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node of each connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014) converge in O(log^2 n)
-    rounds; each round is two grouped minimums and two joins. The loop stops
-    when a round leaves the edge set unchanged.
+    rounds; each round is two grouped minimums and two joins. The loop runs
+    until a round leaves the edge set unchanged.
     """
     spark = nodes.sparkSession
-    current, current_path = fs.materialize(_star_edges(edges), "components")
-    for _ in range(max_rounds):
-        nxt, nxt_path = fs.materialize(_star_edges(_small_star(_star_edges(_large_star(current)))), "components")
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        fs.delete_own(spark, current_path)
-        current, current_path = nxt, nxt_path
-        if changed == 0:
-            break
+    current, path = fs.materialize(_star_edges(edges), "components")
+    before, digest = None, _edge_digest(current)
+    while digest != before and digest[0]:
+        starred, mins_path = _large_star(current)
+        half, half_path = fs.materialize(_star_edges(starred), "components")
+        starred, more_mins_path = _small_star(half)
+        current, next_path = fs.materialize(_star_edges(starred), "components")
+        for done in (path, mins_path, half_path, more_mins_path):
+            fs.delete_own(spark, done)
+        path, before, digest = next_path, digest, _edge_digest(current)
     # At the fixed point every component is a star (centre, member) with the
     # centre its smallest node; edges are stored as (smaller, larger).
-    pointed = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
-    roots = current.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
-    labelled = pointed.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
+    labelled = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return (nodes.select("node").distinct().join(labelled, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
 
