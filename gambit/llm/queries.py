@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.llm import bpe, compression_bands, contamination, labels, passages, quality_rules, simhash, token_files, toxicity, url_filter
+from gambit.llm import bpe, byte_repeats, compression_bands, contamination, labels, passages, quality_rules
+from gambit.llm import simhash, token_files, toxicity, url_filter
 from gambit.llm.texts import word_digest
 from gambit.llm.url_filter import Rule
 from gambit.sources import fs
@@ -111,3 +112,10 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages").select("page_id", "url")
     model = url_filter.fit(url_filter.examples(spark))
     return url_filter.judge(pages, URL_RULES, model).select("page_id", "address.*")
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes that each document loses because they lie in 400-byte strings that occur elsewhere, and the digest of the rest."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = byte_repeats.remove_repeats(docs).select("doc_id", "repeats.*")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
