@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,64 +22,64 @@ from pyspark.sql import functions as F
 from gambit.llm.texts import blobs, covered, unused_name
 
 #: Windows that a task gathers before it sketches or groups them; bounds its memory.
-WINDOWS_AT_ONCE = 1 << 22
+WINDOWS_AT_ONCE = 1 << 21
 SEGMENTS = 64
 _WORD_WITH_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
+@cache
 def _multipliers(size: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def window_hashes(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit and a 32-bit hash for each window of `size` words, the same wherever the window stands."""
+def window_hashes(words: list[bytes], size: int, seeds: tuple[int, ...] = (1, 2)) -> list[np.ndarray]:
+    """For each seed, a 64-bit hash of each window of `size` words, the same wherever the window stands."""
     count = max(0, len(words) - size + 1)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words] if count else [], np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) if count else np.empty(0, np.uint64)
     found = []
-    for seed in (1, 2):
+    for seed in seeds:
         total = np.zeros(count, np.uint64)
         for shift, factor in enumerate(_multipliers(size, seed)):
             total += hashes[shift : shift + count] * factor
-        found.append(total ^ (total >> np.uint64(32)))
-    return found[0] * np.uint64(0x9E3779B97F4A7C15), (found[1] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        found.append((total ^ (total >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15))
+    return found
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list, list]]:
-    """Keys, hashes and check hashes of documents, for about WINDOWS_AT_ONCE windows at a time."""
-    keys, hashes, checks, count = [], [], [], 0
+def _gathered(batches: Iterator[pa.RecordBatch], size: int, seeds: tuple[int, ...]) -> Iterator[tuple[list, list]]:
+    """Keys and window hashes of documents, for about WINDOWS_AT_ONCE windows at a time."""
+    keys, hashes, count = [], [], 0
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), blobs(batch.column(1)), strict=True):
-            first, second = window_hashes(text.split(), size)
-            if len(first):
+            found = window_hashes(text.split(), size, seeds)
+            if len(found[0]):
                 keys.append(key)
-                hashes.append(first)
-                checks.append(second)
-                count += len(first)
+                hashes.append(found)
+                count += len(found[0])
             if count >= WINDOWS_AT_ONCE:
-                yield keys, hashes, checks
-                keys, hashes, checks, count = [], [], [], 0
+                yield keys, hashes
+                keys, hashes, count = [], [], 0
     if count:
-        yield keys, hashes, checks
+        yield keys, hashes
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Counters of 0, 1 and many for the windows of a task, as two compressed bitmaps for each segment that has any."""
     width = (1 << bits) // SEGMENTS
     packer = zstandard.ZstdCompressor(level=1)
-    for _, hashes, _ in _gathered(batches, size):
-        cells = np.sort(np.concatenate(hashes) >> np.uint64(64 - bits)).astype(np.int64)
+    for _, hashes in _gathered(batches, size, (1,)):
+        cells = np.sort(np.concatenate([(h >> np.uint64(64 - bits)).astype(np.uint32) for (h,) in hashes]))
         again = np.unique(cells[1:][cells[1:] == cells[:-1]])
-        cuts = np.arange(SEGMENTS + 1) * width
+        cuts = (np.arange(SEGMENTS) * width).astype(np.uint32)
         rows = []
         for segment, (lo, hi, lo2, hi2) in enumerate(zip(*_ranges(cells, cuts), *_ranges(again, cuts), strict=True)):
             if hi > lo:
-                maps = [_bitmap(part - segment * width, width) for part in (cells[lo:hi], again[lo2:hi2])]
+                maps = [_bitmap(part - cuts[segment], width) for part in (cells[lo:hi], again[lo2:hi2])]
                 rows.append((segment, *(packer.compress(m.tobytes()) for m in maps)))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["segment", "once", "again"])
 
 
 def _ranges(cells: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.searchsorted(cells, cuts)
+    at = np.append(np.searchsorted(cells, cuts), len(cells))
     return at[:-1], at[1:]
 
 
@@ -134,15 +134,15 @@ def _candidates(batches: Iterator[pa.RecordBatch], size: int, bits: int, sketch:
     grouping. The others repeat for certain; runs of their windows become one row each, `open` false.
     """
     cells = sketch.value
-    for keys, hashes, checks in _gathered(batches, size):
-        lengths = np.array([len(h) for h in hashes])
-        hashed, checked = np.concatenate(hashes), np.concatenate(checks)
+    for keys, hashes in _gathered(batches, size, (1, 2)):
+        lengths = np.array([len(h) for h, _ in hashes])
+        hashed, checked = (np.concatenate(h) for h in zip(*hashes, strict=True))
         cell = hashed >> np.uint64(64 - bits)
         at = np.flatnonzero(cells[cell >> np.uint64(3)] & (np.uint8(128) >> (cell & np.uint64(7)).astype(np.uint8)))
         first = np.cumsum(lengths) - lengths
         owner = np.repeat(np.array(keys, np.int64), lengths)[at]
         place = (np.arange(len(hashed)) - np.repeat(first, lengths))[at]
-        hashed, checked = hashed[at].view(np.int64), checked[at]
+        hashed, checked = hashed[at].view(np.int64), (checked[at] >> np.uint64(32)).astype(np.int64)
         order = np.lexsort((owner, checked, hashed))
         if not len(order):
             continue
@@ -170,10 +170,10 @@ def _candidates(batches: Iterator[pa.RecordBatch], size: int, bits: int, sketch:
 def _cut(texts: pa.Array, runs: pa.Array, size: int) -> pa.Array:
     rows = []
     for text, found in zip(blobs(texts), (r for i in range(len(runs)) for r in [runs[i].values]), strict=True):
-        words = _WORD_WITH_SPACE.findall(text)
         if found is None or not len(found):
-            rows.append((len(words), 0, text))
+            rows.append((len(text.split()), 0, text))
             continue
+        words = _WORD_WITH_SPACE.findall(text)
         first, last = (found.field(i).to_numpy() for i in (0, 1))
         starts = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last, strict=True)]))
         removed = covered(starts, size, len(words))
