@@ -10,9 +10,11 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.broadcast import Broadcast
@@ -108,8 +110,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(arrays, names=["segment", "again"])
 
 
-def repeated_cells(texts: DataFrame, size: int, most_bits: int) -> tuple[np.ndarray, int]:
-    """The merged sketch as a bitmap over 2**bits cells, and bits. `texts`: key and text.
+def repeated_cells(texts: DataFrame, size: int, most_bits: int) -> tuple[np.ndarray, int, int]:
+    """The merged sketch as a bitmap over 2**bits cells, bits, and about how many windows there are. `texts`: key and text.
 
     There are about four cells for each window, up to 2**most_bits: beyond that the bitmap keeps its size and
     more windows that occur once pass it.
@@ -124,47 +126,109 @@ def repeated_cells(texts: DataFrame, size: int, most_bits: int) -> tuple[np.ndar
     cells = np.zeros((SEGMENTS, (1 << bits) // SEGMENTS // 8), np.uint8)
     for row in parts.toLocalIterator():
         cells[row.segment] = np.frombuffer(row.again, np.uint8)
-    return cells.reshape(-1), bits
+    return cells.reshape(-1), bits, characters // 6
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], size: int, bits: int, sketch: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Windows that the sketch estimates as repeated.
+_PACKED = np.dtype([("hash", "<u8"), ("check", "<u2"), ("key", "<i8"), ("place", "<u4")])
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """Rows sorted by hash, column by column, with differences of the hashes: about half the bytes of plain rows."""
+    rows["hash"][1:] -= rows["hash"][:-1].copy()
+    return zstandard.compress(b"".join(rows[name].tobytes() for name in _PACKED.names), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    raw = zstandard.decompress(data)
+    rows, at = np.empty(len(raw) // _PACKED.itemsize, _PACKED), 0
+    for name in _PACKED.names:
+        rows[name] = np.frombuffer(raw, _PACKED[name], len(rows), at)
+        at += len(rows) * _PACKED[name].itemsize
+    rows["hash"] = np.cumsum(rows["hash"], dtype=np.uint64)
+    return rows
+
+
+def _runs(keys: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
+    """Join windows that follow each other in a document; they come in the order of their documents and places."""
+    begins = np.append(True, (np.diff(places) != 1) | (np.diff(keys) != 0))[: len(keys)]
+    heads = np.flatnonzero(begins)
+    return {"key": keys[heads], "first": places[heads], "last": places[np.append(heads[1:], len(keys)) - 1] if len(heads) else heads}
+
+
+def _candidates(
+    batches: Iterator[pa.RecordBatch], size: int, bits: int, buckets: int, sketch: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """Windows that the sketch estimates as repeated, packed for each bucket of hashes.
 
     Where a task itself sees a window in several documents, only the first of them is left open for the
-    grouping. The others repeat for certain; runs of their windows become one row each, `open` false.
+    grouping. The others repeat for certain; runs of their windows become rows of their own, without a bucket.
     """
     cells = sketch.value
+    schema = pa.schema([("bucket", pa.int64()), ("windows", pa.binary()), *((n, pa.int64()) for n in ("key", "first", "last"))])
     for keys, hashes in _gathered(batches, size, (1, 2)):
         lengths = np.array([len(h) for h, _ in hashes])
         hashed, checked = (np.concatenate(h) for h in zip(*hashes, strict=True))
         cell = hashed >> np.uint64(64 - bits)
         at = np.flatnonzero(cells[cell >> np.uint64(3)] & (np.uint8(128) >> (cell & np.uint64(7)).astype(np.uint8)))
         first = np.cumsum(lengths) - lengths
-        owner = np.repeat(np.array(keys, np.int64), lengths)[at]
-        place = (np.arange(len(hashed)) - np.repeat(first, lengths))[at]
-        hashed, checked = hashed[at].view(np.int64), (checked[at] >> np.uint64(32)).astype(np.int64)
-        order = np.lexsort((owner, checked, hashed))
-        if not len(order):
-            continue
-        new = np.append(True, (np.diff(hashed[order]) != 0) | (np.diff(checked[order]) != 0))
-        least = owner[order][new][np.cumsum(new) - 1]
-        opened = np.zeros(len(order), bool)
-        opened[order] = owner[order] == least
-        sure = np.flatnonzero(~opened)
-        begins = np.append(True, (np.diff(place[sure]) != 1) | (np.diff(owner[sure]) != 0)) if len(sure) else np.array([], bool)
-        head = sure[begins]
-        tail = sure[np.append(np.flatnonzero(begins)[1:], len(sure)) - 1] if len(sure) else head
-        pick = np.concatenate([np.flatnonzero(opened), head])
-        columns = {
-            "open": np.arange(len(pick)) < opened.sum(),
-            "hash": hashed[pick],
-            "check": checked[pick],
-            "key": owner[pick],
-            "first": place[pick],
-            "last": np.concatenate([place[opened], place[tail]]),
-        }
-        for start in range(0, len(pick), 1 << 16):
-            yield pa.RecordBatch.from_pydict({k: pa.array(v[start : start + (1 << 16)]) for k, v in columns.items()})
+        rows = np.empty(len(at), _PACKED)
+        rows["hash"], rows["check"] = hashed[at], checked[at] >> np.uint64(48)
+        rows["key"] = np.repeat(np.array(keys, np.int64), lengths)[at]
+        rows["place"] = (np.arange(len(hashed)) - np.repeat(first, lengths))[at]
+        order = np.lexsort((rows["key"], rows["check"], rows["hash"]))
+        opened = np.zeros(len(rows), bool)
+        opened[order] = _is_first(rows[order])
+        sure = _runs(rows["key"][~opened], rows["place"][~opened].astype(np.int64))
+        count = len(sure["key"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(count, pa.int64()), pa.nulls(count, pa.binary()), *map(pa.array, sure.values())], schema=schema)
+        rows = rows[order][opened[order]]
+        # Buckets are ranges of hashes, so each one is a slice of the sorted rows.
+        bucket = ((rows["hash"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        heads = np.flatnonzero(np.diff(bucket, prepend=-1))
+        packed = [_packed(part) for part in np.split(rows, heads[1:])] if len(rows) else []
+        nothing = [pa.nulls(len(heads), pa.int64())] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[heads]), pa.array(packed, pa.binary()), *nothing], schema=schema)
+
+
+def _is_first(rows: np.ndarray) -> np.ndarray:
+    """For rows sorted by hash, check and key: whether the row's document is the first with its window."""
+    new = np.append(True, (np.diff(rows["hash"]) != 0) | (np.diff(rows["check"]) != 0))[: len(rows)]
+    return rows["key"] == rows["key"][new][np.cumsum(new) - 1]
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group the open windows of each bucket exactly, and return those that an earlier document has; buckets come sorted."""
+    bucket, parts = None, []
+    rows = ((row["bucket"], row["windows"]) for batch in batches for part in range(0, len(batch), 64) for row in batch.slice(part, 64).to_pylist())
+    for number, windows in chain(rows, [(None, None)]):
+        if number != bucket and parts:
+            found = np.concatenate(parts)
+            found = found[np.lexsort((found["key"], found["check"], found["hash"]))]
+            found = found[~_is_first(found)]
+            found = found[np.lexsort((found["place"], found["key"]))]
+            runs = _runs(found["key"], found["place"].astype(np.int64))
+            yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in runs.items()})
+            parts = []
+        bucket = number
+        if windows is not None:
+            parts.append(_unpacked(windows))
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of repeated windows: those that came as such, and those found by grouping the open windows."""
+    waiting: list[pa.RecordBatch] = []
+
+    def open_rows() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sure = batch.column(0).is_null()
+            waiting.append(batch.select(["key", "first", "last"]).filter(sure))
+            yield batch.select(["bucket", "windows"]).filter(pc.invert(sure))
+
+    for found in _grouped(open_rows()):
+        yield from waiting
+        waiting.clear()
+        yield found
+    yield from waiting
 
 
 def _cut(texts: pa.Array, runs: pa.Array, size: int) -> pa.Array:
@@ -197,14 +261,17 @@ def remove_repeats(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).where("key is not null")
-    cells, bits = repeated_cells(texts, size, most_bits)
+    cells, bits, windows = repeated_cells(texts, size, most_bits)
     sketch = spark.sparkContext.broadcast(cells)
-    candidates = texts.mapInArrow(
-        partial(_candidates, size=size, bits=bits, sketch=sketch),
-        "open boolean, hash bigint, check bigint, key bigint, first bigint, last bigint",
+    # About a million windows to a bucket, whatever the size of the corpus.
+    buckets = max(64, (1 << bits) >> 20, windows >> 20)
+    found = texts.mapInArrow(
+        partial(_candidates, size=size, bits=bits, buckets=buckets, sketch=sketch),
+        "bucket bigint, windows binary, key bigint, first bigint, last bigint",
     )
-    smallest = F.expr("min(if(open, key, null)) over (partition by hash, check)")
-    repeats = candidates.withColumn("smallest", smallest).where("not open or key > smallest")
+    # Rows that need no grouping are spread by their document.
+    dealt = found.repartition(F.coalesce("bucket", F.hash("key"))).sortWithinPartitions("bucket")
+    repeats = dealt.mapInArrow(_settled, "key bigint, first bigint, last bigint")
     runs = repeats.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     names = [unused_name(docs, n) for n in ("key", "runs")]
     cut: Callable = F.arrow_udf(
