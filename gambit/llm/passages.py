@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gambit.llm.texts import blobs, covered, unused_name
 
 #: Windows that a task gathers before it sketches or groups them; bounds its memory.
-WINDOWS_AT_ONCE = 1 << 21
+WINDOWS_AT_ONCE = 1 << 20
 SEGMENTS = 64
 _WORD_WITH_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
@@ -263,8 +263,8 @@ def remove_repeats(
     texts = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).where("key is not null")
     cells, bits, windows = repeated_cells(texts, size, most_bits)
     sketch = spark.sparkContext.broadcast(cells)
-    # About a million windows to a bucket, whatever the size of the corpus.
-    buckets = max(64, (1 << bits) >> 20, windows >> 20)
+    # About half a million windows to a bucket, whatever the size of the corpus.
+    buckets = max(64, windows >> 19)
     found = texts.mapInArrow(
         partial(_candidates, size=size, bits=bits, buckets=buckets, sketch=sketch),
         "bucket bigint, windows binary, key bigint, first bigint, last bigint",
