@@ -29,7 +29,7 @@ def sized_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 *
 
 
 def input_size(spark: SparkSession, path: str) -> int:
-    """Total bytes under ``path`` (any Hadoop file system)."""
+    """Total bytes under ``path`` (any file system that Spark reads)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

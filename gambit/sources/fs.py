@@ -1,7 +1,7 @@
-"""Small file-system steps on any Hadoop-supported URI (local, HDFS, S3A).
+"""Small file-system steps on any path that Spark reads (local, HDFS, S3A).
 
 Spark reads and writes the data; these helpers only check for folders, list
-them and write tiny marker files, through the session's Hadoop FileSystem.
+them and write tiny marker files, through the session's own file-system client.
 """
 
 from __future__ import annotations

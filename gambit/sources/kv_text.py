@@ -42,13 +42,24 @@ RATES_LINE_PATTERN = r"(?s)\A(.*) ([^ \t]*)\t([^\t]*)\t([^\t]*)\t([^\t]*)\z"
 
 
 def read_rates_text(spark: SparkSession, path: str) -> DataFrame:
-    """Parse rate lines back into (player, colour, win_rate, loss_rate, draw_rate); bad fields are NULL."""
-    lines = read_lines(spark, path).where(F.col("line").rlike(RATES_LINE_PATTERN))
-    def g(i):
-        return F.regexp_extract("line", RATES_LINE_PATTERN, i)
-
-    return lines.select(
-        g(1).alias("player"), g(2).alias("colour"),
-        g(3).try_cast("double").alias("win_rate"), g(4).try_cast("double").alias("loss_rate"),
-        g(5).try_cast("double").alias("draw_rate"),
+    """Parse rate lines back into (player, colour, win_rate, loss_rate, draw_rate).
+
+    Every line gives a row. A line of another form is split at its tabs, and fields that are missing or don't parse are NULL.
+    """
+    whole = F.col("line").rlike(RATES_LINE_PATTERN)
+    parts = F.split("line", "\t")
+    named = r"(?s)\A(.*) ([^ ]*)\z"
+
+    def field(i, otherwise):
+        return F.when(whole, F.regexp_extract("line", RATES_LINE_PATTERN, i)).otherwise(otherwise)
+
+    def name(i):
+        return field(i, F.when(parts[0].rlike(named), F.regexp_extract(parts[0], named, i)))
+
+    def rate(i):
+        return field(i, F.try_element_at(parts, F.lit(i - 1))).try_cast("double")
+
+    return read_lines(spark, path).select(
+        name(1).alias("player"), name(2).alias("colour"),
+        rate(3).alias("win_rate"), rate(4).alias("loss_rate"), rate(5).alias("draw_rate"),
     )

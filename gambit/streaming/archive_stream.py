@@ -41,12 +41,17 @@ LANDED_TEXT_SCHEMA = StructType([
 ])
 
 
+#: Files are read however old they are; by default, those a week older than the newest one are left out.
+ANY_AGE = "36500d"
+
+
 def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 64,
                  schema: StructType = LANDED_LINES_SCHEMA) -> DataFrame:
     """Stream of landed rows, whole files at a time, oldest file first."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false")
+            .option("maxFileAge", ANY_AGE)
             .parquet(landing_dir))
 
 
@@ -86,7 +91,7 @@ def ingested_games(spark: SparkSession, games_dir: str) -> DataFrame:
 def games_stream(spark: SparkSession, games_dir: str, schema: StructType) -> DataFrame:
     """Stream of games as the ingest commits them."""
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    return spark.readStream.schema(full).parquet(games_dir).drop("batch_id")
+    return spark.readStream.schema(full).option("maxFileAge", ANY_AGE).parquet(games_dir).drop("batch_id")
 
 
 def running_outcome_counts(games: DataFrame) -> DataFrame:

@@ -156,3 +156,11 @@ def test_rtf_files_are_recognised_without_a_file_table(spark, scratch):
     games = text_files.read_games_files(spark, os.path.join(scratch, "mixed")).collect()
     by_file = {f: sorted((g.game_pos, g.white, g.black, g.result, g.ply) for g in games if g.file_id == f) for f in (1, 2)}
     assert len(by_file[1]) == 8 and by_file[1] == by_file[2]
+
+
+def test_broken_rate_lines_stay_as_rows(spark, scratch):
+    lines = ["ann White\t0.5\t0.25\t0.25", "bob Black\t0.5\tx", "nothing", ""]  # made up, three of them damaged
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(f"{scratch}/rates")
+    found = [tuple(r) for r in kv_text.read_rates_text(spark, f"{scratch}/rates").collect()]
+    none = (None,) * 5
+    assert found == [("ann", "White", 0.5, 0.25, 0.25), ("bob", "Black", 0.5, None, None), none, none]
