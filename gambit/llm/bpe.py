@@ -20,13 +20,13 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.llm.texts import blobs
+from gambit.llm.texts import Remembered, blobs
 
 #: The pieces that byte-level vocabularies of this kind merge within: contractions, letters, digits, other signs, space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A single space between two signs that are no white space always begins a new piece.
 _WORD_START = re.compile(r" (?=\S)(?<=\S )")
-#: Words, pieces and token pairs that a worker remembers at once.
+#: Words, pieces and token pairs that a worker remembers at once, and as many older ones.
 REMEMBERED = 1 << 18
 
 
@@ -51,9 +51,9 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
         self.bytes |= {i: content.encode() for content, i in self.special.items()}
         self._edges: tuple[dict, dict] = ({}, {})
-        self._fits: dict[tuple[int, int], bool] = {}
-        self._words: dict[str, list[int]] = {}
-        self._pieces: dict[str, list[int]] = {}
+        self._fits = Remembered(REMEMBERED, self.fit)
+        self._words = Remembered(REMEMBERED, self._encode_word)
+        self._pieces = Remembered(REMEMBERED, self.encode_piece)
         self.tokens = {self.bytes[i].decode("latin-1"): i for i in ids.values() if self._is_own_encoding(i)}
         self.automaton = ahocorasick.Automaton()
         for token, i in self.tokens.items():
@@ -99,10 +99,7 @@ class Vocabulary:
 
     def fit(self, pair: tuple[int, int]) -> bool:
         """Whether two neighbouring tokens stay as they are when their bytes are encoded together."""
-        if len(self._fits) > REMEMBERED:
-            self._fits.clear()
-        known = self._fits[pair] = self._first_join(*pair) == float("inf")
-        return known
+        return self._first_join(*pair) == float("inf")
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece, from the unique last token of each of its prefixes."""
@@ -114,11 +111,8 @@ class Vocabulary:
         for end, (length, token) in self.automaton.iter(signs):
             if last[end] < 0:
                 before = end - length
-                if before >= 0:
-                    pair = (last[before], token)
-                    fit = fits.get(pair)
-                    if not (self.fit(pair) if fit is None else fit):
-                        continue
+                if before >= 0 and not fits[last[before], token]:
+                    continue
                 last[end], start[end] = token, before
         found, at = [], len(signs) - 1
         while at >= 0:
@@ -127,16 +121,9 @@ class Vocabulary:
         return found[::-1]
 
     def _encode_word(self, word: str) -> list[int]:
-        for remembered in (self._words, self._pieces):
-            if len(remembered) > REMEMBERED:
-                remembered.clear()
         found: list[int] = []
         for piece in PIECES.findall(word):
-            ids = self._pieces.get(piece)
-            if ids is None:
-                ids = self._pieces[piece] = self.encode_piece(piece)
-            found += ids
-        self._words[word] = found
+            found += self._pieces[piece]
         return found
 
     def encode(self, text: str) -> bytes:
@@ -149,7 +136,7 @@ class Vocabulary:
             elif part:
                 first, *others = _WORD_START.split(part)
                 for word in (first, *[" " + w for w in others]):
-                    found += known.get(word) or self._encode_word(word)
+                    found += known[word]
         return np.array(found, "<u4").tobytes()
 
     def decode(self, ids: np.ndarray) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,25 @@ def blobs(column: pa.Array, rows: int = 256) -> Iterator[bytes]:
             yield value or b""
 
 
+class Remembered(dict):
+    """Results of `make` for keys asked for lately: up to `size` of them, and as many older ones that are asked for again."""
+
+    def __init__(self, size: int, make: Callable):
+        super().__init__()
+        self.size, self.make, self.older = size, make, {}
+
+    def __missing__(self, key: Hashable) -> object:
+        found = self.older.get(key)
+        return self.keep(key, self.make(key) if found is None else found)
+
+    def keep(self, key: Hashable, found: object) -> object:
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
 def window_keys(ids: np.ndarray, distinct: int, size: int) -> np.ndarray:
     """Number the windows of `size` consecutive ids so that equal windows, and only those, get equal numbers.
 

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gambit.llm.simple8b import pack, unpack
-from gambit.llm.texts import blobs
+from gambit.llm.texts import Remembered, blobs
 from gambit.sources import fs
 
 #: Ids after which a segment is closed; a longer document still stays whole.
 SEGMENT_IDS = 1 << 20
-#: Words whose ids a worker remembers at once.
-REMEMBERED = 1 << 18
+#: Words whose ids a worker remembers at once, and as many older ones.
+REMEMBERED = 1 << 19
 _SEGMENT = "part bigint, segment bigint, keys array<bigint>, lengths array<bigint>, ids binary"
 
 
@@ -37,18 +37,18 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.known = Remembered(REMEMBERED, lambda word: self._ids([word])[0])
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(f.ids, self.kind).tobytes() for f in found]
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = [*set(words)]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (np.array(f.ids, self.kind).tobytes() for f in found), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        words, known = text.split(), self.known
+        new = [w for w in set(words) if w not in known and w not in known.older]
+        for word, ids in zip(new, self._ids(new), strict=True):  # many at once cost less than one by one
+            known.keep(word, ids)
+        return b"".join(map(known.__getitem__, words))
 
 
 def _segments(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
