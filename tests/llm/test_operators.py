@@ -13,6 +13,7 @@ import xxhash
 from gambit.llm import bpe, byte_repeats, compression_bands, contamination, passages, quality_rules, simhash, toxicity, url_filter
 from gambit.llm.simple8b import pack, unpack
 from gambit.llm.suffix_order import suffix_array
+from gambit.llm.texts import Remembered
 from gambit.llm.url_filter import Rule
 
 SCHEMA = "doc_id bigint, text string, runs string, key string"
@@ -123,6 +124,14 @@ def test_trie_join_links_dense_groups():
     assert (simhash.join_trie(values, 0, 4) == expected.root).all()
 
 
+def test_remembered_results_stay_right_when_memory_fills_up():
+    made = []
+    known = Remembered(2, lambda key: made.append(key) or key % 2 == 0)
+    assert [known[k] for k in (1, 2, 3, 1, 4, 5, 6, 1)] == [False, True, False, False, True, False, True, False]
+    assert made == [1, 2, 3, 4, 5, 6, 1]  # the second 1 was still known, the last no longer
+    assert len(known) <= 2 and len(known.older) <= 2
+
+
 def test_simple8b_round_trip():
     draw = np.random.default_rng(1)
     for size in (0, 1, 255, 256, 257, 3000):
