@@ -3,10 +3,15 @@
 Prose compresses by a factor that depends mostly on its length. Text far above that factor repeats
 itself; text far below it is noise, such as encoded data. Each document is compressed as a whole and
 in fixed chunks, which finds a repetitive or random stretch inside an otherwise normal text.
+
+Letters and digits that stand for arbitrary bytes compress by their small alphabet alone, hexadecimal as well as prose
+does. So hexadecimal and base64 runs are compressed as the bytes they stand for, which shows them as noise.
 """
 
 from __future__ import annotations
 
+import re
+from binascii import a2b_base64, unhexlify
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +26,10 @@ SYMBOLS = b"#*$%&|<>"
 CONTINUATION = bytes(range(0x80, 0xC0))
 CHUNK_BYTES = 4096
 REPEAT_WINDOW = 5
+#: At least 24 bytes in hexadecimal, in one piece or in groups.
+HEX_RUN = re.compile(rb"(?:[0-9A-Fa-f]{2}[\s:]?){24,}")
+#: At least 18 bytes in base64, of either alphabet.
+BASE64_RUN = re.compile(rb"[0-9A-Za-z+/_-]{24,}")
 
 
 class Band(NamedTuple):
@@ -40,7 +49,8 @@ DOCUMENT_BANDS = (
     Band(32768, 1.5, 4.0),
 )
 #: For every full chunk of CHUNK_BYTES, and for the rest of a longer text if it has at least half of that.
-CHUNK_BAND = Band(CHUNK_BYTES // 2, 1.2, 4.0)
+#: Random text in base64 reaches 1.32 as it stands, the densest prose (Chinese) 1.4 in half a chunk and 1.6 in a full one.
+CHUNK_BAND = Band(CHUNK_BYTES // 2, 1.36, 4.0)
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes")
 RATIOS = ("ratio", "lowest_chunk_ratio", "highest_chunk_ratio")
@@ -62,11 +72,33 @@ def repeated_words(words: list[bytes], size: int = REPEAT_WINDOW) -> int:
     return int(covered(starts, size, len(words)).sum())
 
 
+def _from_hex(run: re.Match) -> bytes:
+    digits = run[0].translate(None, WHITESPACE + b":")
+    # Without letters it is a list of numbers.
+    return run[0] if digits.isdigit() else unhexlify(digits)
+
+
+def _from_base64(run: re.Match) -> bytes:
+    signs = run[0]
+    # Long words, names and addresses rarely mix capitals, small letters and digits.
+    if not (re.search(rb"[0-9]", signs) and re.search(rb"[a-z]", signs) and re.search(rb"[A-Z]", signs)):
+        return signs
+    whole = len(signs) // 4 * 4
+    return a2b_base64(signs[:whole].replace(b"-", b"+").replace(b"_", b"/")) + signs[whole:]
+
+
+def decoded(text: bytes, longest_word: int) -> bytes:
+    """The text with its hexadecimal and base64 runs as the bytes they stand for."""
+    text = HEX_RUN.sub(_from_hex, text)
+    return BASE64_RUN.sub(_from_base64, text) if longest_word >= 24 else text
+
+
 def _measure(text: bytes, packer: zstandard.ZstdCompressor) -> tuple:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    ratio = len(text) / len(packer.compress(text)) if text else 0.0
-    chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)] if len(text) > CHUNK_BYTES else []
+    plain = decoded(text, max(map(len, words), default=0))
+    ratio = len(plain) / len(packer.compress(plain)) if plain else 0.0
+    chunks = [plain[i : i + CHUNK_BYTES] for i in range(0, len(plain), CHUNK_BYTES)] if len(plain) > CHUNK_BYTES else []
     ratios = [len(c) / len(packer.compress(c)) for c in chunks if len(c) >= CHUNK_BAND.from_bytes] or [ratio]
     return (
         len(words),

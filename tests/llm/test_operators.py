@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import json
 import random
@@ -160,11 +161,27 @@ def test_compression_bands(spark, docs, nothing):
     rows = [(1, "a#b |\n\na#b |\n x"), (2, noise), (3, None), (4, texts()[6])]
     found = by_id(compression_bands.judge(spark.createDataFrame(rows, "doc_id bigint, text string")))
     assert [found[1].quality[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines")] == [5, 9, 4, 1]
-    assert [found[i].quality.kept for i in (1, 3, 4)] == [False, False, True]
+    assert [found[i].quality.kept for i in (1, 2, 3, 4)] == [False, False, False, True]
     assert compression_bands.judge(docs).count() == docs.count() and compression_bands.judge(nothing).count() == 0
     assert compression_bands.keep_good(docs).columns == docs.columns
 
 
+def test_encoded_data_is_no_prose(spark):
+    draw = random.Random(4)
+    cut = lambda signs, size: " ".join(signs[i : i + size] for i in range(0, len(signs), size))
+    # Random bytes, made up to stand for encoded files.
+    codes = [(base64.b64encode, 60), (base64.urlsafe_b64encode, 40), (base64.b16encode, 64), (bytes.hex, 2), (bytes.hex, 4)]
+    noise = [cut(s if isinstance(s := code(draw.randbytes(n)), str) else s.decode(), size) for code, size in codes for n in (450, 900, 3000, 9000)]
+    prose = texts()[6]
+    mixed = [prose[:6000] + " " + n[:9000] for n in noise[3::4]]
+    numbers = " ".join(str(draw.randint(1000, 9999)) for _ in range(150))
+    good = [prose, f"{prose[:3000]} {hashlib.sha256(b'').hexdigest()} {prose[3000:6000]}", f"{prose[:900]} {numbers}"]
+    rows = list(enumerate([*noise, *mixed, *good]))
+    found = by_id(compression_bands.judge(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert not any(found[i].quality.base_failed for i, _ in rows)
+    assert [found[i].quality.kept for i, _ in rows] == [False] * len(noise + mixed) + [True] * len(good)
+
+
 def test_url_rules_and_model(spark):
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
     urls = ["http://A.Example.NET/en/1?q#f", "https://other.net/x", "http://b.net", "http://notexample.org/en/", None, "no address", "http://big-casino.example.com/win"]
