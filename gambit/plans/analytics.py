@@ -12,7 +12,9 @@ many rounds grow without bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit.functions.outcomes import FINISHED_RESULTS
@@ -181,62 +183,66 @@ def player_strength_ratings(games: DataFrame, rounds: int = 25) -> DataFrame:
 # ----------------------------------------------------------------- Elo replay
 
 
-def _period_label(period: str):
-    d = F.col("game_date")
-    if period == "month":
-        return F.date_format(d, "yyyy-MM")
-    if period == "quarter":
-        return F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))
-    raise ValueError(f"unknown rating period: {period!r}")
+#: Rating memory that is summed at once; exp() of it stays far from the largest double, and what is older weighs nothing.
+_MEMORY = 300.0
 
 
-def elo_replay(tagged: DataFrame, k: float = 20.0, initial: float = 1500.0, period: str = "quarter") -> DataFrame:
-    """Replay rated games period by period: (player, period, games, score, expected, rating_before, rating_after).
+def _replayed(changes: DataFrame) -> DataFrame:
+    """Follow each player through their slots: adds rating ``after`` and ``before`` each slot, relative to the start.
 
-    Ratings change after every rating period (a calendar quarter of play, or a
-    month with ``period='month'``), from
-    the sum over the period's games of k * (score - expected), the expected
-    score using both players' ratings at the start of the period (the
-    rating-period scheme rating federations use). The number of periods is set
-    by the span of play dates, not by the number of games. Games of one period are
-    independent, so each period is one distributed join-and-aggregate.
-    Undated or unfinished games, and games without both players, are skipped.
+    Within a slot a rating r moves towards where its games pull it, r' = v * (at - r) + gain, so it ends at
+    exp(-v) * r + pull. Over many slots that is a sum of pulls, each faded by the v since then.
+    """
+    slots = Window.partitionBy("player").orderBy("slot")
+    faded = changes.withColumn("pull", (F.lit(1.0) - F.exp(-F.col("v"))) * (F.col("gain") / F.col("v") + F.col("at"))) \
+        .withColumn("sum_v", F.sum("v").over(slots)).withColumn("block", F.floor(F.col("sum_v") / _MEMORY))
+    since = F.col("sum_v") - F.col("block") * _MEMORY
+    own = F.sum(F.col("pull") * F.exp(since)).over(Window.partitionBy("player", "block").orderBy("slot"))
+    last = F.sum(F.col("pull") * F.exp(since - _MEMORY)).over(Window.partitionBy("player").orderBy("block").rangeBetween(-1, -1))
+    return faded.withColumn("after", F.exp(-since) * (own + F.coalesce(last, F.lit(0.0)))) \
+        .withColumn("before", F.lag("after", 1, 0.0).over(slots)).select("player", "slot", "games", "at", "before", "after")
+
+
+def elo_replay(tagged: DataFrame, k: float = 20.0, initial: float = 1500.0, tolerance: float = 0.25,
+               max_rounds: int = 100) -> DataFrame:
+    """Each player's number of finished games and Elo rating after the last one: (player, games, rating).
+
+    A game-by-game replay is one chain through all games, which cannot be split. Here the games of one hour are
+    rated together, and all hours at once: each round takes the players' ratings at every hour from the round
+    before, and follows each player through their own games. Rounds end when no rating at any hour moves by more
+    than ``tolerance`` points. Undated games come first; unfinished ones and those without two players are skipped.
     """
     spark = tagged.sparkSession
-    fin = (tagged.where(F.col("white").isNotNull() & F.col("black").isNotNull() & F.col("game_date").isNotNull()
-                        & F.col("result").isin(*FINISHED_RESULTS) & (F.col("white") != F.col("black")))
-           .select(_period_label(period).alias("period"), "white", "black", _white_score().alias("s")))
-    fin, _ = fs.materialize(fin, "elo-games")
-    periods = [r["period"] for r in fin.select("period").distinct().orderBy("period").collect()]
-    ratings, _ = fs.materialize(fin.select(F.explode(F.array("white", "black")).alias("player")).distinct()
-                                .withColumn("rating", F.lit(initial)), "elo-ratings")
-    history = None
-    for label in periods:
-        games = fin.where(F.col("period") == label)
-        rw = ratings.select(F.col("player").alias("white"), F.col("rating").alias("rw"))
-        rb = ratings.select(F.col("player").alias("black"), F.col("rating").alias("rb"))
-        scored = games.join(rw, "white").join(rb, "black").withColumn(
-            "ew", F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("rb") - F.col("rw")) / F.lit(400.0))))
-        sides = scored.select(F.col("white").alias("player"), F.col("s").alias("score"), F.col("ew").alias("expected")) \
-            .unionByName(scored.select(F.col("black").alias("player"), (F.lit(1.0) - F.col("s")).alias("score"),
-                                       (F.lit(1.0) - F.col("ew")).alias("expected")))
-        change = sides.groupBy("player").agg(F.count(F.lit(1)).alias("games"), F.sum("score").alias("score"),
-                                             F.sum("expected").alias("expected"))
-        # One table per period: every player's rating before and after it.
-        joined = (ratings.join(change, "player", "left")
-                  .select("player", F.lit(label).alias("period"), "games", "score", "expected",
-                          F.col("rating").alias("rating_before"),
-                          (F.col("rating") + F.lit(k) * F.coalesce(F.col("score") - F.col("expected"), F.lit(0.0)))
-                          .alias("rating_after")))
-        joined, _ = fs.materialize(joined, "elo-period")
-        ratings = joined.select("player", F.col("rating_after").alias("rating"))
-        step = joined.where(F.col("games").isNotNull())
-        history = step if history is None else history.unionByName(step)
-    if history is None:
-        schema = "player string, period string, games bigint, score double, expected double, " \
-                 "rating_before double, rating_after double"
-        return spark.createDataFrame([], schema)
-    return history
+    text = lambda c: F.coalesce(c.cast("string"), F.lit(""))
+    games = (tagged.where(F.col("white").isNotNull() & F.col("black").isNotNull()
+                          & F.col("result").isin(*FINISHED_RESULTS) & (F.col("white") != F.col("black")))
+             .select(F.concat_ws(" ", text(F.col("game_date")), text(F.substring("game_time", 1, 2))).alias("slot"),
+                     "white", "black", _white_score().alias("s")))
+    games, games_path = fs.materialize(games, "elo-games")
+    ratings = games.select(F.explode(F.array("white", "black")).alias("player"), "slot").distinct().withColumn("before", F.lit(0.0))
+    path = None
+    for _ in range(max_rounds):
+        white = ratings.select(F.col("player").alias("white"), "slot", F.col("before").alias("rw"))
+        black = ratings.select(F.col("player").alias("black"), "slot", F.col("before").alias("rb"))
+        scored = games.join(white, ["white", "slot"]).join(black, ["black", "slot"]).withColumn(
+            "e", F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("rb") - F.col("rw")) / F.lit(400.0))))
+        gain, v = k * (F.col("s") - F.col("e")), k * math.log(10) / 400 * F.col("e") * (1 - F.col("e"))
+        sides = scored.select("slot", F.inline(F.array(
+            F.struct(F.col("white").alias("player"), F.col("rw").alias("at"), gain.alias("gain"), v.alias("v")),
+            F.struct(F.col("black").alias("player"), F.col("rb").alias("at"), (-gain).alias("gain"), v.alias("v")))))
+        changes = sides.groupBy("player", "slot").agg(
+            F.count(F.lit(1)).alias("games"), F.max("at").alias("at"), F.sum("gain").alias("gain"), F.sum("v").alias("v"))
+        ratings, next_path = fs.materialize(_replayed(changes), "elo-ratings")
+        if path:
+            fs.delete_own(spark, path)
+        path = next_path
+        moved = ratings.agg(F.max(F.abs(F.col("before") - F.col("at")))).first()[0]
+        if moved is None or moved <= tolerance:
+            break
+    else:
+        raise RuntimeError(f"ratings still move by {moved:.2f} points after {max_rounds} rounds")
+    fs.delete_own(spark, games_path)
+    return ratings.groupBy("player").agg(F.sum("games").alias("games"), (F.lit(initial) + F.max_by("after", "slot")).alias("rating"))
 
 
 # ------------------------------------------------------------- outcome model

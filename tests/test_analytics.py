@@ -99,12 +99,31 @@ def test_strength_ratings_order_players_like_their_true_strength(spark):
     assert agree / (len(names) * (len(names) - 1) / 2) > 0.85
 
 
-def test_elo_replay_conserves_rating_points(spark):
-    games, _ = _rated_games(spark, n=600)
-    hist = A.elo_replay(games)
-    per_period = hist.groupBy("period").agg(F.sum(F.col("rating_after") - F.col("rating_before")).alias("d")).collect()
-    assert len(per_period) == 4
-    assert all(abs(r.d) < 1e-6 for r in per_period)
+def _one_by_one(rows):
+    rating, games = {}, {}
+    for r in rows:
+        w, b = rating.get(r.white, 1500.0), rating.get(r.black, 1500.0)
+        gain = 20 * ({"1-0": 1.0, "0-1": 0.0}.get(r.result, 0.5) - 1 / (1 + 10 ** ((b - w) / 400)))
+        rating[r.white], rating[r.black] = w + gain, b - gain
+        for p in (r.white, r.black):
+            games[p] = games.get(p, 0) + 1
+    return rating, games
+
+
+def test_elo_replay_stays_close_to_a_game_by_game_replay(spark):
+    # Invented games: 12,000 among 40 players, so about 600 each, and one of them in a third of all games.
+    games, _ = _rated_games(spark, n=12000)
+    day = F.col("line_no") / 40
+    games = (games.withColumn("white", F.when((F.col("line_no") % 3 == 0) & (F.col("black") != "s0"), "s0").otherwise(F.col("white")))
+             .withColumn("game_date", F.when(day >= 1, F.date_add(F.lit("2025-01-01"), day.cast("int"))))
+             .withColumn("game_time", F.format_string("%02d:00:00", (F.col("line_no") % 40 / 2).cast("int"))))
+    rating, played = _one_by_one(games.orderBy("game_date", "game_time", "file_id", "line_no").collect())
+    found = {r.player: r for r in A.elo_replay(games).collect()}
+    assert {p: r.games for p, r in found.items()} == played
+    off = [abs(found[p].rating - r) for p, r in rating.items()]
+    assert sum(off) / len(off) < 3 and all(d < 0.1 * rating[p] for d, p in zip(off, rating))
+    assert abs(sum(r.rating - 1500 for r in found.values())) < len(found)  # what one player gains, another loses
+    assert A.elo_replay(games.limit(0)).columns == ["player", "games", "rating"]
 
 
 def test_outcome_model_beats_the_majority_class_on_held_out_games(spark):
