@@ -3,7 +3,8 @@
 Every string of `length` bytes has an anchor: the place in it where the hash of the next `gram` bytes is smallest. Equal
 strings have equal anchors, so only texts around equal anchors need comparing. Strings with the same anchor place form a
 stretch of text; where whole stretches are equal, all their strings repeat. Stretches that share an anchor but differ
-are put into one suffix array, in which repeated strings are neighbours.
+are put into one suffix array, in which repeated strings are neighbours. Where too many differ for one array, such as
+around a passage that much of a corpus quotes, Spark counts hashes of their strings instead, in any number of tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bytes that are hashed at once.
 BYTES_AT_ONCE = 1 << 20
+#: Different stretches with one anchor that one suffix array takes; it needs some 200 bytes of memory per byte of text.
+MOST_COMPARED = 1000
 
 
 def _gram_hashes(text: np.ndarray, gram: int) -> np.ndarray:
@@ -92,16 +95,28 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     return [repeated[(repeated >= a) & (repeated < b)] - a for a, b in zip(heads, heads[1:])]
 
 
+def _starts(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=["anchor", "stretch", "start", "string"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Find the repeated starts of all stretches with the same anchor; the rows come sorted by anchor."""
+    """Find the repeated starts of all stretches with the same anchor; the rows come sorted by anchor.
+
+    Stretches marked as crowded give all their starts, each with the hash of its string.
+    """
     anchor, rows = None, []
     for row in chain((r for b in batches for r in b.to_pylist()), [None]):
+        if row and row["crowded"]:
+            piece = row["piece"]
+            strings = (xxhash.xxh3_64_intdigest(piece[s : s + length]) - (1 << 63) for s in range(len(piece) - length + 1))
+            yield _starts([(row["anchor"], row["stretch"], s, string) for s, string in enumerate(strings)])
+            continue
         if row is None or row["anchor"] != anchor:
             if len(rows) > 1:
                 starts = repeated_starts([r["piece"] for r in rows], length)
-                found = [(anchor, r["stretch"], s) for r, some in zip(rows, starts, strict=True) for s in some.tolist()]
+                found = [(anchor, r["stretch"], s, None) for r, some in zip(rows, starts, strict=True) for s in some.tolist()]
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["anchor", "stretch", "start"])
+                    yield _starts(found)
             anchor, rows = row and row["anchor"], []
         rows.append(row)
 
@@ -123,7 +138,13 @@ def _cut(texts: pa.Array, runs: pa.Array, length: int) -> pa.Array:
 
 
 def remove_repeats(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400, gram: int = 200, into: str = "repeats"
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    length: int = 400,
+    gram: int = 200,
+    into: str = "repeats",
+    most_compared: int = MOST_COMPARED,
 ) -> DataFrame:
     """Add a struct column (n_bytes, n_removed, n_spans, kept) with what is left of each text's UTF-8 bytes.
 
@@ -143,11 +164,25 @@ def remove_repeats(
         "min(stretch) over (partition by anchor) <> max(stretch) over (partition by anchor) as differ",
     )
     ranked, _ = fs.materialize(ranked.where("copies > 1 or differ"), "stretches")
-    pieces = ranked.where("differ and copy = 1").join(texts, "key")
+    different = ranked.where("differ and copy = 1")
+    crowded, _ = fs.materialize(different.groupBy("anchor").count().where(F.col("count") > most_compared), "crowded")
+    crowds = not crowded.isEmpty()
+    if crowds:
+        different = different.join(crowded.select("anchor", F.lit(True).alias("crowded")), "anchor", "left")
+    else:
+        different = different.withColumn("crowded", F.lit(False))
+    pieces = different.join(texts, "key")
     cut_out = F.arrow_udf(lambda t, a, b: _pieces(t, a, b, length), "binary")
-    pieces = pieces.select("anchor", "stretch", cut_out("text", "first", "last").alias("piece"))
-    compared = pieces.repartition("anchor").sortWithinPartitions("anchor", "stretch")
-    starts = compared.mapInArrow(partial(_compare, length=length), "anchor bigint, stretch bigint, start bigint")
+    pieces = pieces.select("anchor", "stretch", "crowded", cut_out("text", "first", "last").alias("piece"))
+    together = ["anchor", F.when(F.col("crowded"), F.col("stretch"))] if crowds else ["anchor"]
+    compared = pieces.repartition(*together).sortWithinPartitions("anchor", "stretch")
+    starts = compared.mapInArrow(partial(_compare, length=length), "anchor bigint, stretch bigint, start bigint, string bigint")
+    if crowds:
+        starts, _ = fs.materialize(starts, "starts")
+        counted = starts.where("string is not null")
+        several = counted.groupBy("anchor", "string").count().where("count > 1").drop("count")
+        starts = starts.where("string is null").unionByName(counted.join(several, ["anchor", "string"]))
+    starts = starts.drop("string")
     single = ranked.where("copies = 1").join(starts, ["anchor", "stretch"]).withColumn("first", F.expr("first + start"))
     runs = ranked.where("copies > 1").select("key", "first", "last").union(single.select("key", "first", F.col("first").alias("last")))
     runs = runs.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))

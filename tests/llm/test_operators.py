@@ -89,6 +89,18 @@ def test_byte_repeats_match_a_plain_search(docs, nothing):
     assert byte_repeats.remove_repeats(nothing).count() == 0
 
 
+def test_byte_repeats_around_a_passage_that_many_texts_hold(spark, docs):
+    assert by_id(byte_repeats.remove_repeats(docs, length=100, gram=40, most_compared=1)) == by_id(byte_repeats.remove_repeats(docs, length=100, gram=40))
+    draw = random.Random(8)
+    make = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    # Random letters, made up for the test: one passage in 300 different surroundings.
+    passage, around = make(110), [(make(150) + "<", ">" + make(150)) for _ in range(300)]
+    rows = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(around)], "doc_id bigint, text string")
+    found = by_id(byte_repeats.remove_repeats(rows, length=100, gram=40, most_compared=50))
+    longest = max(map(len, (found[i].repeats.kept for i in found)))
+    assert longest <= 302 and all(found[i].repeats.n_removed >= 110 and found[i].repeats.n_spans == 1 for i in found)
+
+
 def test_suffix_array_matches_sorting():
     draw = np.random.default_rng(0)
     for _ in range(500):
