@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.llm import bpe, byte_repeats, compression_bands, contamination, labels, passages, quality_rules
-from gambit.llm import simhash, token_files, toxicity, url_filter
+from gambit.llm import bpe, byte_repeats, compression_bands, contamination, hard_negatives, labels, merkle, mixing, passages
+from gambit.llm import quality_rules, simhash, token_files, toxicity, url_filter
 from gambit.llm.texts import word_digest
 from gambit.llm.url_filter import Rule
 from gambit.sources import fs
@@ -119,3 +119,34 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     found = byte_repeats.remove_repeats(docs).select("doc_id", "repeats.*")
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether a later copy of the table still matches it.
+
+    In that copy, `n_chars` of about every seventh document is one too high, and its proof must fail.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    later = [c + F.when(altered, 1).otherwise(0) if i == 3 else c for i, c in enumerate(columns)]
+    # Only an altered row is digested twice.
+    rows = docs.select("doc_id", "lang", merkle.row_digest(*columns).alias("leaf"), F.when(altered, merkle.row_digest(*later)).alias("later"))
+    proved = merkle.prove(rows, "leaf", "lang", "doc_id").select("row.*", "subroot", "root", "proof")
+    found = proved.withColumn("found", merkle.folded(F.coalesce("later", "leaf"), F.col("proof")))
+    digests = {"leaf": "leaf", "subroot": "subroot", "root": "root", "proof_sha256": "found.siblings", "folded_root": "found.root"}
+    return found.select("doc_id", *[F.lower(F.hex(c)).alias(n) for n, c in digests.items()], (F.col("found.root") == F.col("root")).alias("verified"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix takes of each document: half as many again as there are, sources weighing 3, 1, 2 in turn."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
+    mixed = mixing.mix(docs, "size", "doc_id", "source", weights=(3, 1, 2), share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_misses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, where the labels of every seventh are wrong by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.whole_vectors(read_table(spark, base_dir, "embeddings"), "vec_id", label, "embedding", 256)
+    return hard_negatives.mine(vectors, F.col("id") % 100 == 0)
