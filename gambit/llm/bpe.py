@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -26,7 +27,7 @@ from gambit.llm.texts import Remembered, blobs
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A single space between two signs that are no white space always begins a new piece.
 _WORD_START = re.compile(r" (?=\S)(?<=\S )")
-#: Words, pieces and token pairs that a worker remembers at once, and as many older ones.
+#: Words and token pairs that a worker remembers at once, and as many older ones.
 REMEMBERED = 1 << 18
 
 
@@ -37,23 +38,33 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-class Vocabulary:
-    """A byte-level BPE vocabulary file (JSON with model.vocab, model.merges and added_tokens)."""
+class TokenBytes:
+    """The bytes of each token in a byte-level BPE vocabulary file (JSON with model.vocab and added_tokens)."""
 
     def __init__(self, content: str):
+        data, signs = json.loads(content), byte_alphabet()
+        self.bytes = {i: bytes(signs[c] for c in token) for token, i in data["model"]["vocab"].items()}
+        self.bytes |= {t["id"]: t["content"].encode() for t in data.get("added_tokens", [])}
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+class Vocabulary(TokenBytes):
+    """A byte-level BPE vocabulary file with its model.merges."""
+
+    def __init__(self, content: str):
+        super().__init__(content)
         data = json.loads(content)
-        signs = byte_alphabet()
         ids = data["model"]["vocab"]
         pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in data["model"]["merges"]]
-        self.bytes = {i: bytes(signs[c] for c in token) for token, i in ids.items()}
         self.merge_rank = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.parts = {ids[a + b]: (ids[a], ids[b], rank) for rank, (a, b) in reversed([*enumerate(pairs)])}
         self.special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
-        self.bytes |= {i: content.encode() for content, i in self.special.items()}
         self._edges: tuple[dict, dict] = ({}, {})
-        self._fits = Remembered(REMEMBERED, self.fit)
+        self._fits = Remembered(REMEMBERED, lambda pair: self.fit((pair >> 32, pair & 0xFFFFFFFF)))
         self._words = Remembered(REMEMBERED, self._encode_word)
-        self._pieces = Remembered(REMEMBERED, self.encode_piece)
         self.tokens = {self.bytes[i].decode("latin-1"): i for i in ids.values() if self._is_own_encoding(i)}
         self.automaton = ahocorasick.Automaton()
         for token, i in self.tokens.items():
@@ -111,7 +122,7 @@ class Vocabulary:
         for end, (length, token) in self.automaton.iter(signs):
             if last[end] < 0:
                 before = end - length
-                if before >= 0 and not fits[last[before], token]:
+                if before >= 0 and not fits[last[before] << 32 | token]:
                     continue
                 last[end], start[end] = token, before
         found, at = [], len(signs) - 1
@@ -120,39 +131,35 @@ class Vocabulary:
             at = start[at]
         return found[::-1]
 
-    def _encode_word(self, word: str) -> list[int]:
-        found: list[int] = []
-        for piece in PIECES.findall(word):
-            found += self._pieces[piece]
-        return found
+    def _encode_word(self, word: str) -> bytes:
+        pieces = PIECES.findall(word)
+        if len(pieces) > 1:
+            return b"".join(map(self._words.__getitem__, pieces))
+        return array("I", self.encode_piece(word)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers; the strings of special tokens become their ids."""
-        found: list[int] = []
+        found: list[bytes] = []
         known = self._words
         for part in self._cut.split(text) if self._cut else [text]:
             if part in self.special:
-                found.append(self.special[part])
+                found.append(self.special[part].to_bytes(4, "little"))
             elif part:
                 first, *others = _WORD_START.split(part)
-                for word in (first, *[" " + w for w in others]):
-                    found += known[word]
-        return np.array(found, "<u4").tobytes()
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+                found.append(known[first])
+                found += [known[" " + w] for w in others]
+        return b"".join(found)
 
 
-_loaded: dict[int, Vocabulary] = {}
+_loaded: dict[tuple[type, int], TokenBytes] = {}
 
 
-def _vocabulary(content: Broadcast) -> Vocabulary:
+def _load(kind: type[TokenBytes], content: Broadcast) -> TokenBytes:
     """The vocabulary, built once in each Python worker."""
-    key = hash(content.value)
+    key = kind, hash(content.value)
     if key not in _loaded:
         _loaded.clear()
-        _loaded[key] = Vocabulary(content.value)
+        _loaded[key] = kind(content.value)
     return _loaded[key]
 
 
@@ -170,7 +177,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
     content = _broadcast(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = _vocabulary(content)
+        words = _load(Vocabulary, content)
         for texts in batches:
             yield pa.array([words.encode(t.decode()) for t in blobs(texts)], pa.binary())
 
@@ -182,8 +189,8 @@ def decode(frame: DataFrame, vocabulary: str, ids: str = "ids", into: str = "dec
     content = _broadcast(frame.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = _vocabulary(content)
+        tokens = _load(TokenBytes, content)
         for column in batches:
-            yield pa.array([words.decode(np.frombuffer(i, "<u4")) for i in blobs(column)], pa.string())
+            yield pa.array([tokens.decode(np.frombuffer(i, "<u4")) for i in blobs(column)], pa.string())
 
     return frame.withColumn(into, F.arrow_udf(run, "string").asNondeterministic()(F.col(ids)))

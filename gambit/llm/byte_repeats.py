@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit.llm.suffix_order import suffix_array
-from gambit.llm.texts import blobs, covered, unused_name
+from gambit.llm.texts import blobs, covered, unused_name, with_own_key
 from gambit.sources import fs
 
 _FACTOR = 0x9E3779B97F4A7C15
@@ -150,9 +150,10 @@ def remove_repeats(
 
     A byte goes if it lies in a string of `length` bytes that also starts anywhere else, in the same document or another.
     All copies go, the first one too; strings never reach beyond a document. NULL counts as an empty text.
-    The cut may fall inside a character, so the rest is binary. Keys are integers and unique; a row without one stays whole.
+    The cut may fall inside a character, so the rest is binary. Keys are integers. A row without one, or
+    with one that another row has too, stays whole and causes no removals.
     """
-    texts = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).where("key is not null")
+    texts = with_own_key(docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")), "key")
     found = texts.mapInArrow(
         partial(_stretches, length=length, gram=gram), "anchor bigint, stretch bigint, first bigint, last bigint, key bigint"
     )

@@ -1,8 +1,8 @@
 """Removal of word passages that repeat across documents, with a count-min sketch as a prefilter.
 
-Each window of consecutive words is hashed. Tasks count the windows they see in a sketch of saturating
-counters, and the merged sketch tells which windows may occur twice: it can be too high, never too low.
-Only those windows are then grouped exactly, to find the smallest document key that each one occurs in.
+Tasks count, in a sketch of saturating counters, a guard of each window of consecutive words: a hash that equal windows
+share. The merged sketch tells which windows may occur in two documents: it can be too high, never too low. Only
+those windows are then grouped exactly, to find the smallest document key that each one occurs in.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gambit.llm.texts import blobs, covered, unused_name
+from gambit.llm.texts import blobs, covered, unused_name, with_own_key
 
-#: Windows that a task gathers before it sketches or groups them; bounds its memory.
-WINDOWS_AT_ONCE = 1 << 20
+#: Guards or windows that a task gathers before it sketches or packs them; bounds its memory.
+WINDOWS_AT_ONCE = 1 << 19
 SEGMENTS = 64
 _WORD_WITH_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
@@ -34,42 +34,69 @@ def _multipliers(size: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def window_hashes(words: list[bytes], size: int, seeds: tuple[int, ...] = (1, 2)) -> list[np.ndarray]:
-    """For each seed, a 64-bit hash of each window of `size` words, the same wherever the window stands."""
+def _rolled(words: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """A 64-bit hash of each `size` neighbouring word hashes, the same wherever they stand."""
     count = max(0, len(words) - size + 1)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) if count else np.empty(0, np.uint64)
-    found = []
-    for seed in seeds:
-        total = np.zeros(count, np.uint64)
-        for shift, factor in enumerate(_multipliers(size, seed)):
-            total += hashes[shift : shift + count] * factor
-        found.append((total ^ (total >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15))
-    return found
-
-
-def _gathered(batches: Iterator[pa.RecordBatch], size: int, seeds: tuple[int, ...]) -> Iterator[tuple[list, list]]:
-    """Keys and window hashes of documents, for about WINDOWS_AT_ONCE windows at a time."""
-    keys, hashes, count = [], [], 0
+    total = np.zeros(count, np.uint64)
+    for shift, factor in enumerate(_multipliers(size, seed)):
+        total += words[shift : shift + count] * factor
+    return (total ^ (total >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    words = text.split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def guards(words: np.ndarray, size: int) -> np.ndarray:
+    """For each window, the least hash of the shorter runs of words in it.
+
+    Equal windows have equal guards, so a window occurs in no more documents than its guard. Neighbouring windows mostly share
+    one, so there are about a quarter as many to count.
+    """
+    count = max(0, len(words) - size + 1)
+    short = size // 2 + 1
+    hashes = _rolled(words, short, 0)
+    least = hashes[:count].copy()
+    for shift in range(1, size - short + 1):
+        np.minimum(least, hashes[shift : shift + count], out=least)
+    return least
+
+
+def _cells(found: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The counter of each guard in both rows of the sketch, which share 2**bits counters."""
+    mixed = [found * np.uint64(factor) for factor in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+    first, second = [(m ^ (m >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - bits) for m in mixed]
+    return first, second + np.uint64(1 << (bits - 1))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], find: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[list, list]]:
+    """Keys of documents and what `find` returns for their words, for about WINDOWS_AT_ONCE finds at a time."""
+    keys, finds, count = [], [], 0
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), blobs(batch.column(1)), strict=True):
-            found = window_hashes(text.split(), size, seeds)
-            if len(found[0]):
+            found = find(word_hashes(text))
+            if len(found):
                 keys.append(key)
-                hashes.append(found)
-                count += len(found[0])
+                finds.append(found)
+                count += len(found)
             if count >= WINDOWS_AT_ONCE:
-                yield keys, hashes
-                keys, hashes, count = [], [], 0
+                yield keys, finds
+                keys, finds, count = [], [], 0
     if count:
-        yield keys, hashes
+        yield keys, finds
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Counters of 0, 1 and many for the windows of a task, as two compressed bitmaps for each segment that has any."""
+    """Counters of 0, 1 and many for the guards of a task, as two compressed bitmaps for each segment that has any."""
     width = (1 << bits) // SEGMENTS
     packer = zstandard.ZstdCompressor(level=1)
-    for _, hashes in _gathered(batches, size, (1,)):
-        cells = np.sort(np.concatenate([(h >> np.uint64(64 - bits)).astype(np.uint32) for (h,) in hashes]))
+
+    def distinct(words: np.ndarray) -> np.ndarray:
+        return np.unique(guards(words, size))
+
+    for _, finds in _gathered(batches, distinct):
+        cells = np.sort(np.concatenate(_cells(np.concatenate(finds), bits)).astype(np.uint32))
         again = np.unique(cells[1:][cells[1:] == cells[:-1]])
         cuts = (np.arange(SEGMENTS) * width).astype(np.uint32)
         rows = []
@@ -113,11 +140,11 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_cells(texts: DataFrame, size: int, most_bits: int) -> tuple[np.ndarray, int, int]:
     """The merged sketch as a bitmap over 2**bits cells, bits, and about how many windows there are. `texts`: key and text.
 
-    There are about four cells for each window, up to 2**most_bits: beyond that the bitmap keeps its size and
+    There are about four cells for each guard, up to 2**most_bits: beyond that the bitmap keeps its size and
     more windows that occur once pass it.
     """
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = min(most_bits, max(16, int(characters * 4 / 6).bit_length()))
+    bits = min(most_bits, max(16, (characters // 6).bit_length()))
     parts = (
         texts.mapInArrow(partial(_sketch, size=size, bits=bits), "segment bigint, once binary, again binary")
         .repartition(SEGMENTS // 4, "segment")
@@ -165,16 +192,21 @@ def _candidates(
     """
     cells = sketch.value
     schema = pa.schema([("bucket", pa.int64()), ("windows", pa.binary()), *((n, pa.int64()) for n in ("key", "first", "last"))])
-    for keys, hashes in _gathered(batches, size, (1, 2)):
-        lengths = np.array([len(h) for h, _ in hashes])
-        hashed, checked = (np.concatenate(h) for h in zip(*hashes, strict=True))
-        cell = hashed >> np.uint64(64 - bits)
-        at = np.flatnonzero(cells[cell >> np.uint64(3)] & (np.uint8(128) >> (cell & np.uint64(7)).astype(np.uint8)))
-        first = np.cumsum(lengths) - lengths
+
+    def maybe_repeated(words: np.ndarray) -> np.ndarray:
+        at = np.arange(max(0, len(words) - size + 1))
+        for cell in _cells(guards(words, size), bits):  # the least of both counters counts
+            marked = cells[cell[at] >> np.uint64(3)] & (np.uint8(128) >> (cell[at] & np.uint64(7)).astype(np.uint8))
+            at = at[marked > 0]
         rows = np.empty(len(at), _PACKED)
-        rows["hash"], rows["check"] = hashed[at], checked[at] >> np.uint64(48)
-        rows["key"] = np.repeat(np.array(keys, np.int64), lengths)[at]
-        rows["place"] = (np.arange(len(hashed)) - np.repeat(first, lengths))[at]
+        if len(at):
+            rows["hash"], rows["check"] = _rolled(words, size, 1)[at], _rolled(words, size, 2)[at] >> np.uint64(48)
+            rows["place"] = at
+        return rows
+
+    for keys, finds in _gathered(batches, maybe_repeated):
+        rows = np.concatenate(finds)
+        rows["key"] = np.repeat(np.array(keys, np.int64), [len(f) for f in finds])
         order = np.lexsort((rows["key"], rows["check"], rows["hash"]))
         opened = np.zeros(len(rows), bool)
         opened[order] = _is_first(rows[order])
@@ -256,11 +288,12 @@ def remove_repeats(
     A word goes if it lies in a window of `size` words that also starts in a document with a smaller key. Windows are
     judged on the input, so the first document keeps its passages. The white space after a removed word goes with it;
     a text without repeats stays as it is. NULL and empty texts have no words, give an empty text, and texts shorter
-    than a window lose nothing. Keys are integers and unique; a row without a key neither causes removals nor has any.
+    than a window lose nothing. Keys are integers. A row without a key, or with one that another row has too, neither
+    causes removals nor has any.
     `most_bits` bounds the sketch: 2**most_bits bits in the driver and each Python worker.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).where("key is not null")
+    texts = with_own_key(docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")), "key")
     cells, bits, windows = repeated_cells(texts, size, most_bits)
     sketch = spark.sparkContext.broadcast(cells)
     # About half a million windows to a bucket, whatever the size of the corpus.

@@ -220,6 +220,10 @@ def near_duplicates(
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits) -> DataFrame:
-    """The documents that are the first of their group of near duplicates, with their own columns only."""
-    first = near_duplicates(docs, key, text, **limits).where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(first, key, "left_semi")
+    """The documents that are the first of their group of near duplicates, with their own columns only.
+
+    Documents without a key all stay, as do those that share the key of a first one.
+    """
+    found = near_duplicates(docs, key, text, **limits)
+    first = found.where((F.col(key) == F.col("component_id")) | F.col(key).isNull()).select(F.col(key).alias("first_")).distinct()
+    return docs.join(first, F.col(key).eqNullSafe(F.col("first_")), "left_semi")

@@ -76,6 +76,13 @@ def word_list(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
+def with_own_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows without those that have no key or share it with another row."""
+    shared = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    known = rows.where(F.col(key).isNotNull())
+    return known if shared.where(F.col(key).isNotNull()).isEmpty() else known.join(shared, key, "left_anti")
+
+
 def unused_name(frame: DataFrame, wanted: str) -> str:
     """`wanted`, with underscores added until no column of the frame has that name."""
     taken = {c.lower() for c in frame.columns}

@@ -23,6 +23,8 @@ from gambit.sources import fs
 
 #: Ids after which a segment is closed; a longer document still stays whole.
 SEGMENT_IDS = 1 << 20
+#: Segments whose starts are broadcast at most, at 24 bytes each.
+BROADCAST_SEGMENTS = 1 << 20
 #: Words whose ids a worker remembers at once, and as many older ones.
 REMEMBERED = 1 << 19
 _SEGMENT = "part bigint, segment bigint, keys array<bigint>, lengths array<bigint>, ids binary"
@@ -121,7 +123,10 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("part_start"))
     before = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("in_part", F.coalesce(F.sum("size").over(before), F.lit(0))).join(parts, "part")
-    placed = segments.join(starts.select("part", "segment", (F.col("part_start") + F.col("in_part")).alias("start")), ["part", "segment"])
+    starts = starts.select("part", "segment", (F.col("part_start") + F.col("in_part")).alias("start"))
+    # Where the starts are few enough, they go to the packed ids, so that these are not shuffled.
+    few = segments.count() <= BROADCAST_SEGMENTS
+    placed = segments.join(F.broadcast(starts) if few else starts, ["part", "segment"])
     return placed.select("start", "keys", "lengths", "ids").mapInArrow(
         _documents, "key bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     )

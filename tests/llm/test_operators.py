@@ -71,6 +71,28 @@ def test_passages_stay_right_when_the_sketch_is_far_too_small(docs):
     assert full == small
 
 
+def test_most_windows_that_occur_once_stay_out_of_the_grouping(spark):
+    draw = random.Random(3)  # invented words, all texts different
+    rows = [(i, " ".join(f"v{draw.randrange(10**6)}" for _ in range(400))) for i in range(300)]
+    texts_ = spark.createDataFrame(rows, "key bigint, text string")
+    cells, bits, _ = passages.repeated_cells(texts_, 13, 29)
+    windows = [passages.guards(passages.word_hashes(t.encode()), 13) for _, t in rows]
+    first, second = passages._cells(np.concatenate(windows), bits)
+    marked = [cells[c >> np.uint64(3)] & (np.uint8(128) >> (c & np.uint64(7)).astype(np.uint8)) > 0 for c in (first, second)]
+    assert (marked[0] & marked[1]).mean() < 0.1
+
+
+def test_rows_that_share_a_key_or_have_none_are_left_alone(spark):
+    text = " ".join(f"w{i}" for i in range(120))
+    rows = [(1, text), (2, text), (3, text + " more"), (3, "short"), (None, text), (None, text + " other")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted((r.doc_id or 0, r.passages.n_removed) for r in passages.remove_repeats(docs).collect())
+    assert found == [(0, 0), (0, 0), (1, 0), (2, 120), (3, 0), (3, 0)]
+    found = sorted((r.doc_id or 0, r.repeats.n_removed) for r in byte_repeats.remove_repeats(docs).collect())
+    assert found == [(0, 0), (0, 0), (1, len(text)), (2, len(text)), (3, 0), (3, 0)]
+    assert sorted(r.doc_id or 0 for r in simhash.keep_first(docs).collect())[:3] == [0, 0, 1]
+
+
 def test_byte_repeats_match_a_plain_search(docs, nothing):
     raw = {i: (t or "").encode() for i, t in enumerate(texts())}
     starts: dict[bytes, int] = {}
