@@ -3,7 +3,9 @@
     python -m gambit JOB INPUT_DIR OUTPUT_DIR
 
 JOB is one of word_count, outcome_counts, outcome_share, player_rates_finished,
-ply_distribution or player_rates_all. Every file under INPUT_DIR is read as one
+ply_distribution or player_rates_all, or a line-by-line variant:
+outcome_counts_as_written, player_rates_finished_as_written or
+player_rates_all_as_written. Every file under INPUT_DIR is read as one
 archive (PGN text for the game jobs, any text for word_count) and the job's
 text lines are written into OUTPUT_DIR, which must not exist yet.
 """
@@ -12,11 +14,12 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gambit.operators.games import archive_games
-from gambit.plans import jobs
+from gambit.plans import jobs, line_jobs
 from gambit.session import apply_sized_conf
 from gambit.sources import fs
 from gambit.sources.kv_text import OutputExistsError, write_lines
@@ -27,6 +30,11 @@ def _games(spark: SparkSession, path: str) -> DataFrame:
     return archive_games(archive_folder_lines(spark, path))
 
 
+def _raw_text(job: str, spark: SparkSession, path: str) -> DataFrame:
+    """Text of a job that works on lines as they are stored: only LF ends a line."""
+    return line_jobs.TEXT[job](archive_folder_lines(spark, path, line_sep="\n"))
+
+
 # Job name -> (lines of its text output, whether the output is one ordered file).
 JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], bool]] = {
     "word_count": (lambda s, p: jobs.word_count_lines(jobs.word_count(scan_lines(s, p))), False),
@@ -36,6 +44,8 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], bool]] = {
         lambda s, p: jobs.player_rates_finished_lines(jobs.player_rates_finished(_games(s, p))), False),
     "ply_distribution": (lambda s, p: jobs.ply_distribution_lines(jobs.ply_distribution(_games(s, p))), True),
     "player_rates_all": (lambda s, p: jobs.player_rates_all_lines(jobs.player_rates_all(_games(s, p))), False),
+    **{name: (partial(_raw_text, name), False)
+       for name in ("outcome_counts_as_written", "player_rates_finished_as_written", "player_rates_all_as_written")},
 }
 
 

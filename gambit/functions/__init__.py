@@ -16,7 +16,6 @@ from gambit.functions.text import (
     digits_to_int,
     java_trim,
     tag_value,
-    starts_with_tag,
     word_array,
     delimited_pieces,
 )
@@ -25,5 +24,5 @@ __all__ = [
     "format_decimal", "format_percent", "round_half_up", "pack_fields", "unpack_fields",
     "FINISHED_RESULTS", "JOB_RESULTS", "encode_outcome", "is_unlettered_result", "label_outcome",
     "player_key", "side_outcome", "WORD_PATTERN", "DELIMITED_PIECE_PATTERN", "digits_to_int",
-    "java_trim", "tag_value", "starts_with_tag", "word_array", "delimited_pieces",
+    "java_trim", "tag_value", "word_array", "delimited_pieces",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,13 +45,14 @@ def java_trim(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), TRIM_EDGES_PATTERN, "")
 
 
-def _tag_regex(tag: str) -> str:
-    return r'(?s)\A\[' + re.escape(tag) + r' "(.*)"\]'
+def content_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 over the values of several columns, in hex; NULL differs from every text, and values can't run into each other."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
-def starts_with_tag(line: Column | str, tag: str) -> Column:
-    """True when the line is a ``[Tag "value"]`` line for ``tag`` (value up to the last '"]')."""
-    return _col(line).rlike(_tag_regex(tag))
+def _tag_regex(tag: str) -> str:
+    return r'(?s)\A\[' + re.escape(tag) + r' "(.*)"\]'
 
 
 def tag_value(line: Column | str, tag: str) -> Column:

@@ -125,3 +125,20 @@ def number_rows_within(
     offsets = sizes.select(*part_cols, F.coalesce(F.sum("_nr_size").over(earlier), F.lit(0)).alias("_nr_offset"))
     out = local.join(offsets, on=part_cols, how="left")
     return out.withColumn(name, (F.col(name) + F.col("_nr_offset")).cast("bigint")).drop(blk, "_nr_offset")
+
+
+def sum_before(df: DataFrame, partition_by: Sequence[str], order_by: str, value: Column, name: str,
+               block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the partition's earlier rows, in the order of an integral column.
+
+    Blocked like ``carry_forward``; both uses of the shuffled rows share one shuffle.
+    """
+    keys = [*partition_by, "_sb_block"]
+    block = F.coalesce(block_of(order_by, block_size), F.lit(0))
+    base = df.withColumn("_sb_block", block).repartition(*keys)
+    inside = Window.partitionBy(*keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    sums = base.groupBy(*keys).agg(F.sum(value).alias("_sb_sum"))
+    earlier = Window.partitionBy(*partition_by).orderBy("_sb_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(*keys, F.coalesce(F.sum("_sb_sum").over(earlier), F.lit(0)).alias("_sb_start"))
+    total = F.coalesce(F.sum(value).over(inside), F.lit(0)) + F.col("_sb_start")
+    return base.join(starts, keys).withColumn(name, total).drop("_sb_block", "_sb_start")

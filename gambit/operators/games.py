@@ -9,7 +9,7 @@ the line number of the latest Event line at or before it), then aggregated per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gambit.functions.outcomes import side_outcome
 from gambit.functions.text import digits_to_int, digits_to_long
 from gambit.operators.carry import DEFAULT_BLOCK_SIZE, carry_forward
-from gambit.sources.archive import archive_game_lines
+from gambit.sources.archive import archive_game_lines, archive_tag_lines
 
 EVENT_PREFIX = '[Event "'
 
@@ -27,14 +27,33 @@ TAG_LINE_PATTERN = r'(?s)\A\[([A-Za-z0-9_]+) "(.*)"\]'
 # The four tags the jobs read, as (column, PGN tag name).
 JOB_TAGS = (("white", "White"), ("black", "Black"), ("result", "Result"), ("ply", "PlyCount"))
 
-# Raw string tags of the full games table, as (column, PGN tag name).
-STRING_TAGS = (
-    ("event", "Event"), ("site", "Site"), ("white", "White"), ("black", "Black"),
-    ("result", "Result"), ("ply", "PlyCount"), ("eco", "ECO"),
-    ("time_control", "TimeControl"), ("game_time", "Time"),
-)
-# Tags parsed into typed columns of the full games table.
-TYPED_TAGS = ("GameNo", "WhiteElo", "BlackElo", "Date", "WhiteIsComp", "BlackIsComp")
+
+def _game_date(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(text, "yyyy.MM.dd"))
+
+
+def _is_yes(text: Column) -> Column:
+    return F.coalesce(text == "Yes", F.lit(False))
+
+
+# Columns of the full games table that come from tags, in order: the PGN tag and how its text is typed.
+TAG_COLUMNS: dict[str, tuple[str, Callable[[Column], Column]]] = {
+    "game_no": ("GameNo", digits_to_long),
+    "event": ("Event", lambda text: text),
+    "site": ("Site", lambda text: text),
+    "white": ("White", lambda text: text),
+    "black": ("Black", lambda text: text),
+    "white_elo": ("WhiteElo", digits_to_int),
+    "black_elo": ("BlackElo", digits_to_int),
+    "white_is_comp": ("WhiteIsComp", _is_yes),
+    "black_is_comp": ("BlackIsComp", _is_yes),
+    "time_control": ("TimeControl", lambda text: text),
+    "game_date": ("Date", _game_date),
+    "game_time": ("Time", lambda text: text),
+    "eco": ("ECO", lambda text: text),
+    "ply": ("PlyCount", lambda text: text),
+    "result": ("Result", lambda text: text),
+}
 
 
 def tag_name(value: Column) -> Column:
@@ -88,15 +107,19 @@ def _job_tag_lines() -> Column:
 
 def games_from_segments(seg: DataFrame) -> DataFrame:
     """The games table from lines carrying ``game_line``: one grouped aggregate per game."""
+    return _last_tags(seg, JOB_TAGS).select(
+        "file_id", F.col("game_line").alias("line_no"), "white", "black", "result", "ply",
+        digits_to_int("ply").alias("ply_count"),
+    )
+
+
+def _last_tags(seg: DataFrame, tags: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per game with the raw text of each (column, tag), from lines carrying ``game_line``."""
     tagged = seg.where(F.col("game_line").isNotNull())
     tagged = tagged.select("file_id", "line_no", "game_line", "value", tag_name(F.col("value")).alias("tag"))
     tagged = tagged.select("file_id", "line_no", "game_line", "tag",
                            tag_text(F.col("value"), F.col("tag")).alias("tag_value"))
-    games = tagged.groupBy("file_id", "game_line").agg(*_last_tag(JOB_TAGS))
-    return games.select(
-        "file_id", F.col("game_line").alias("line_no"), "white", "black", "result", "ply",
-        digits_to_int("ply").alias("ply_count"),
-    )
+    return tagged.groupBy("file_id", "game_line").agg(*_last_tag(tags))
 
 
 def games_with_tags(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -137,37 +160,34 @@ def tagged_from_segments(seg: DataFrame) -> DataFrame:
         hits = F.filter(ls, lambda x: x["tag"] == tag)
         return F.try_element_at(hits, F.lit(-1))["tag_value"]
 
-    all_tags = list(STRING_TAGS) + [(t, t) for t in TYPED_TAGS]
     games = games.select("file_id", "game_line", "ls", "last_tag_line",
-                         *[last_value(tag).alias(name) for name, tag in all_tags])
+                         *[last_value(tag).alias(name) for name, (tag, _) in TAG_COLUMNS.items()])
     body = F.filter(ls, lambda x: ~x["is_tag_line"]
                     & (F.col("last_tag_line").isNull() | (x["line_no"] > F.col("last_tag_line"))))
     movetext = F.when(F.size(body) > 0, F.array_join(F.transform(body, lambda x: x["value"]), " "))
-    date_ok = F.col("Date").rlike(r"\A[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z")
-    return games.select(
-        "file_id",
-        F.col("game_line").alias("line_no"),
-        digits_to_long("GameNo").alias("game_no"),
-        "event", "site", "white", "black",
-        digits_to_int("WhiteElo").alias("white_elo"),
-        digits_to_int("BlackElo").alias("black_elo"),
-        F.coalesce(F.col("WhiteIsComp") == "Yes", F.lit(False)).alias("white_is_comp"),
-        F.coalesce(F.col("BlackIsComp") == "Yes", F.lit(False)).alias("black_is_comp"),
-        "time_control",
-        F.when(date_ok, F.try_to_date(F.col("Date"), "yyyy.MM.dd")).alias("game_date"),
-        "game_time", "eco", "ply", "result",
-        movetext.alias("movetext"),
-    )
+    return games.select("file_id", F.col("game_line").alias("line_no"), *_typed(TAG_COLUMNS), movetext.alias("movetext"))
+
+
+def _typed(columns: Sequence[str]) -> list[Column]:
+    return [TAG_COLUMNS[name][1](F.col(name)).alias(name) for name in columns]
 
 
 def archive_games(lines: DataFrame, files: DataFrame | None = None,
                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """``read_games`` straight from raw archive lines and the file table, in two scans.
+    """``read_games`` straight from raw archive lines and the file table, in one scan and one shuffle of tag lines."""
+    seg = archive_tag_lines(lines, [tag for _, tag in JOB_TAGS], files, block_size)
+    return games_from_segments(seg.where(_job_tag_lines()))
+
 
-    Only lines containing '[' (every tag line does) are joined and shuffled.
+def archive_game_tags(lines: DataFrame, columns: Sequence[str], files: DataFrame | None = None,
+                      block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(file_id, line_no, columns...) of ``games_with_tags``, reading only the tags behind ``columns``.
+
+    ``columns`` are any of TAG_COLUMNS. No other line, movetext least of all, is shuffled.
     """
-    seg = archive_game_lines(lines, files, block_size, raw_filter=F.col("value").contains("["))
-    return games_from_segments(seg.where(_job_tag_lines()))
+    tags = [(name, TAG_COLUMNS[name][0]) for name in columns]
+    seg = archive_tag_lines(lines, [tag for _, tag in tags], files, block_size)
+    return _last_tags(seg, tags).select("file_id", F.col("game_line").alias("line_no"), *_typed(columns))
 
 
 def archive_games_with_tags(lines: DataFrame, files: DataFrame | None = None,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit.functions.text import delimited_pieces, word_array
+from gambit.operators.carry import sum_before
 
 
 def tokenize_words(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -22,6 +24,20 @@ def tokenize_delimited(df: DataFrame, col: str, delims: str, keys: Sequence[str]
     return exploded.withColumn("pos", (F.col("pos") + 1).cast("int")).select(*keys, "pos", "token")
 
 
+def cut_records(lines: DataFrame, sep: str = "}") -> DataFrame:
+    """(file_id, rec_no, value): each file's text cut at every ``sep``, which is dropped.
+
+    The text is the file's values in line_no order, each followed by LF; what follows the last ``sep`` is a
+    record too. Each line learns how many records end before it, so a file is never read in one task, only a record.
+    """
+    pieces = F.split(F.concat("value", F.lit("\n")), re.escape(sep), -1)
+    counted = sum_before(lines.select("file_id", "line_no", "value"), ["file_id"], "line_no", F.size(pieces) - 1, "before")
+    cut = counted.select("file_id", "line_no", "before", F.posexplode(pieces).alias("pos", "piece"))
+    records = cut.groupBy("file_id", (F.col("before") + F.col("pos") + 1).alias("rec_no")).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "piece"))).alias("parts"))
+    return records.select("file_id", "rec_no", F.array_join("parts.piece", "").alias("value"))
+
+
 def record_lines(records: DataFrame, col: str = "value", keys: Sequence[str] = ()) -> DataFrame:
     """One row per LF-separated line of a record: (keys..., pos, line).
 

@@ -19,7 +19,7 @@ from gambit.operators.aggregates import count_by_key, share_of_total
 from gambit.operators.carry import carry_forward
 from gambit.operators.games import TAG_LINE_PATTERN
 from gambit.operators.tokens import extract_tag
-from gambit.plans.jobs import sort_by_key
+from gambit.plans.jobs import outcome_counts_lines, sort_by_key
 
 # Unanchored tag patterns; the first match on a line counts.
 RESULT_TAG_PATTERN = r'\[Result "([^a-z]*)"\]'
@@ -192,6 +192,22 @@ def player_rates_finished_as_written(raw: DataFrame) -> DataFrame:
     return t.select("player_key", "win_rate", "loss_rate", "draw_rate")
 
 
+def rates_spaced_lines(rates: DataFrame) -> DataFrame:
+    return rates.select(F.concat("player_key", F.lit("\t"), F.concat_ws(" ", "win_rate", "loss_rate", "draw_rate")).alias("line"))
+
+
+def rates_tabbed_lines(rates: DataFrame) -> DataFrame:
+    return rates.select(F.concat_ws("\t", "player_key", *[F.col(c).cast("string") for c in ("win_rate", "loss_rate", "draw_rate")]).alias("line"))
+
+
+# Job name -> its text lines from raw archive lines.
+TEXT = {
+    "outcome_counts_as_written": lambda raw: outcome_counts_lines(outcome_counts_as_written(raw)),
+    "player_rates_finished_as_written": lambda raw: rates_tabbed_lines(player_rates_finished_as_written(raw)),
+    "player_rates_all_as_written": lambda raw: rates_spaced_lines(player_rates_all_as_written(raw)),
+}
+
+
 # Reference SQL (DuckDB) over the raw view pgn_lines, or the games CTE.
 TOKENIZE_WORDS_SQL = r"""
 SELECT doc_id, line_no, CAST(i AS INT) AS pos, words[i] AS word

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit.functions.outcomes import JOB_RESULTS
+from gambit.functions.text import content_digest
 
 # Columns that identify a game's content (everything but its place in the archive).
 CONTENT_COLUMNS = (
@@ -43,21 +44,20 @@ def write_validated(tagged: DataFrame, table_path: str) -> tuple[str, str]:
     return f"{root}/valid=true", f"{root}/valid=false"
 
 
-def dedupe_games(tagged: DataFrame) -> DataFrame:
-    """Collapse copies (equal in every content column, NULL matching NULL) into one row.
+def first_copies(tagged: DataFrame) -> DataFrame:
+    """Each game once: of copies (equal in every content column, NULL matching NULL) the one with the smallest
+    (file_id, line_no), with all columns of the tagged games and ``copies``, their number.
 
-    Keeps the copy with the smallest (file_id, line_no) and counts the copies.
-    Grouping treats NULLs as equal, and the partial aggregation means a game
-    repeated many times is combined inside each task before the shuffle.
+    Copies are found by a digest of their content, so movetext is no part of the shuffle key.
     """
-    grouped = tagged.groupBy(*CONTENT_COLUMNS).agg(
-        F.min(F.struct("file_id", "line_no")).alias("first"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return grouped.select(
-        F.col("first.file_id").alias("file_id"), F.col("first.line_no").alias("line_no"),
-        "copies", "game_no", "white", "black", "result", "ply",
-    )
+    grouped = tagged.groupBy(content_digest(CONTENT_COLUMNS).alias("digest")).agg(
+        F.min(F.struct("file_id", "line_no", *CONTENT_COLUMNS)).alias("first"), F.count(F.lit(1)).alias("copies"))
+    return grouped.select("first.*", "copies")
+
+
+def dedupe_games(tagged: DataFrame) -> DataFrame:
+    """(file_id, line_no, copies, game_no, white, black, result, ply) of ``first_copies``."""
+    return first_copies(tagged).select("file_id", "line_no", "copies", "game_no", "white", "black", "result", "ply")
 
 
 def file_ingest_summary(files: DataFrame, raw_lines: DataFrame, lines: DataFrame, games: DataFrame,

@@ -7,23 +7,28 @@ readers to the plans; all work happens in the plans they call.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gambit.functions.format import format_decimal
 from gambit.operators import games as G
 from gambit.operators import tokens as T
-from gambit.operators.aggregates import tally_outcomes
+from gambit.operators.aggregates import outcome_rates, tally_outcomes
 from gambit.plans import analytics as A
-from gambit.plans import jobs
+from gambit.plans import games_warehouse, jobs, openings, players
 from gambit.plans import line_jobs as LJ
 from gambit.plans import quality as Q
 from gambit.plans import reports as R
 from gambit.sources import exports as X
 from gambit.sources import fs
 from gambit.sources import kv_text, pgn_export, text_files
-from gambit.sources.archive import archive_lines, read_table
+from gambit.sources.archive import archive_lines, read_table, table_path
+from gambit.streaming import archive_loads as loads
 
 
 # ---------------------------------------------------------------- inputs
@@ -42,6 +47,12 @@ def _tagged(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.archive_games_with_tags(*_archive(spark, base_dir))
 
 
+def _tags(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The named columns of the tagged games table, from their tags alone."""
+    lines, files = _archive(spark, base_dir)
+    return G.archive_game_tags(lines, columns, files)
+
+
 def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a new Parquet table under the shared checkpoint folder and return the table."""
     path = new_output_dir(spark, label)
@@ -70,40 +81,102 @@ def annotation_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+@dataclass(frozen=True)
+class TextJob:
+    """A job with a text output: its result over the tables of a folder, its lines, and whether they form one ordered file."""
+
+    result: Callable[[SparkSession, str], DataFrame]
+    lines: Callable[[DataFrame], DataFrame]
+    ordered: bool = False
+
+
+TEXT_JOBS = {
+    "word_count": TextJob(lambda s, d: jobs.word_count(annotation_text(s, d), "value"), jobs.word_count_lines),
+    "word_count_archive_text": TextJob(lambda s, d: jobs.word_count(raw_lines(s, d), "value"), jobs.word_count_lines),
+    "word_count_documents": TextJob(lambda s, d: jobs.word_count(read_table(s, d, "documents"), "text"), jobs.word_count_lines),
+    "outcome_counts": TextJob(lambda s, d: jobs.outcome_counts(_games(s, d)), jobs.outcome_counts_lines),
+    "outcome_counts_as_written": TextJob(lambda s, d: LJ.outcome_counts_as_written(raw_lines(s, d)), jobs.outcome_counts_lines),
+    "outcome_share": TextJob(lambda s, d: jobs.outcome_share(_games(s, d)), jobs.outcome_share_lines),
+    "outcome_share_tag_lines": TextJob(lambda s, d: LJ.outcome_share_tag_lines(raw_lines(s, d)), jobs.outcome_share_lines),
+    "player_rates_finished": TextJob(lambda s, d: jobs.player_rates_finished(_games(s, d)), jobs.player_rates_finished_lines),
+    "player_rates_finished_as_written": TextJob(lambda s, d: LJ.player_rates_finished_as_written(raw_lines(s, d)), LJ.rates_tabbed_lines),
+    "ply_distribution": TextJob(lambda s, d: jobs.ply_distribution(_games(s, d)), jobs.ply_distribution_lines, True),
+    "ply_distribution_tag_lines": TextJob(lambda s, d: LJ.ply_distribution_tag_lines(raw_lines(s, d)), jobs.ply_distribution_lines, True),
+    "player_rates_all": TextJob(lambda s, d: jobs.player_rates_all(_games(s, d)), jobs.player_rates_all_lines),
+    "player_rates_all_as_written": TextJob(lambda s, d: LJ.player_rates_all_as_written(raw_lines(s, d)), LJ.rates_spaced_lines),
+}
+
+
+def write_job_text(spark: SparkSession, base_dir: str, job: str, out: str) -> DataFrame:
+    """Run ``job`` over the tables in ``base_dir``, write its text lines into the new folder ``out`` and return its typed result.
+
+    The result is computed once and written as a table, which the lines are read from. Fails before writing if
+    the job is unknown or ``out`` exists.
+    """
+    if job not in TEXT_JOBS:
+        raise ValueError(f"unknown job {job!r}; expected one of {', '.join(sorted(TEXT_JOBS))}")
+    if fs.exists(spark, out):
+        raise kv_text.OutputExistsError(out)
+    plan = TEXT_JOBS[job]
+    result = _written(spark, plan.result(spark, base_dir), job)
+    kv_text.write_lines(plan.lines(result), out, single_file=plan.ordered)
+    return result
+
+
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.word_count(annotation_text(spark, base_dir), "value")
+    return write_job_text(spark, base_dir, "word_count", new_output_dir(spark, "word_count_text"))
 
 
 def word_count_archive_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.word_count(read_table(spark, base_dir, "pgn_lines"), "value")
+    return write_job_text(spark, base_dir, "word_count_archive_text", new_output_dir(spark, "word_count_archive_text_text"))
 
 
 def word_count_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.word_count(read_table(spark, base_dir, "documents"), "text")
+    return write_job_text(spark, base_dir, "word_count_documents", new_output_dir(spark, "word_count_documents_text"))
 
 
 def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.outcome_counts(_games(spark, base_dir))
+    return write_job_text(spark, base_dir, "outcome_counts", new_output_dir(spark, "outcome_counts_text"))
+
+
+def outcome_counts_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_job_text(spark, base_dir, "outcome_counts_as_written", new_output_dir(spark, "outcome_counts_as_written_text"))
 
 
 def outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.outcome_share(_games(spark, base_dir))
+    return write_job_text(spark, base_dir, "outcome_share", new_output_dir(spark, "outcome_share_text"))
+
+
+def outcome_share_tag_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_job_text(spark, base_dir, "outcome_share_tag_lines", new_output_dir(spark, "outcome_share_tag_lines_text"))
 
 
 def player_rates_finished(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.player_rates_finished(_games(spark, base_dir))
+    return write_job_text(spark, base_dir, "player_rates_finished", new_output_dir(spark, "player_rates_finished_text"))
+
+
+def player_rates_finished_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_job_text(spark, base_dir, "player_rates_finished_as_written", new_output_dir(spark, "player_rates_finished_as_written_text"))
 
 
 def ply_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.ply_distribution(_games(spark, base_dir))
+    return write_job_text(spark, base_dir, "ply_distribution", new_output_dir(spark, "ply_distribution_text"))
 
 
-def ply_distribution_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.ply_distribution_numeric(_games(spark, base_dir))
+def ply_distribution_tag_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_job_text(spark, base_dir, "ply_distribution_tag_lines", new_output_dir(spark, "ply_distribution_tag_lines_text"))
 
 
 def player_rates_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.player_rates_all(_games(spark, base_dir))
+    return write_job_text(spark, base_dir, "player_rates_all", new_output_dir(spark, "player_rates_all_text"))
+
+
+def player_rates_all_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_job_text(spark, base_dir, "player_rates_all_as_written", new_output_dir(spark, "player_rates_all_as_written_text"))
+
+
+def ply_distribution_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.ply_distribution_numeric(_games(spark, base_dir))
 
 
 def player_game_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,11 +193,11 @@ def player_outcome_tally(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outcome_share_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.outcome_share_by_site(_tagged(spark, base_dir))
+    return R.outcome_share_by_site(_tags(spark, base_dir, "site", "result"))
 
 
 def outcome_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.outcome_share_by_month(_tagged(spark, base_dir))
+    return R.outcome_share_by_month(_tags(spark, base_dir, "game_date", "result"))
 
 
 def player_rates_overall(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,35 +221,35 @@ def game_length_by_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def eco_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.eco_outcome_share(_tagged(spark, base_dir))
+    return R.eco_outcome_share(_tags(spark, base_dir, "eco", "result"))
 
 
 def time_control_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.time_control_outcome_share(_tagged(spark, base_dir))
+    return R.time_control_outcome_share(_tags(spark, base_dir, "time_control", "result"))
 
 
 def rating_gap_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.rating_gap_outcomes(_tagged(spark, base_dir))
+    return R.rating_gap_outcomes(_tags(spark, base_dir, "white_elo", "black_elo", "result"))
 
 
 def computer_vs_human_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.computer_vs_human_outcomes(_tagged(spark, base_dir))
+    return R.computer_vs_human_outcomes(_tags(spark, base_dir, "white_is_comp", "black_is_comp", "result"))
 
 
 def opening_trend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.opening_trend_by_month(_tagged(spark, base_dir))
+    return R.opening_trend_by_month(_tags(spark, base_dir, "eco", "game_date", "result"))
 
 
 def player_rates_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.player_rates_by_event(_tagged(spark, base_dir))
+    return R.player_rates_by_event(_tags(spark, base_dir, "event", "white", "black", "result"))
 
 
 def event_outcome_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.event_outcome_share(_tagged(spark, base_dir))
+    return R.event_outcome_share(_tags(spark, base_dir, "event", "result"))
 
 
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.top_words(word_count(spark, base_dir))
+    return R.top_words(TEXT_JOBS["word_count"].result(spark, base_dir))
 
 
 def top_players_by_games(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +257,7 @@ def top_players_by_games(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def player_activity_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.player_activity_by_month(_tagged(spark, base_dir))
+    return R.player_activity_by_month(_tags(spark, base_dir, "white", "black", "game_date"))
 
 
 def first_move_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,7 +289,7 @@ def file_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_games_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.late_games_report(read_table(spark, base_dir, "archive_files"), _tagged(spark, base_dir))
+    return Q.late_games_report(read_table(spark, base_dir, "archive_files"), _tags(spark, base_dir, "game_date"))
 
 
 # ---------------------------------------------------------------- exports
@@ -264,16 +337,13 @@ def tokenize_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.tokenize_delimited(raw_lines(spark, base_dir), "value", "/n", keys=["file_id", "line_no"])
 
 
-def outcome_counts_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LJ.outcome_counts_as_written(raw_lines(spark, base_dir))
-
-
-def outcome_share_tag_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LJ.outcome_share_tag_lines(raw_lines(spark, base_dir))
+def scan_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each archive file's text cut at every closing brace."""
+    return T.cut_records(raw_lines(spark, base_dir))
 
 
-def ply_distribution_tag_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LJ.ply_distribution_tag_lines(raw_lines(spark, base_dir))
+def record_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.record_lines(scan_records(spark, base_dir), "value", keys=["file_id", "rec_no"])
 
 
 def extract_loose_tag(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,14 +358,6 @@ def tag_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return LJ.tag_value_counts(archive_lines(spark, base_dir))
 
 
-def player_rates_all_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LJ.player_rates_all_as_written(raw_lines(spark, base_dir))
-
-
-def player_rates_finished_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LJ.player_rates_finished_as_written(raw_lines(spark, base_dir))
-
-
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint folder."""
     return f"{fs.checkpoint_root(spark)}/outputs/{label}-{uuid.uuid4().hex}"
@@ -304,7 +366,7 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
 def write_kv_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the outcome-share lines to a new folder and return the lines read back."""
     out = new_output_dir(spark, "outcome_share")
-    kv_text.write_lines(jobs.outcome_share_lines(outcome_share(spark, base_dir)), out)
+    write_job_text(spark, base_dir, "outcome_share", out)
     return kv_text.read_lines(spark, out)
 
 
@@ -330,7 +392,7 @@ def approx_ply_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.heavy_hitters(word_count(spark, base_dir))
+    return A.heavy_hitters(TEXT_JOBS["word_count"].result(spark, base_dir))
 
 
 def sample_games(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -346,59 +408,64 @@ def player_strength_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def elo_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.elo_replay(_tagged(spark, base_dir))
+    return A.elo_replay(_tags(spark, base_dir, "white", "black", "result", "game_date", "game_time"))
 
 
 def outcome_predictor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.outcome_predictor(_tagged(spark, base_dir))
+    return A.outcome_predictor(_tags(
+        spark, base_dir, "result", "white_elo", "black_elo", "time_control", "eco", "white_is_comp", "black_is_comp"))
 
 
-# ---------------------------------------------------------------- text output of the jobs
+# ---------------------------------------------------------------- players and openings
 
-def _kv(key: str, value: str):
-    def lines(df: DataFrame) -> DataFrame:
-        return df.select(F.concat(F.col(key), F.lit("\t"), F.col(value).cast("string")).alias("line"))
-    return lines
+def _first_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.first_copies(_tagged(spark, base_dir))
 
 
-def _rates_spaced(df: DataFrame) -> DataFrame:
-    return df.select(F.concat(F.col("player_key"), F.lit("\t"),
-                              F.concat_ws(" ", "win_rate", "loss_rate", "draw_rate")).alias("line"))
+def opening_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    return openings.opening_book(_tagged(spark, base_dir))
 
 
-def _rates_tabbed(df: DataFrame) -> DataFrame:
-    return df.select(F.concat(F.col("player_key"), F.lit("\t"),
-                              F.concat_ws("\t", *[F.col(c).cast("string") for c in ("win_rate", "loss_rate", "draw_rate")])
-                              ).alias("line"))
+def player_winning_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each player's longest winning streak, copies of a game counting once."""
+    return players.winning_streaks(_first_copies(spark, base_dir))
 
 
-# Job -> (its result over the tables, its text lines, whether the text is one ordered file).
-TEXT_JOBS = {
-    "word_count": (word_count, jobs.word_count_lines, False),
-    "word_count_archive_text": (word_count_archive_text, jobs.word_count_lines, False),
-    "word_count_documents": (word_count_documents, jobs.word_count_lines, False),
-    "outcome_counts": (outcome_counts, jobs.outcome_counts_lines, False),
-    "outcome_counts_as_written": (outcome_counts_as_written, jobs.outcome_counts_lines, False),
-    "outcome_share": (outcome_share, jobs.outcome_share_lines, False),
-    "outcome_share_tag_lines": (outcome_share_tag_lines, jobs.outcome_share_lines, False),
-    "player_rates_finished": (player_rates_finished, jobs.player_rates_finished_lines, False),
-    "player_rates_finished_as_written": (player_rates_finished_as_written, _rates_tabbed, False),
-    "ply_distribution": (ply_distribution, jobs.ply_distribution_lines, True),
-    "ply_distribution_tag_lines": (ply_distribution_tag_lines, jobs.ply_distribution_lines, True),
-    "player_rates_all": (player_rates_all, jobs.player_rates_all_lines, False),
-    "player_rates_all_as_written": (player_rates_all_as_written, _rates_spaced, False),
-}
+def resolve_player_handles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One name for all spellings of a player's handle in the archive and the exports."""
+    return players.resolve_handles(_tags(spark, base_dir, "white", "black"), read_table(spark, base_dir, "game_exports"))
 
 
-def write_job_text(spark: SparkSession, base_dir: str, job: str, out: str) -> str:
-    """Run ``job`` over the tables in ``base_dir`` and write its text lines into the new folder ``out``.
+# ---------------------------------------------------------------- published tables and running results
 
-    Fails before writing if the job is unknown or ``out`` exists.
-    """
-    if job not in TEXT_JOBS:
-        raise ValueError(f"unknown job {job!r}; expected one of {', '.join(sorted(TEXT_JOBS))}")
-    if fs.exists(spark, out):
-        raise kv_text.OutputExistsError(out)
-    result, lines, ordered = TEXT_JOBS[job]
-    kv_text.write_lines(lines(result(spark, base_dir)), out, single_file=ordered)
-    return out
+def build_games_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the published games table of this folder up to date, with its quarantine, and return it."""
+    root = f"{fs.checkpoint_root(spark)}/games_warehouse/{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}"
+    sources = [read_table(spark, base_dir, t) for t in ("pgn_lines", "archive_files", "game_exports")]
+    games_warehouse.publish(spark, root, sources, lambda: games_warehouse.all_games(_tagged(spark, base_dir), sources[2]))
+    return games_warehouse.games(spark, root)
+
+
+def _load_archives(spark: SparkSession, base_dir: str, load: loads.Load) -> str:
+    """Load all archive files that have arrived into a new games table; return its folder."""
+    root = new_output_dir(spark, "loaded_archives")
+    loads.start(spark, table_path(base_dir, "archive_files"), table_path(base_dir, "pgn_lines"), root, load).awaitTermination()
+    return root
+
+
+def ingest_archives_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.loaded_games(spark, _load_archives(spark, base_dir, loads.GAMES))
+
+
+def stream_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.current_result(spark, _load_archives(spark, base_dir, loads.OUTCOME_COUNTS), loads.OUTCOME_COUNTS)
+
+
+def stream_player_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    tallies = loads.current_result(spark, _load_archives(spark, base_dir, loads.PLAYER_TALLIES), loads.PLAYER_TALLIES)
+    rates = outcome_rates(tallies, over="all")
+    return rates.select("player", "colour", *[format_decimal(c, 2).alias(c) for c in ("win_rate", "loss_rate", "draw_rate")])
+
+
+def stream_daily_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loads.current_result(spark, _load_archives(spark, base_dir, loads.DAILY_COUNTS), loads.DAILY_COUNTS)

@@ -8,6 +8,8 @@ lines that the game parser reads.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +68,9 @@ def block_layout(lines: DataFrame, files: DataFrame | None = None,
     ]
     if files is None:
         aggs.append(F.min_by(F.col("value").startswith("{\\rtf"), F.col("line_no")).alias("blk_opens_rtf"))
-    blocks = lines.withColumn("block", block_of("line_no", block_size)).groupBy("file_id", "block").agg(*aggs)
+    if "block" not in lines.columns:
+        lines = lines.withColumn("block", block_of("line_no", block_size))
+    blocks = lines.groupBy("file_id", "block").agg(*aggs)
 
     whole = Window.partitionBy("file_id")
     if files is None:
@@ -95,9 +99,9 @@ def block_layout(lines: DataFrame, files: DataFrame | None = None,
 
 def _normalized(lines: DataFrame, layout: DataFrame, block_size: int) -> DataFrame:
     """Raw lines joined to their block's layout, with ``value`` cleaned and wrapper lines dropped."""
-    joined = (lines.select("file_id", "line_no", "value")
-              .withColumn("block", block_of("line_no", block_size))
-              .join(layout, ["file_id", "block"], "inner"))
+    if "block" not in lines.columns:
+        lines = lines.select("file_id", "line_no", "value").withColumn("block", block_of("line_no", block_size))
+    joined = lines.join(layout, ["file_id", "block"], "inner")
     v0 = strip_bom_and_cr(F.col("value"))
     rtf = F.col("wrapper") == "rtf"
     joined = joined.withColumn("value", F.when(rtf, unwrap_rtf_text(v0)).otherwise(v0))
@@ -139,7 +143,31 @@ def archive_game_lines(lines: DataFrame, files: DataFrame | None = None, block_s
     src = lines.select("file_id", "line_no", "value")
     if raw_filter is not None:
         src = src.where(raw_filter)
-    norm = _normalized(src, layout, block_size)
+    return _with_game_line(_normalized(src, layout, block_size))
+
+
+def archive_tag_lines(lines: DataFrame, tags: Sequence[str], files: DataFrame | None = None,
+                      block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``archive_game_lines`` for Event lines and the lines of ``tags`` only, from a single scan.
+
+    Other lines, movetext first of all, are dropped before the one shuffle of
+    lines. The block layout comes from that same shuffle, since game starts and
+    RTF headers are all it needs. Without a file table, a file with a line that
+    opens an RTF document before its first tag line is RTF.
+    """
+    value = F.col("value")
+    # A comment may quote a tag; the parser tests tag lines again after cleaning.
+    wanted = value.contains("[") & value.rlike(r'\[(?:' + "|".join(dict.fromkeys(["Event", *tags])) + r') "')
+    if files is None:
+        wanted = wanted | value.startswith("{\\rtf")
+    # A block that can't be NULL keeps the filters of both uses of this shuffle equal, so that it runs once.
+    block = F.coalesce(block_of("line_no", block_size), F.lit(0))
+    src = lines.select("file_id", "line_no", "value", block.alias("block")).where(wanted).repartition("file_id", "block")
+    return _with_game_line(_normalized(src, block_layout(src, files, block_size), block_size))
+
+
+def _with_game_line(norm: DataFrame) -> DataFrame:
+    """Normalized lines of blocks, with the line_no of their game's Event line."""
     starts = F.when(F.col("value").startswith(EVENT_PREFIX), F.col("line_no"))
     in_block = (Window.partitionBy("file_id", "block").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))

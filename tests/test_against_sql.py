@@ -13,7 +13,7 @@ from gambit.plans import quality as Q
 from gambit.plans import reports as R
 from gambit.plans import warehouse as W
 from gambit.sources import exports as X
-from gambit.streaming import archive_stream as S
+from gambit.streaming import archive_loads as S
 from tests.compare import assert_same, duck
 
 CTE = G.GAMES_REFERENCE_CTE
