@@ -30,6 +30,8 @@ _BYTE_VALUES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64
 BYTES_AT_ONCE = 1 << 20
 #: Different stretches with one anchor that one suffix array takes; it needs some 200 bytes of memory per byte of text.
 MOST_COMPARED = 1000
+#: Anchors, of 8 bytes each, that are broadcast at most to pick the stretches that have them.
+BROADCAST_ANCHORS = 1 << 20
 
 
 def _gram_hashes(text: np.ndarray, gram: int) -> np.ndarray:
@@ -157,15 +159,15 @@ def remove_repeats(
     found = texts.mapInArrow(
         partial(_stretches, length=length, gram=gram), "anchor bigint, stretch bigint, first bigint, last bigint, key bigint"
     )
-    same = "over (partition by anchor, stretch)"
-    ranked = found.selectExpr(
-        "*",
-        f"count(1) {same} as copies",
-        f"row_number() over (partition by anchor, stretch order by key, first) as copy",
-        "min(stretch) over (partition by anchor) <> max(stretch) over (partition by anchor) as differ",
-    )
-    ranked, _ = fs.materialize(ranked.where("copies > 1 or differ"), "stretches")
-    different = ranked.where("differ and copy = 1")
+    found, _ = fs.materialize(found, "stretches")
+    shared, _ = fs.materialize(found.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"), "anchors")
+    few = shared.count() <= BROADCAST_ANCHORS
+    found, _ = fs.materialize(found.join(F.broadcast(shared) if few else shared, "anchor", "left_semi"), "stretches")
+    # Counts and least rows combine within each task, so many copies of one stretch are no burden to any.
+    groups = found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first", "last")).alias("row"))
+    groups, _ = fs.materialize(groups.select("anchor", "stretch", "copies", "row.*"), "stretches")
+    several = groups.groupBy("anchor").agg(F.min("stretch").alias("least"), F.max("stretch").alias("most")).where("least <> most")
+    different = groups.join(several.select("anchor"), "anchor", "left_semi")
     crowded, _ = fs.materialize(different.groupBy("anchor").count().where(F.col("count") > most_compared), "crowded")
     crowds = not crowded.isEmpty()
     if crowds:
@@ -184,8 +186,9 @@ def remove_repeats(
         several = counted.groupBy("anchor", "string").count().where("count > 1").drop("count")
         starts = starts.where("string is null").unionByName(counted.join(several, ["anchor", "string"]))
     starts = starts.drop("string")
-    single = ranked.where("copies = 1").join(starts, ["anchor", "stretch"]).withColumn("first", F.expr("first + start"))
-    runs = ranked.where("copies > 1").select("key", "first", "last").union(single.select("key", "first", F.col("first").alias("last")))
+    single = groups.where("copies = 1").join(starts, ["anchor", "stretch"]).withColumn("first", F.expr("first + start"))
+    copied = found.join(groups.where("copies > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
+    runs = copied.select("key", "first", "last").union(single.select("key", "first", F.col("first").alias("last")))
     runs = runs.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     names = [unused_name(docs, n) for n in ("key", "runs")]
     cut = F.arrow_udf(lambda t, r: _cut(t, r, length), "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
