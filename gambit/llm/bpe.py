@@ -28,7 +28,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: A single space between two signs that are no white space always begins a new piece.
 _WORD_START = re.compile(r" (?=\S)(?<=\S )")
 #: Words and token pairs that a worker remembers at once, and as many older ones.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -63,8 +63,7 @@ class Vocabulary(TokenBytes):
         self.parts = {ids[a + b]: (ids[a], ids[b], rank) for rank, (a, b) in reversed([*enumerate(pairs)])}
         self.special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
         self._edges: tuple[dict, dict] = ({}, {})
-        self._fits = Remembered(REMEMBERED, lambda pair: self.fit((pair >> 32, pair & 0xFFFFFFFF)))
-        self._words = Remembered(REMEMBERED, self._encode_word)
+        self.forget()
         self.tokens = {self.bytes[i].decode("latin-1"): i for i in ids.values() if self._is_own_encoding(i)}
         self.automaton = ahocorasick.Automaton()
         for token, i in self.tokens.items():
@@ -73,6 +72,11 @@ class Vocabulary(TokenBytes):
         either = "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True))
         self._cut = regex.compile(f"({either})") if either else None
 
+    def forget(self) -> None:
+        """Start to remember words and token pairs anew."""
+        self._fits = Remembered(REMEMBERED, lambda pair: self.fit((pair >> 32, pair & 0xFFFFFFFF)))
+        self._words = Remembered(REMEMBERED, self._encode_word)
+
     def _is_own_encoding(self, token: int) -> bool:
         """Whether the token's bytes encode to the token itself: its two halves must not fit as separate tokens."""
         if token not in self.parts:
@@ -180,6 +184,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
         words = _load(Vocabulary, content)
         for texts in batches:
             yield pa.array([words.encode(t.decode()) for t in blobs(texts)], pa.binary())
+        words.forget()  # the worker may serve other steps next
 
     return docs.withColumn(into, F.arrow_udf(run, "binary").asNondeterministic()(F.col(text)))
 

@@ -40,3 +40,37 @@ def test_token_files_hold_the_library_ids_in_document_order(spark, tables):
         ids = np.array([*library.encode(row.text or "", add_special_tokens=False).ids, 1], "<u4")
         assert tuple(found[row.doc_id]) == (row.doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+COLUMNS = {
+    "toxicity_scores": ["doc_id", "held_out", "score", "predicted", "flagged"],
+    "quality_scores": ["doc_id", "held_out", "score", "predicted"],
+    "repeated_passages": ["doc_id", "n_words", "n_removed", "kept_sha256"],
+    "near_duplicate_groups": ["doc_id", "fingerprint", "component_id"],
+    "token_ids": ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+    "quality_verdicts": ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"],
+    "repeated_bytes": ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
+    "manifest_audit": ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"],
+    "mixed_sources": ["doc_id", "size", "source_size", "target", "taken"],
+}
+
+
+@pytest.mark.parametrize("name", COLUMNS)
+def test_each_job_returns_a_row_per_document(spark, tables, name):
+    found = getattr(queries, name)(spark, tables)
+    assert found.columns == COLUMNS[name]
+    assert found.select("doc_id").distinct().count() == found.count() == spark.read.parquet(f"{tables}/documents.parquet").count()
+
+
+def test_token_ids_equal_those_of_the_tokenizers_library(spark, tables):
+    import hashlib
+
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
+    found = {r.doc_id: r for r in queries.token_ids(spark, tables).collect()}
+    for row in spark.read.parquet(f"{tables}/documents.parquet").collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        text = library.decode(ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(b).hexdigest() for b in (np.array(ids, "<u4").tobytes(), text.encode())]
+        assert tuple(found[row.doc_id]) == (row.doc_id, len(ids), *digests)
