@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gambit.functions.text import content_digest
 from gambit.plans.quality import CONTENT_COLUMNS, first_copies, validation_reasons
@@ -95,7 +96,8 @@ def publish(spark: SparkSession, root: str, sources: list[DataFrame], build: Cal
 def _current(spark: SparkSession, root: str, published: bool) -> DataFrame:
     schema = GAME_SCHEMA + ", reason string, published boolean"
     games = spark.read.schema(schema).parquet(commits.folders(spark, root)[-1])
-    return games.where(F.col("published") == published).drop("published")
+    # Columns that partition the files are read last, so they are put back in their place.
+    return games.where(F.col("published") == published).select(*StructType.fromDDL(GAME_SCHEMA).names, "reason")
 
 
 def games(spark: SparkSession, root: str) -> DataFrame:
