@@ -85,7 +85,7 @@ def publish(spark: SparkSession, root: str, sources: list[DataFrame], build: Cal
     latest = commits.log(spark, root).orderBy(F.desc("number")).first()
     if latest and latest.inputs == inputs:
         return False
-    folder = commits.new_folder(root)
+    folder = commits.new_folder()
     games = build().withColumn("published", F.col("reason").isNull())
     # Adaptive execution splits busy months and joins small ones, so that files are of even size.
     games.hint("rebalance", "published", "month").write.partitionBy("published", "month").parquet(f"{root}/{folder}")

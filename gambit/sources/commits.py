@@ -22,8 +22,8 @@ ENTRY = StructType([
 ])
 
 
-def new_folder(root: str) -> str:
-    """Name of a data folder under ``root`` that does not exist yet."""
+def new_folder() -> str:
+    """Name, below the root, of a data folder that does not exist yet."""
     return f"data/{uuid.uuid4().hex}"
 
 

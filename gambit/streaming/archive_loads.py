@@ -90,7 +90,7 @@ def load_arrived(spark: SparkSession, root: str, files: DataFrame, lines: DataFr
         if not ids:
             return made
         folders = commits.folders(spark, root)
-        folder = commits.new_folder(root)
+        folder = commits.new_folder()
         path = f"{root}/{folder}"
         load.games(lines.where(F.col("file_id").isin(ids)), files).write.parquet(f"{path}/games")
         if load.tally:
