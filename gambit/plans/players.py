@@ -1,4 +1,4 @@
-"""Reports on players across games: winning streaks, and one name for the spellings of a handle."""
+"""Reports on players across games: streaks, profiles, missing ratings, and one name for the spellings of a handle."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit.functions.outcomes import FINISHED_RESULTS
+from gambit.operators.carry import carry_forward
 from gambit.operators.games import player_game_rows
 
+# Column that counts each outcome of a player's games.
+_RECORD = {"win": "wins", "loss": "losses", "draw": "draws"}
+
 
 def winning_streaks(games: DataFrame) -> DataFrame:
     """(player, games, longest, first_day, last_day): each player's longest run of wins over finished, dated games.
@@ -67,6 +71,65 @@ def resolve_handles(*games: DataFrame) -> DataFrame:
     return counts.join(names, "same").select("handle", "games", F.col("first.handle").alias("player"))
 
 
+def profiles(games: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per player over all their games: record, active dates, favourite openings, main rival and best win.
+
+    ``names`` maps each ``handle`` to its ``player``; games of a player against themselves are left out. Each game counts towards two
+    choices of each player, the rival and the opening. These counts combine in each task, and the record is the sum over the
+    rivals, so a busy account costs no task more than the number of its opponents.
+    """
+    for side in ("white", "black"):
+        named = names.select(F.col("handle").alias(side), F.col("player").alias(f"{side}_player"))
+        games = games.join(named, side).drop(side).withColumnRenamed(f"{side}_player", side)
+    played = games.where(F.col("white") != F.col("black"))
+    rows = player_game_rows(played, keep=("white", "black", "white_elo", "black_elo", "game_date", "eco"))
+    is_white, won = F.col("colour") == "white", F.col("outcome") == "win"
+    beaten = F.when(won, F.when(is_white, F.col("black_elo")).otherwise(F.col("white_elo")))
+    opponent = F.when(is_white, F.col("black")).otherwise(F.col("white"))
+    choices = rows.select("player", "outcome", "game_date", beaten.alias("beaten"), F.inline(F.array(
+        F.struct(F.lit("rival").alias("choice"), opponent.alias("value")),
+        F.struct(F.concat("colour", F.lit("_opening")).alias("choice"), F.col("eco").alias("value")))))
+    counts = choices.groupBy("player", "choice", "value").agg(
+        F.count(F.lit(1)).alias("games"), *[F.count_if(F.col("outcome") == o).alias(n) for o, n in _RECORD.items()],
+        F.min("game_date").alias("first_day"), F.max("game_date").alias("last_day"), F.max("beaten").alias("best_win"))
+
+    def overall(total, column: str):
+        return total(F.when(F.col("choice") == "rival", F.col(column))).alias(column)
+
+    def favourite(choice: str):
+        wanted = (F.col("choice") == choice) & F.col("value").isNotNull()
+        return F.min(F.when(wanted, F.struct(-F.col("games"), "value")))["value"].alias(choice)
+
+    return counts.groupBy("player").agg(
+        *[overall(F.sum, c) for c in ("games", *_RECORD.values())], overall(F.min, "first_day"), overall(F.max, "last_day"),
+        *[favourite(c) for c in ("white_opening", "black_opening", "rival")], overall(F.max, "best_win"))
+
+
+def fill_missing_ratings(games: DataFrame) -> DataFrame:
+    """Games with each missing rating replaced by the player's latest one known before the game, where there is one.
+
+    Returns file_id, line_no, white, black, white_elo, black_elo, white_filled and black_filled. A player's games, both colours
+    together, are in order of game_date, game_time (NULL first), file_id and line_no. Undated games and those of a player against
+    themselves stay as they are and fill no others. Ratings are carried forward minute by minute, so no task
+    sorts all games of a busy account. ``games`` is read twice.
+    """
+    counted = F.col("game_date").isNotNull() & ~F.coalesce(F.col("white") == F.col("black"), F.lit(False))
+    sides = games.where(counted).select("file_id", "line_no", "game_date", "game_time", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("colour"), F.col(side).alias("player"), F.col(f"{side}_elo").alias("stated"))
+        for side in ("white", "black")]))).where(F.col("player").isNotNull())
+    # A minute's text sorts as its games do; a day's games without a time come first.
+    minute = F.concat(F.col("game_date").cast("string"), F.coalesce(F.concat(F.lit(" "), F.substring("game_time", 1, 5)), F.lit("")))
+    known = carry_forward(
+        sides.withColumn("minute", minute).withColumn("known", F.col("stated")), ["known"], ["player"],
+        ["game_date", "game_time", "file_id", "line_no"], block_col="minute")
+    found = known.where(F.col("stated").isNull() & F.col("known").isNotNull()).groupBy("file_id", "line_no").agg(
+        *[F.max(F.when(F.col("colour") == side, F.col("known"))).alias(f"{side}_known") for side in ("white", "black")])
+    return games.join(found, ["file_id", "line_no"], "left").select(
+        "file_id", "line_no", "white", "black",
+        *[F.coalesce(f"{side}_elo", f"{side}_known").alias(f"{side}_elo") for side in ("white", "black")],
+        *[F.col(f"{side}_known").isNotNull().alias(f"{side}_filled") for side in ("white", "black")])
+
+
 # Reference SQL (DuckDB) over the games CTE and the view game_exports.
 RESOLVE_HANDLES_QUERY = """
 SELECT handle, games, first_value(handle) OVER (
@@ -77,3 +140,24 @@ FROM (
     UNION ALL SELECT white FROM game_exports UNION ALL SELECT black FROM game_exports)
   WHERE handle IS NOT NULL GROUP BY handle)
 """
+
+FILL_MISSING_RATINGS_QUERY = """
+, sides AS (
+  SELECT file_id, line_no, game_date, game_time, white AS player, white_elo AS elo FROM games_with_tags
+  WHERE game_date IS NOT NULL AND white IS DISTINCT FROM black AND white IS NOT NULL
+  UNION ALL
+  SELECT file_id, line_no, game_date, game_time, black, black_elo FROM games_with_tags
+  WHERE game_date IS NOT NULL AND white IS DISTINCT FROM black AND black IS NOT NULL
+), known AS (
+  SELECT file_id, line_no, player, last_value(elo IGNORE NULLS) OVER (
+           PARTITION BY player ORDER BY game_date, game_time NULLS FIRST, file_id, line_no
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS elo
+  FROM sides
+)
+SELECT g.file_id, g.line_no, g.white, g.black,
+       coalesce(g.white_elo, w.elo) AS white_elo, coalesce(g.black_elo, b.elo) AS black_elo,
+       g.white_elo IS NULL AND w.elo IS NOT NULL AS white_filled, g.black_elo IS NULL AND b.elo IS NOT NULL AS black_filled
+FROM games_with_tags g
+LEFT JOIN known w ON w.file_id = g.file_id AND w.line_no = g.line_no AND w.player = g.white
+LEFT JOIN known b ON b.file_id = g.file_id AND b.line_no = g.line_no AND b.player = g.black
+"""

@@ -20,7 +20,7 @@ from gambit.operators import games as G
 from gambit.operators import tokens as T
 from gambit.operators.aggregates import outcome_rates, tally_outcomes
 from gambit.plans import analytics as A
-from gambit.plans import games_warehouse, jobs, openings, players
+from gambit.plans import games_warehouse, jobs, league, openings, players
 from gambit.plans import line_jobs as LJ
 from gambit.plans import quality as Q
 from gambit.plans import reports as R
@@ -29,6 +29,7 @@ from gambit.sources import fs
 from gambit.sources import kv_text, pgn_export, text_files
 from gambit.sources.archive import archive_lines, read_table, table_path
 from gambit.streaming import archive_loads as loads
+from gambit.streaming import corrected_scores
 
 
 # ---------------------------------------------------------------- inputs
@@ -265,7 +266,7 @@ def first_move_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rate_invariant_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.rate_invariant_check(_games(spark, base_dir))
+    return R.rate_invariant_check(read_games(spark, base_dir))
 
 
 def validate_games(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,10 +283,11 @@ def dedupe_games(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def file_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, games and damage of each archive file. The games are parsed once, and only whether they have moves is kept."""
+    has_moves = F.when(F.col("movetext").isNotNull(), F.lit("")).alias("movetext")
+    games = _written(spark, _tagged(spark, base_dir).select("file_id", "line_no", has_moves), "whole_games")
     return Q.file_ingest_summary(
-        read_table(spark, base_dir, "archive_files"), read_table(spark, base_dir, "pgn_lines"),
-        archive_lines(spark, base_dir), _games(spark, base_dir), _tagged(spark, base_dir),
-    )
+        read_table(spark, base_dir, "archive_files"), read_table(spark, base_dir, "pgn_lines"), archive_lines(spark, base_dir), games, games)
 
 
 def late_games_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -436,6 +438,26 @@ def resolve_player_handles(spark: SparkSession, base_dir: str) -> DataFrame:
     return players.resolve_handles(_tags(spark, base_dir, "white", "black"), read_table(spark, base_dir, "game_exports"))
 
 
+def fill_missing_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive games with missing ratings filled from the player's earlier games. The tags read are written once, as they are used twice."""
+    tags = _tags(spark, base_dir, "white", "black", "white_elo", "black_elo", "game_date", "game_time")
+    return players.fill_missing_ratings(_written(spark, tags, "stated_ratings"))
+
+
+def player_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A profile of each player over the published games, all spellings of a handle together."""
+    names = _written(spark, resolve_player_handles(spark, base_dir), "player_names")
+    return players.profiles(build_games_warehouse(spark, base_dir), names)
+
+
+def league_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The final table of each season in the league's results files, copies of a game counting once."""
+    # No file is listed as wrapped, so all are read as plain PGN.
+    plain = spark.createDataFrame([], "file_id bigint, wrapper string")
+    tagged = G.archive_games_with_tags(read_table(spark, base_dir, "league_lines"), plain)
+    return league.season_tables(Q.first_copies(tagged))
+
+
 # ---------------------------------------------------------------- published tables and running results
 
 def build_games_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -469,3 +491,10 @@ def stream_player_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_daily_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.current_result(spark, _load_archives(spark, base_dir, loads.DAILY_COUNTS), loads.DAILY_COUNTS)
+
+
+def stream_corrected_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every player's record after all exports have arrived, a game counting as its latest export says."""
+    root = new_output_dir(spark, "corrected_scores")
+    corrected_scores.start(spark, table_path(base_dir, "game_exports"), root).awaitTermination()
+    return corrected_scores.current_records(spark, root)

@@ -39,6 +39,16 @@ def folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{r.folder}" for r in log(spark, root).select("number", "folder").orderBy("number").collect()]
 
 
+def parts(spark: SparkSession, folders: list[str], name: str, every: int) -> DataFrame | None:
+    """What these commits have written under ``name``; None before the first.
+
+    Each commit adds a part. Every so many commits, one also holds the sum so far, as ``name``_total, which stands for the parts before.
+    """
+    summed = len(folders) // every * every
+    paths = [f"{f}/{name}" for f in folders[summed:]] + ([f"{folders[summed - 1]}/{name}_total"] if summed else [])
+    return spark.read.parquet(*paths) if paths else None
+
+
 def commit(spark: SparkSession, root: str, number: int, folder: str, inputs: str | None = None,
            files: list[int] | None = None) -> None:
     """Add commit ``number``. Fails if another job has written a commit of that number in the meantime."""

@@ -68,13 +68,6 @@ def _totals(parts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])
 
 
-def _counts(spark: SparkSession, folders: list[str]) -> DataFrame | None:
-    """The counts behind the running result after these commits: the latest sum, and those added since."""
-    summed = len(folders) // COMPACT_EVERY * COMPACT_EVERY
-    paths = [f"{f}/tally" for f in folders[summed:]] + ([f"{folders[summed - 1]}/total"] if summed else [])
-    return spark.read.parquet(*paths) if paths else None
-
-
 def load_arrived(spark: SparkSession, root: str, files: DataFrame, lines: DataFrame, load: Load, files_at_once: int = 64) -> int:
     """Load the archive files of ``files`` that are not in the log under ``root`` yet; return the number of commits.
 
@@ -96,8 +89,8 @@ def load_arrived(spark: SparkSession, root: str, files: DataFrame, lines: DataFr
         if load.tally:
             load.tally(spark.read.parquet(f"{path}/games")).write.parquet(f"{path}/tally")
             if (len(folders) + 1) % COMPACT_EVERY == 0:
-                parts, added = _counts(spark, folders), spark.read.parquet(f"{path}/tally")
-                _totals(parts.unionByName(added) if parts else added, load.keys).write.parquet(f"{path}/total")
+                parts, added = commits.parts(spark, folders, "tally", COMPACT_EVERY), spark.read.parquet(f"{path}/tally")
+                _totals(parts.unionByName(added) if parts else added, load.keys).write.parquet(f"{path}/tally_total")
         commits.commit(spark, root, len(folders), folder, files=ids)
         made += 1
 
@@ -124,7 +117,7 @@ def loaded_games(spark: SparkSession, root: str) -> DataFrame:
 
 def current_result(spark: SparkSession, root: str, load: Load) -> DataFrame:
     """The running result of all committed loads, of which there must be one."""
-    return _totals(_counts(spark, commits.folders(spark, root)), load.keys)
+    return _totals(commits.parts(spark, commits.folders(spark, root), "tally", COMPACT_EVERY), load.keys)
 
 
 # Reference SQL (DuckDB) of the daily counts, over the games CTE.

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("pgn_lines", "archive_files", "game_exports", "annotation_lines", "documents")
+TABLES = ("pgn_lines", "archive_files", "game_exports", "annotation_lines", "documents", "league_lines")
 
 
 def duck(base_dir: str):

@@ -9,11 +9,13 @@ import pytest
 from gambit.operators import games as G
 from gambit.plans import jobs as J
 from gambit.plans import line_jobs as LJ
+from gambit.plans import league, players
 from gambit.plans import quality as Q
 from gambit.plans import reports as R
 from gambit.plans import warehouse as W
 from gambit.sources import exports as X
 from gambit.streaming import archive_loads as S
+from gambit.streaming import corrected_scores
 from tests.compare import assert_same, duck
 
 CTE = G.GAMES_REFERENCE_CTE
@@ -39,6 +41,9 @@ CASES = {
     "outcome_share_exports": X.MERGED_EXPORTS_CTE + J.OUTCOME_SHARE_QUERY,
     "ply_distribution_exports": X.MERGED_EXPORTS_CTE + J.PLY_DISTRIBUTION_QUERY,
     "player_rates_exports": X.MERGED_EXPORTS_CTE + J.PLAYER_RATES_ALL_QUERY,
+    "fill_missing_ratings": CTE + players.FILL_MISSING_RATINGS_QUERY,
+    "league_table": league.LEAGUE_TABLE_SQL,
+    "stream_corrected_scores": corrected_scores.CORRECTED_SCORES_SQL,
     "write_kv_text": SHARE_LINES,
     "write_games_pgn": CTE + "SELECT white, black, result, ply FROM games",
 }
@@ -63,7 +68,8 @@ CASES["approx_top_words"] = ("SELECT word, n AS n_est FROM (" + J.WORD_COUNT_SQL
 # nulls, repeated rows and repeated keys.
 CORE = ["normalize_archives", "read_games", "games_with_tags", "outcome_counts", "outcome_share",
         "player_rates_finished", "ply_distribution", "player_rates_all", "merge_game_exports",
-        "player_rates_all_as_written", "outcome_counts_as_written", "dedupe_games", "file_ingest_summary"]
+        "player_rates_all_as_written", "outcome_counts_as_written", "dedupe_games", "file_ingest_summary",
+        "fill_missing_ratings", "league_table", "stream_corrected_scores"]
 PARAMS = [("sf0.001", n) for n in sorted(CASES)] + [("odd", n) for n in CORE]
 
 
