@@ -143,40 +143,44 @@ def pair_scores(games: DataFrame) -> DataFrame:
     return fin.groupBy("white", "black").agg(F.count(F.lit(1)).alias("n"), F.sum(_white_score()).alias("wp"))
 
 
-def bradley_terry(pairs: DataFrame, rounds: int = 25, prior_games: float = 2.0) -> DataFrame:
-    """Fit strengths g_p with P(p scores against q) = g_p / (g_p + g_q) by minorize-maximize.
+def bradley_terry(pairs: DataFrame, tolerance: float = 0.5, prior_games: float = 2.0, max_rounds: int = 200) -> DataFrame:
+    """Fit strengths g_p with P(p scores against q) = g_p / (g_p + g_q), until no rating moves by more than ``tolerance`` points.
 
-    Hunter, "MM algorithms for generalized Bradley-Terry models" (Ann. Stat.
-    2004): g_i <- W_i / sum_j n_ij / (g_i + g_j). Draws count half a point to each
-    side. Every player also gets ``prior_games`` virtual games scored half
-    against a reference of strength 1, which keeps unbeaten or winless players
+    Newman, "Efficient computation of rankings from pairwise comparisons" (JMLR 2023): with w_ij the points of i against j,
+    g_i <- sum_j w_ij g_j / (g_i + g_j) over sum_j w_ji / (g_i + g_j), which takes a fraction of the rounds of the
+    older minorize-maximize rule to the same strengths. Draws count half a point to each side. Every player also gets
+    ``prior_games`` virtual games scored half against a reference of strength 1, which keeps unbeaten or winless players
     finite. Returns (player, strength, games).
     """
-    spark = pairs.sparkSession
     sides = pairs.select(F.col("white").alias("p"), F.col("black").alias("q"), "n", F.col("wp").alias("pts")).unionByName(
         pairs.select(F.col("black").alias("p"), F.col("white").alias("q"), "n", (F.col("n") - F.col("wp")).alias("pts")))
-    sides, _ = fs.materialize(sides, "bt-sides")
-    wins, _ = fs.materialize(sides.groupBy("p").agg(F.sum("pts").alias("w"), F.sum("n").alias("games")), "bt-wins")
-    g, g_path = wins.select("p", F.lit(1.0).alias("g")), None
-    half = prior_games / 2.0
-    for _ in range(rounds):
+    sides, sides_path = fs.materialize(sides, "bt-sides")
+    g, path = sides.select("p").distinct().withColumn("g", F.lit(1.0)), None
+    prior = F.lit(prior_games / 2) / (F.col("gp") + 1)
+    both = F.col("gp") + F.col("gq")
+    for _ in range(max_rounds):
         gp = g.select("p", F.col("g").alias("gp"))
         gq = g.select(F.col("p").alias("q"), F.col("g").alias("gq"))
-        denom = (sides.join(gp, "p").join(gq, "q")
-                 .groupBy("p").agg(F.sum(F.col("n") / (F.col("gp") + F.col("gq"))).alias("d")))
-        g_next, next_path = fs.materialize(
-            wins.join(denom, "p").join(gp, "p")
-            .select("p", ((F.col("w") + half) / (F.col("d") + prior_games / (F.col("gp") + 1.0))).alias("g")),
-            "bt-strength")
-        if g_path:
-            fs.delete_own(spark, g_path)
-        g, g_path = g_next, next_path
-    return g.join(wins, "p").select(F.col("p").alias("player"), F.col("g").alias("strength"), "games")
-
-
-def player_strength_ratings(games: DataFrame, rounds: int = 25) -> DataFrame:
+        sums = sides.join(gp, "p").join(gq, "q").groupBy("p").agg(
+            F.max("gp").alias("gp"), F.sum("n").alias("games"),
+            F.sum(F.col("pts") * F.col("gq") / both).alias("won"), F.sum((F.col("n") - F.col("pts")) / both).alias("lost"))
+        g, next_path = fs.materialize(
+            sums.select("p", "games", "gp", ((F.col("won") + prior) / (F.col("lost") + prior)).alias("g")), "bt-strength")
+        if path:
+            fs.delete_own(g.sparkSession, path)
+        path = next_path
+        moved = g.agg(F.max(F.abs(F.log10(F.col("g") / F.col("gp")))) * 400).first()[0]
+        if moved is None or moved <= tolerance:
+            break
+    else:
+        raise RuntimeError(f"ratings still move by {moved:.2f} points after {max_rounds} rounds")
+    fs.delete_own(g.sparkSession, sides_path)
+    return g.select(F.col("p").alias("player"), F.col("g").alias("strength"), "games")
+
+
+def player_strength_ratings(games: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """(player, rating, games): Bradley-Terry strengths on the Elo scale, 1500 + 400 log10(strength)."""
-    bt = bradley_terry(pair_scores(games), rounds)
+    bt = bradley_terry(pair_scores(games), tolerance)
     return bt.select("player", (F.lit(1500.0) + F.lit(400.0) * F.log10("strength")).alias("rating"), "games")
 
 

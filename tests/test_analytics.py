@@ -92,13 +92,26 @@ def _rated_games(spark, n=3000, seed=11):
 
 def test_strength_ratings_order_players_like_their_true_strength(spark):
     games, strength = _rated_games(spark)
-    fitted = {r.player: r.rating for r in A.player_strength_ratings(games, rounds=30).collect()}
+    fitted = {r.player: r.rating for r in A.player_strength_ratings(games).collect()}
     names = sorted(strength)
     agree = sum((strength[a] > strength[b]) == (fitted[a] > fitted[b])
                 for i, a in enumerate(names) for b in names[i + 1:])
     assert agree / (len(names) * (len(names) - 1) / 2) > 0.85
 
 
+def test_strength_ratings_predict_each_players_points(spark):
+    # At the best fit, a player's points are those expected from the ratings, with the two virtual games counted in.
+    games, _ = _rated_games(spark)
+    fitted = {r.player: 10 ** ((r.rating - 1500) / 400) for r in A.player_strength_ratings(games, tolerance=0.01).collect()}
+    left = {p: 1 - 2 * g / (g + 1) for p, g in fitted.items()}
+    for r in games.collect():
+        score = {"1-0": 1.0, "0-1": 0.0}.get(r.result, 0.5) - fitted[r.white] / (fitted[r.white] + fitted[r.black])
+        left[r.white] += score
+        left[r.black] -= score
+    assert max(map(abs, left.values())) < 0.05
+    assert A.player_strength_ratings(games.where("false")).collect() == []
+
+
 def _one_by_one(rows):
     rating, games = {}, {}
     for r in rows:
