@@ -60,7 +60,8 @@ def find_leaks(
     """(key, item_key, containment) for each document and item of which it holds enough shingles of `size` words.
 
     Upper and lower case count as equal. Items without words, NULL texts among them, are in no document. Items with
-    equal texts are reported each. Rows with a NULL key take no part; extra columns are ignored.
+    equal texts are reported each. An item of fewer than `size` words is found only in documents of exactly these words, not
+    inside longer ones. Rows with a NULL key take no part; extra columns are ignored.
     """
     wanted = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).where("item is not null")
     items, _ = fs.materialize(shingled(wanted, size).distinct(), "benchmark_shingles")
