@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,11 +36,11 @@ def round_half_up(x: Column | str, places: int = 2) -> Column:
 
 
 def pack_fields(cols: list[Column | str], sep: str) -> Column:
-    """Join values into one text field with ``sep`` (tab or space separated output)."""
-    return F.concat_ws(sep, *[_col(c).cast("string") for c in cols])
+    """Join values into one text field with ``sep`` (tab or space separated output); NULL gives an empty field."""
+    return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])
 
 
 def unpack_fields(text: Column | str, sep: str, types: list[str]) -> list[Column]:
     """Inverse of ``pack_fields``: split and parse each field; unparsable fields are NULL."""
-    parts = F.split(_col(text), sep)
+    parts = F.split(_col(text), re.escape(sep), -1)
     return [F.try_element_at(parts, F.lit(i + 1)).try_cast(t) for i, t in enumerate(types)]

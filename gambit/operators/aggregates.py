@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gambit.functions.format import round_half_up
-
 
 def count_by_key(df: DataFrame, keys: Sequence[str | Column], name: str = "n") -> DataFrame:
     """Grouped row count; keys that never occur get no row."""
@@ -76,11 +74,3 @@ def outcome_rates(tally: DataFrame, over: str = "finished") -> DataFrame:
              for c, r in (("wins", "win_rate"), ("losses", "loss_rate"), ("draws", "draw_rate"))]
     keys = [c for c in tally.columns if c not in ("games", "wins", "losses", "draws")]
     return keyed.select(*keys, *rates)
-
-
-def rounded_rates(rates: DataFrame, places: int = 2) -> DataFrame:
-    """Round the three rate columns half up."""
-    out = rates
-    for c in ("win_rate", "loss_rate", "draw_rate"):
-        out = out.withColumn(c, round_half_up(c, places))
-    return out

@@ -39,24 +39,6 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_small_text(spark: SparkSession, path: str) -> str | None:
-    """Content of a small UTF-8 file, or None if it does not exist."""
-    fs, p, jvm = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(str(line))
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs keep their state under it."""
     root = spark.conf.get("spark.checkpoint.dir", None)

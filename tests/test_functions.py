@@ -1,6 +1,8 @@
 
-from gambit.functions.format import format_decimal, format_percent, round_half_up
+from gambit.functions.format import format_decimal, format_percent, pack_fields, round_half_up, unpack_fields
+from gambit.functions.outcomes import encode_outcome, player_key
 from gambit.functions.text import delimited_pieces, digits_to_int, java_trim, word_array
+from gambit.operators.aggregates import count_total, sum_vectors
 
 
 def test_format_decimal_rounds_binary_value_half_even(spark):
@@ -76,3 +78,21 @@ def test_apply_sized_conf_keeps_user_settings(spark, tmp_path):
     applied = apply_sized_conf(spark, str(tmp_path))
     assert "spark.sql.shuffle.partitions" not in applied
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_packed_fields_read_back(spark):
+    rows = [("a b", 1, 0.5), (None, None, 2.0), ("", 7, None)]
+    df = spark.createDataFrame(rows, "name string, n int, x double")
+    for sep in ("\t", "|"):
+        packed = df.select(pack_fields(["name", "n", "x"], sep).alias("line"))
+        found = packed.select(*unpack_fields("line", sep, ["string", "int", "double"])).collect()
+        assert [tuple(r) for r in found] == [(name or "", n, x) for name, n, x in rows]
+
+
+def test_outcome_vectors_add_up_per_player_and_colour(spark):
+    rows = [("ann", "white", "win"), ("ann", "white", "draw"), ("ann", "black", "loss"), ("ann", "white", "win")]
+    df = spark.createDataFrame(rows, "player string, colour string, outcome string")
+    keyed = df.select(player_key("player", "colour").alias("key"), encode_outcome("outcome", "vector").alias("v"), encode_outcome("outcome").alias("s"))
+    assert {r.key: r.sums for r in sum_vectors(keyed, ["key"], "v").collect()} == {"ann white": [2, 0, 1], "ann black": [0, 1, 0]}
+    assert [r.s for r in keyed.collect()] == [1.0, 0.5, 0.0, 1.0]
+    assert [tuple(r) for r in count_total(df).collect()] == [(4,)]
