@@ -111,6 +111,16 @@ def test_byte_repeats_match_a_plain_search(docs, nothing):
     assert byte_repeats.remove_repeats(nothing).count() == 0
 
 
+def test_byte_repeats_broadcast_no_table_that_grows_with_the_corpus(spark, monkeypatch):
+    draw, sent, send = random.Random(4), [], byte_repeats.F.broadcast
+    long, often = ("".join(draw.choices("abcdefghij", k=n)) for n in (60_000, 150))  # random letters, made up for the test
+    rows = spark.createDataFrame([(i, long if i < 2 else often) for i in range(40)], "doc_id bigint, text string")
+    monkeypatch.setattr(byte_repeats.F, "broadcast", lambda frame: sent.append(frame.count()) or send(frame))
+    found = byte_repeats.remove_repeats(rows, length=100, gram=40)
+    assert all(r.repeats.n_removed == len(r.text) for r in found.collect())
+    assert sent and max(sent) < 1000
+
+
 def test_byte_repeats_around_a_passage_that_many_texts_hold(spark, docs):
     assert by_id(byte_repeats.remove_repeats(docs, length=100, gram=40, most_compared=1)) == by_id(byte_repeats.remove_repeats(docs, length=100, gram=40))
     draw = random.Random(8)
