@@ -96,6 +96,15 @@ def test_archive_files_load_in_upload_order_exactly_once(spark, archive, scratch
     assert rows(loads.current_result(spark, scratch, loads.OUTCOME_COUNTS)) == rows(jobs.outcome_counts(games))
 
 
+def test_files_that_wait_are_parsed_in_one_pass_and_committed_in_turn(spark, archive, scratch):
+    lines, files = archive
+    passes = []
+    load = loads.Load(lambda new, known: passes.append(1) or archive_games(new, known), loads.outcome_tally, ("outcome",))
+    assert loads.load_arrived(spark, scratch, files, lines, load, files_at_once=1) == 7 and len(passes) == 1
+    assert [r.files for r in commits.log(spark, scratch).orderBy("number").collect()] == [[6], [4], [5], [2], [3], [0], [1]]
+    assert rows(loads.current_result(spark, scratch, load)) == rows(jobs.outcome_counts(archive_games(lines, files)))
+
+
 def test_tags_can_be_read_without_the_rest_of_the_games(spark, archive):
     lines, files = archive
     found = archive_game_tags(lines, ["white", "result", "game_date"], files)
