@@ -105,6 +105,20 @@ def test_files_that_wait_are_parsed_in_one_pass_and_committed_in_turn(spark, arc
     assert rows(loads.current_result(spark, scratch, load)) == rows(jobs.outcome_counts(archive_games(lines, files)))
 
 
+def test_late_games_count_for_their_own_day(spark, scratch):
+    # Invented games; the second file arrives later with games of an earlier day.
+    days = {1: ["2025.03.02", "2025.03.02"], 2: ["2025.01.05", "2025.03.02"]}
+    texts = {f: [v for d in found for v in ('[Event "e"]', f'[Date "{d}"]', '[Result "1-0"]', "")] for f, found in days.items()}
+    lines = spark.createDataFrame([r for f, text in texts.items() for r in as_rows(f, text)], LINES)
+    noon = datetime.datetime(2025, 4, 1, 12)
+    files = spark.createDataFrame([(f, "pgn", noon + datetime.timedelta(f)) for f in days], "file_id bigint, wrapper string, uploaded_at timestamp_ntz")
+    passes = []
+    load = loads.Load(lambda *tables: passes.append(1) or loads.DAILY_COUNTS.games(*tables), loads.daily_tally, ("day", "outcome"))
+    assert loads.load_arrived(spark, scratch, files, lines, load, files_at_once=1) == 2 and len(passes) == 1
+    assert rows(loads.current_result(spark, scratch, load)) == Counter(
+        {(datetime.date(2025, 1, 5), "White", 1): 1, (datetime.date(2025, 3, 2), "White", 3): 1})
+
+
 def test_tags_can_be_read_without_the_rest_of_the_games(spark, archive):
     lines, files = archive
     found = archive_game_tags(lines, ["white", "result", "game_date"], files)
