@@ -1,13 +1,17 @@
-"""A convolutional text classifier for toxicity, trained in numpy.
+"""A convolutional text classifier for toxicity, trained by several learners whose weights are averaged.
 
 A word's vector is the sum of hashed embeddings of the word itself and of its beginnings, since insults are inflected
 and compounded. Filters over one, two and three neighbouring words give their strongest
 response anywhere in the text, and a logistic layer weighs these responses. Filters see the text only.
 Thresholds for flagging are then set for each language on examples that the training didn't use.
+
+Every labelled text takes part: Spark counts which words go with which label, deals the texts to the learners,
+and averages what these have changed. The driver holds one model, whose size is fixed.
 """
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -18,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gambit.llm.texts import blobs
+from gambit.sources import fs
 
 BUCKETS = 1 << 17
 #: Bytes of a word that are hashed: beginnings, which stand for its stem, and the whole word.
@@ -25,6 +30,11 @@ BEGINNINGS = (6, 8, None)
 WIDTHS = (1, 2, 3)
 #: Words that are scored at once.
 WORDS_AT_ONCE = 1 << 15
+#: Texts that one learner gets at least, and learners at most; more texts make each learner's share longer.
+LEARNER_TEXTS = 4000
+MOST_LEARNERS = 64
+#: A learner goes over this many words again and again before it takes the next ones.
+WORDS_IN_BLOCK = 1 << 20
 _PUNCTUATION = bytes(range(0x21, 0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + b"{|}~"
 _SPACED = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 
@@ -62,6 +72,20 @@ class Classifier:
         made = [draw.normal(0, (2 / (s[0] * size)) ** 0.5, s).astype(np.float32) for s in shapes]
         return cls(table, made, np.full(filters * len(WIDTHS), 0.1, np.float32), np.zeros(1, np.float32))
 
+    def parts(self) -> list[np.ndarray]:
+        return [self.embeddings, *self.filters, self.weights, self.bias]
+
+    def rows(self) -> np.ndarray:
+        """All weights as rows of the embeddings' size, the embeddings first; the last row is filled up with zeros."""
+        rest, size = np.concatenate([p.ravel() for p in self.parts()[1:]]), self.embeddings.shape[1]
+        return np.concatenate([self.embeddings, np.pad(rest, (0, -len(rest) % size)).reshape(-1, size)])
+
+    def take(self, rows: np.ndarray) -> None:
+        """Set all weights from such rows."""
+        self.embeddings[:], rest = rows[:BUCKETS], rows[BUCKETS:].ravel()
+        for part in self.parts()[1:]:
+            part[...], rest = rest[: part.size].reshape(part.shape), rest[part.size :]
+
     def responses(self, buckets: np.ndarray) -> np.ndarray:
         """Response of each filter at each place (place, filter), without the last places, where wide filters don't fit."""
         vectors = sum(self.embeddings[column] for column in buckets.T)
@@ -81,16 +105,12 @@ class Classifier:
             strongest[whose[heads]] = np.maximum(strongest[whose[heads]], np.maximum.reduceat(part, heads))
         return 1 / (1 + np.exp(-(np.maximum(strongest, 0) @ self.weights + self.bias)))
 
-    def start_from(self, texts: list[np.ndarray], labels: np.ndarray, least: float = 3.0) -> None:
+    def start_from(self, counts: np.ndarray, totals: np.ndarray, least: float = 3.0) -> None:
         """Give the first dimension of each bucket its association with label 1, and let one filter pass it on.
 
-        The association is how many standard deviations apart the shares of texts with the bucket are under the
-        two labels, less `least`. From random values, a filter would seldom respond most to the word that matters.
+        `counts` says how many texts of each label have the bucket, of `totals` texts. The association is how many standard
+        deviations apart these shares are, less `least`. From random values, a filter would seldom respond most to the word that matters.
         """
-        counts = np.zeros((2, BUCKETS))
-        for text, label in zip(texts, labels, strict=True):
-            counts[int(label), np.unique(text)] += 1
-        totals = np.array([(labels == 0).sum(), (labels == 1).sum()])
         if not totals.all():
             return
         share = np.clip(counts.sum(0) / totals.sum(), 1e-9, 1 - 1e-9)
@@ -100,13 +120,13 @@ class Classifier:
         self.filters[0][0, :, 0] = 0
         self.filters[0][0, 0, 0] = self.weights[0] = 1
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, rate: float = 0.05, seed: int = 7) -> None:
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, squares: list[np.ndarray], epochs: int = 8, rate: float = 0.05, seed: int = 7) -> None:
         """Train by stochastic gradient descent with a step size for each weight (Adagrad).
 
         Only the place of a filter's strongest response has a gradient, so a long text costs no more than its forward pass.
+        `squares` are the sums of squared gradients so far, which go on with the next texts.
         """
-        parts = [self.embeddings, *self.filters, self.weights, self.bias]
-        squares = [np.full_like(p, 0.01) for p in parts]
+        parts = self.parts()
         per_width, draw = self.filters[0].shape[2], np.random.default_rng(seed)
 
         def step(which: int, at: tuple | slice, gradient: np.ndarray) -> None:
@@ -138,42 +158,85 @@ class Classifier:
                 step(0, np.array([*changes], np.int64), np.array([*changes.values()], np.float32).reshape(-1, self.embeddings.shape[1]))
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap between scores at which the F1 measure of flagging is highest."""
+def best_threshold(scores: np.ndarray, hits: np.ndarray, texts: np.ndarray) -> float:
+    """The middle of the gap between scores at which the F1 measure of flagging is highest.
+
+    For each different score, `texts` is the number of texts that have it, and `hits` that of the toxic ones among them.
+    """
     order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    measure = 2 * hits / (np.arange(len(order)) + 1 + labels.sum())
+    measure = 2 * np.cumsum(hits[order]) / (np.cumsum(texts[order]) + hits.sum())
     at = int(measure.argmax())
     below = scores[order[at + 1]] if at + 1 < len(order) else 0.0
     return float((scores[order[at]] + below) / 2)
 
 
-def train(sample: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", least_positive: int = 20) -> Classifier:
-    """Fit a classifier on the driver on a bounded sample of labelled texts, and calibrate a threshold for each language.
-
-    Every fifth example is left for the thresholds. Languages with fewer than `least_positive` toxic
-    examples among these, and unknown ones, share the threshold of all languages, or 0.5 without any toxic example.
-    An empty sample gives the untrained model.
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each label have each bucket; bucket -1 counts all texts."""
+    counts = np.zeros((2, BUCKETS + 1), np.int64)
+    for batch in batches:
+        for text, label in zip(blobs(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+            counts[int(label > 0), np.unique(word_buckets(text))] += 1
+            counts[int(label > 0), -1] += 1
+    labels, buckets = np.nonzero(counts)
+    numbers = [labels, np.where(buckets == BUCKETS, -1, buckets), counts[labels, buckets]]
+    yield pa.RecordBatch.from_arrays([pa.array(n, pa.int64()) for n in numbers], names=["label", "bucket", "n"])
+
+
+def _learn(batches: Iterator[pa.RecordBatch], start: Classifier) -> Iterator[pa.RecordBatch]:
+    """Train on the texts of one task, block by block, and give the rows of weights that have changed."""
+    model, texts, labels, words = copy.deepcopy(start), [], [], 0
+    squares = [np.full_like(p, 0.01) for p in model.parts()]
+    for batch in batches:
+        for text, label in zip(blobs(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+            texts.append(word_buckets(text))
+            labels.append(label)
+            words += len(texts[-1])
+            if words > WORDS_IN_BLOCK:
+                model.fit(texts, np.array(labels, np.float32), squares)
+                texts, labels, words = [], [], 0
+    if texts:
+        model.fit(texts, np.array(labels, np.float32), squares)
+    rows = model.rows()
+    changed = np.flatnonzero((rows != start.rows()).any(1))
+    columns = [pa.array(changed, pa.int64()), *[pa.array(c) for c in rows[changed].T]]
+    yield pa.RecordBatch.from_arrays(columns, names=["row", *[f"w{i}" for i in range(rows.shape[1])]])
+
+
+def train(examples: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", least_positive: int = 20) -> Classifier:
+    """Fit a classifier on all labelled texts, and calibrate a threshold for each language.
+
+    About every fifth text, by its hash, is left for the thresholds, which are set on scores of four digits. Languages with fewer than
+    `least_positive` toxic examples among these, and unknown ones, share the threshold of all languages, or 0.5 without any toxic
+    example. Without examples, the model stays untrained. A weight that several learners have changed becomes the mean of theirs.
     """
-    texts, labels, langs = [], [], []
-    for row in sample.select(text, label, lang).orderBy(F.xxhash64(text), label).toLocalIterator():
-        texts.append(word_buckets((row[0] or "").encode()))
-        labels.append(row[1])
-        langs.append(row[2])
-    model, truth = Classifier.new(), np.array(labels, np.float32)
-    if not texts:
+    model = Classifier.new()
+    examples, _ = fs.materialize(examples.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(lang).alias("lang")), "examples")
+    apart = F.pmod(F.xxhash64("text"), F.lit(5)) == 4
+    used = examples.where(~apart).select("text", "label")
+    counted = used.mapInArrow(_count, "label bigint, bucket bigint, n bigint").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    labels, buckets, n = (c.to_numpy() for c in counted.columns)
+    counts = np.zeros((2, BUCKETS + 1))
+    counts[labels, buckets] = n
+    totals = counts[:, -1]
+    if not totals.any():
         return model
-    apart = np.arange(len(texts)) % 5 == 4
-    used = [t for t, a in zip(texts, apart, strict=True) if not a]
-    model.start_from(used, truth[~apart])
-    model.fit(used, truth[~apart])
-    if truth[apart].any():
-        scores = model.scores([t for t, a in zip(texts, apart, strict=True) if a])
-        spoken, truth = np.array([str(x) for x in langs])[apart], truth[apart]
-        model.thresholds[""] = best_threshold(scores, truth)
-        for one in {x for x in langs if x}:
-            if truth[spoken == one].sum() >= least_positive:
-                model.thresholds[one] = best_threshold(scores[spoken == one], truth[spoken == one])
+    model.start_from(counts[:, :-1], totals)
+    learners = int(min(max(totals.sum() // LEARNER_TEXTS, 1), MOST_LEARNERS))
+    rows, shared = model.rows(), examples.sparkSession.sparkContext.broadcast(model)
+    names = [f"w{i}" for i in range(rows.shape[1])]
+    learned = used.repartition(learners).mapInArrow(lambda b: _learn(b, shared.value), "row bigint, " + ", ".join(f"{w} float" for w in names))
+    means = learned.groupBy("row").agg(*[F.avg(w).cast("float").alias(w) for w in names]).toArrow()
+    rows[means.column(0).to_numpy()] = np.column_stack([c.to_numpy() for c in means.columns[1:]])
+    model.take(rows)
+    scored = score(examples.where(apart), model).groupBy("lang", F.round("score", 4).alias("score"))
+    found = scored.agg(F.sum("label").alias("hits"), F.count("label").alias("texts")).toArrow()
+    spoken, (scores, hits, texts) = np.array(found.column(0).to_pylist(), object), (c.to_numpy() for c in found.columns[1:])
+    if hits.sum():
+        model.thresholds[""] = best_threshold(scores, hits, texts)
+        for one in {x for x in spoken if x}:
+            own = spoken == one
+            if hits[own].sum() >= least_positive:
+                model.thresholds[one] = best_threshold(scores[own], hits[own], texts[own])
     return model
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from gambit.llm import bpe, byte_repeats, compression_bands, contamination, passages, quality_rules, simhash, toxicity, url_filter
+from gambit.llm import bpe, byte_repeats, compression_bands, contamination, labels, passages, quality_rules, simhash, toxicity, url_filter
 from gambit.llm.simple8b import pack, unpack
 from gambit.llm.suffix_order import suffix_array
 from gambit.llm.texts import Remembered
@@ -254,6 +254,19 @@ def test_toxicity_learns_a_word(spark, nothing):
     assert toxicity.score(nothing, empty).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Invented stand-ins for toxic words: the second one occurs in few of many texts.
+    texts_ = [(i, f"word{i % 300} " + ("dreadful" if i % 2 else "lovely")) for i in range(9000)]
+    texts_ += [(9000 + i, f"word{i} beastly") for i in range(60)]
+    docs = spark.createDataFrame(texts_, "doc_id bigint, text string").selectExpr("*", "'en' as lang")
+    known = docs.selectExpr("doc_id", "int(text like '%dreadful' or text like '%beastly') as toxic")
+    rows = labels.training_rows(docs, known, "toxic", ["text", "lang"])
+    assert rows.count() == known.where(~labels.held_out(known.doc_id)).count()
+    model = toxicity.train(rows)
+    new = spark.createDataFrame([("some beastly thing",), ("some lovely thing",), ("some dreadful thing",)], "text string")
+    assert [r.score >= 0.5 for r in toxicity.score(new, model).collect()] == [True, False, True]
+
+
 def test_quality_rules_learn_a_statistic(spark, nothing):
     rows = labelled(spark, "### $$$ ||| " * 9, "quiet")  # label 0 has symbols
     model = quality_rules.fit(rows.where("doc_id < 300"), label="label")
