@@ -21,7 +21,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.llm.texts import Remembered, blobs
+from gambit.llm.texts import Remembered, blobs, in_parts
 
 #: The pieces that byte-level vocabularies of this kind merge within: contractions, letters, digits, other signs, space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -118,27 +118,25 @@ class Vocabulary(TokenBytes):
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece, from the unique last token of each of its prefixes."""
-        signs = piece.encode("utf-8", "surrogatepass").decode("latin-1")
+        signs = piece if piece.isascii() else piece.encode("utf-8", "surrogatepass").decode("latin-1")
         if signs in self.tokens:
             return [self.tokens[signs]]
-        last, start = [-1] * len(signs), [-1] * len(signs)
-        fits = self._fits
+        last, fits = [-1] * len(signs), self._fits
         for end, (length, token) in self.automaton.iter(signs):
-            if last[end] < 0:
-                before = end - length
-                if before >= 0 and not fits[last[before] << 32 | token]:
-                    continue
-                last[end], start[end] = token, before
+            if last[end] < 0 and (end < length or fits[last[end - length] << 32 | token]):
+                last[end] = token
         found, at = [], len(signs) - 1
         while at >= 0:
             found.append(last[at])
-            at = start[at]
+            at -= len(self.bytes[last[at]])
         return found[::-1]
 
     def _encode_word(self, word: str) -> bytes:
-        pieces = PIECES.findall(word)
-        if len(pieces) > 1:
-            return b"".join(map(self._words.__getitem__, pieces))
+        # ASCII letters, with or without a space before them, are one piece.
+        if not (word.isascii() and word.removeprefix(" ").isalpha()):
+            pieces = PIECES.findall(word)
+            if len(pieces) > 1:
+                return b"".join(map(self._words.__getitem__, pieces))
         return array("I", self.encode_piece(word)).tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -183,7 +181,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _load(Vocabulary, content)
         for texts in batches:
-            yield pa.array([words.encode(t.decode()) for t in blobs(texts)], pa.binary())
+            yield from in_parts((words.encode(t.decode()) for t in blobs(texts)), pa.binary())
         words.forget()  # the worker may serve other steps next
 
     return docs.withColumn(into, F.arrow_udf(run, "binary").asNondeterministic()(F.col(text)))
@@ -196,6 +194,6 @@ def decode(frame: DataFrame, vocabulary: str, ids: str = "ids", into: str = "dec
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _load(TokenBytes, content)
         for column in batches:
-            yield pa.array([tokens.decode(np.frombuffer(i, "<u4")) for i in blobs(column)], pa.string())
+            yield from in_parts((tokens.decode(np.frombuffer(i, "<u4")) for i in blobs(column)), pa.string())
 
     return frame.withColumn(into, F.arrow_udf(run, "string").asNondeterministic()(F.col(ids)))

@@ -8,13 +8,14 @@ import json
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from gambit.llm import bpe, byte_repeats, compression_bands, contamination, labels, passages, quality_rules, simhash, toxicity, url_filter
 from gambit.llm.simple8b import pack, unpack
 from gambit.llm.suffix_order import suffix_array
-from gambit.llm.texts import Remembered
+from gambit.llm.texts import Remembered, in_parts
 from gambit.llm.url_filter import Rule
 
 SCHEMA = "doc_id bigint, text string, runs string, key string"
@@ -290,3 +291,10 @@ def test_bpe_on_a_small_vocabulary(spark, docs, tmp_path):
         assert row.decoded == (row.text or "")
     own = bpe.Vocabulary(path.read_text())
     assert np.frombuffer(own.encode("w1<|stop|> w1111  w22 "), "<u4").tolist() == library.encode("w1<|stop|> w1111  w22 ").ids
+
+
+def test_results_for_a_batch_are_passed_on_in_small_parts(monkeypatch):
+    longest, plain = [], pa.array
+    monkeypatch.setattr(pa, "array", lambda values, kind: longest.append(len(values)) or plain(values, kind))
+    parts = list(in_parts((bytes([i % 256]) for i in range(1000)), pa.binary()))
+    assert max(longest) <= 256 and b"".join(v for p in parts for v in p.to_pylist()) == bytes(i % 256 for i in range(1000))
