@@ -210,7 +210,7 @@ def train(examples: DataFrame, text: str = "text", label: str = "toxic", lang: s
     example. Without examples, the model stays untrained. A weight that several learners have changed becomes the mean of theirs.
     """
     model = Classifier.new()
-    examples, _ = fs.materialize(examples.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(lang).alias("lang")), "examples")
+    examples, own = fs.materialize(examples.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(lang).alias("lang")), "examples")
     apart = F.pmod(F.xxhash64("text"), F.lit(5)) == 4
     used = examples.where(~apart).select("text", "label")
     counted = used.mapInArrow(_count, "label bigint, bucket bigint, n bigint").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
@@ -230,6 +230,7 @@ def train(examples: DataFrame, text: str = "text", label: str = "toxic", lang: s
     model.take(rows)
     scored = score(examples.where(apart), model).groupBy("lang", F.round("score", 4).alias("score"))
     found = scored.agg(F.sum("label").alias("hits"), F.count("label").alias("texts")).toArrow()
+    fs.delete_own(examples.sparkSession, own)
     spoken, (scores, hits, texts) = np.array(found.column(0).to_pylist(), object), (c.to_numpy() for c in found.columns[1:])
     if hits.sum():
         model.thresholds[""] = best_threshold(scores, hits, texts)

@@ -298,3 +298,17 @@ def test_results_for_a_batch_are_passed_on_in_small_parts(monkeypatch):
     monkeypatch.setattr(pa, "array", lambda values, kind: longest.append(len(values)) or plain(values, kind))
     parts = list(in_parts((bytes([i % 256]) for i in range(1000)), pa.binary()))
     assert max(longest) <= 256 and b"".join(v for p in parts for v in p.to_pylist()) == bytes(i % 256 for i in range(1000))
+
+
+def test_texts_are_not_shuffled_to_join_few_labels(spark):
+    # With automatic broadcasts off, as for tables whose estimated size is above the limit.
+    docs, marks = spark.range(50).selectExpr("id AS doc_id", "'made up' AS text"), spark.range(0, 50, 2).selectExpr("id AS doc_id", "1 AS toxic")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = labels.training_rows(docs, marks, "toxic", ["text"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert found.count() == marks.where(~labels.held_out(marks.doc_id)).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
