@@ -7,6 +7,8 @@ file: each row holds the keys and lengths of its documents and their ids, packed
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -19,7 +21,6 @@ from tokenizers import Tokenizer
 
 from gambit.llm.simple8b import pack, unpack
 from gambit.llm.texts import Remembered, blobs
-from gambit.sources import fs
 
 #: Ids after which a segment is closed; a longer document still stays whole.
 SEGMENT_IDS = 1 << 20
@@ -31,7 +32,11 @@ _SEGMENT = "part bigint, segment bigint, keys array<bigint>, lengths array<bigin
 
 
 class WordIds:
-    """Ids of words by a tokenizer that drops white space, remembered for words seen lately."""
+    """Ids of words by a tokenizer that drops white space, remembered for words seen lately.
+
+    Many words are ASCII letters with signs after them. Where the tokenizer parts these and only lower-cases the letters, its model
+    gets the letters directly, and the signs are looked up by themselves.
+    """
 
     def __init__(self, content: str, kind: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
@@ -39,21 +44,37 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = Remembered(REMEMBERED, lambda word: self._ids([word])[0])
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(f.ids, self.kind).tobytes() for f in found]
+        self.model, self.parted = self.tokenizer.model, self._parted()
+        self.known = Remembered(REMEMBERED, self._ids)
+
+    def _parted(self) -> re.Pattern | None:
+        """Matches letters and the signs after them, which may be none; None where the tokenizer treats such words in another way."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if not (normalizer and cutter) or any(a.isalnum() for a in added):
+            return None
+        # An apostrophe may belong to the letters after it, and a sign of an added token to that token.
+        signs = [s for s in string.punctuation + string.digits if s not in "'".join(["", *added, ""])]
+        pieces = [p for s in signs for p in (string.ascii_letters, s)]
+        if not signs or [p for p, _ in cutter.pre_tokenize_str(normalizer.normalize_str("".join(pieces)))] != [p.lower() for p in pieces]:
+            return None
+        return re.compile(f"([A-Za-z]+)([{re.escape(''.join(signs))}]*)".encode())
+
+    def _ids(self, word: bytes) -> bytes:
+        found = self.parted and self.parted.fullmatch(word)
+        if not found:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        elif found[2]:
+            return self.known[found[1]] + self.known[found[2]]
+        else:
+            ids = [t.id for t in self.model.tokenize(word.decode().lower())]
+        return np.array(ids, self.kind).tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        words, known = text.split(), self.known
-        new = [w for w in set(words) if w not in known and w not in known.older]
-        for word, ids in zip(new, self._ids(new), strict=True):  # many at once cost less than one by one
-            known.keep(word, ids)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, text.split()))
 
 
-def _segments(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
+def _segments(batches: Iterator[pa.RecordBatch], words: WordIds, end: bytes) -> Iterator[pa.RecordBatch]:
     part, segment = TaskContext.get().partitionId(), 0
     keys, found, count = [], [], 0
 
@@ -62,9 +83,9 @@ def _segments(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.Recor
         return pa.RecordBatch.from_pylist([row])
 
     for batch in batches:
-        for key, ids in zip(batch.column(0).to_pylist(), blobs(batch.column(1)), strict=True):
+        for key, text in zip(batch.column(0).to_pylist(), blobs(batch.column(1)), strict=True):
             keys.append(key)
-            found.append(np.frombuffer(ids, kind))
+            found.append(np.frombuffer(words.encode(text) + end, words.kind))
             count += len(found[-1])
             if count >= SEGMENT_IDS:
                 yield close()
@@ -86,19 +107,16 @@ def write(docs: DataFrame, tokenizer: str, end_id: int, path: str, key: str = "d
     shared = docs.sparkSession.sparkContext.broadcast(content)
     end = np.array([end_id], kind).tobytes()
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordIds(shared.value, kind)
-        for texts in batches:
-            yield pa.array([words.encode(t) + end for t in blobs(texts)], pa.binary())
-
-    encoded = docs.select(F.col(key).cast("bigint").alias("key"), F.arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
-    # Written first: the range partitioning reads its input twice, which would encode all texts twice.
-    rows, own = fs.materialize(encoded, "token_ids")
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
+    # Texts are put in order before they are encoded: the range partitioning reads its input twice.
+    ordered = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key")
     lists = [pa.field(name, pa.list_(pa.int64())) for name in ("keys", "lengths")]
     schema = pa.schema([("part", pa.int64()), ("segment", pa.int64()), *lists, ("ids", pa.binary())])
-    ordered.mapInArrow(lambda batches: (b.cast(schema) for b in _segments(batches, kind)), _SEGMENT).write.parquet(path)
-    fs.delete_own(docs.sparkSession, own)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in _segments(batches, WordIds(shared.value, kind), end):
+            yield segment.cast(schema)
+
+    ordered.mapInArrow(encode, _SEGMENT).write.parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

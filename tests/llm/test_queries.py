@@ -7,9 +7,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
-from gambit.llm import queries
+from gambit.llm import queries, token_files
 
 
 @pytest.fixture()
@@ -42,6 +43,22 @@ def test_token_files_hold_the_library_ids_in_document_order(spark, tables):
         start += len(ids)
 
 
+def test_token_files_write_each_id_once(spark, tables, scratch, monkeypatch):
+    from tokenizers import Tokenizer
+
+    path, name, written, write = f"{scratch}/ids", queries.tokenizer_file("word_bpe_49k.json"), [], DataFrameWriter.parquet
+    library = Tokenizer.from_file(name)
+    # Made up: words with signs, digits, apostrophes and the names of added tokens in them.
+    words = ["The,", "don't", "it's.", "a1b", "Ab12!?", "<|endoftext|>", "x<|endoftext|>y", "É,", "--", "ab'", "'ve", "A_b", "end</w>"]
+    docs = spark.createDataFrame([(i, f"{w} x {w}") for i, w in enumerate(words)], "doc_id bigint, text string")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to, *more: written.append(to) or write(self, to, *more))
+    token_files.write(docs, name, 1, path)
+    assert written == [path]
+    found = {r.key: r.ids_crc32 for r in token_files.read(spark, path).collect()}
+    for i, w in enumerate(words):
+        assert found[i] == zlib.crc32(np.array([*library.encode(f"{w} x {w}", add_special_tokens=False).ids, 1], "<u4").tobytes())
+
+
 COLUMNS = {
     "toxicity_scores": ["doc_id", "held_out", "score", "predicted", "flagged"],
     "quality_scores": ["doc_id", "held_out", "score", "predicted"],
