@@ -134,6 +134,26 @@ def test_byte_repeats_around_a_passage_that_many_texts_hold(spark, docs):
     assert longest <= 302 and all(found[i].repeats.n_removed >= 110 and found[i].repeats.n_spans == 1 for i in found)
 
 
+def test_repeated_starts_sort_only_what_precedes_the_anchor(monkeypatch):
+    sorted_letters, order = [], byte_repeats.suffix_array
+    monkeypatch.setattr(byte_repeats, "suffix_array", lambda text: sorted_letters.append(len(text)) or order(text))
+    draw = random.Random(6)
+    make = lambda n: bytes(draw.choices(b"abcdefgh", k=n))
+    texts = [make(300)]  # random letters, made up for the test, with changes near both ends
+    texts += [make(20) + texts[0][20:], texts[0][:-30] + make(30), make(20) + texts[0][20:-30] + make(30)]
+    groups: dict[int, list[bytes]] = {}
+    for text in texts:
+        for anchor, _, first, last in byte_repeats.stretches(text, 100, 40):
+            groups.setdefault(anchor, []).append(text[first : last + 100])
+    compared = [pieces for pieces in groups.values() if len(pieces) > 1]
+    for pieces in compared:
+        strings = [[p[s : s + 100] for s in range(len(p) - 99)] for p in pieces]
+        every = [s for some in strings for s in some]
+        expected = [[i for i, s in enumerate(some) if every.count(s) > 1] for some in strings]
+        assert [found.tolist() for found in byte_repeats.repeated_starts(pieces, 100, 40)] == expected
+    assert compared and sum(sorted_letters) < 0.7 * sum(len(p) for pieces in compared for p in pieces)
+
+
 def test_suffix_array_matches_sorting():
     draw = np.random.default_rng(0)
     for _ in range(500):
