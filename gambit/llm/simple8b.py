@@ -22,13 +22,13 @@ BITS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 def _selectors(values: np.ndarray) -> np.ndarray:
     """For each position of each block, the selector that takes up most values from there."""
     blocks = len(values) // BLOCK
-    place = np.arange(BLOCK)
+    place = np.arange(BLOCK, dtype=np.int16)
     best = np.full((blocks, BLOCK), len(COUNTS) - 1, np.int8)
     for selector in range(len(COUNTS) - 2, -1, -1):
-        wide = (values >> np.uint64(BITS[selector])).reshape(blocks, BLOCK) != 0
+        wide = (values >= np.uint64(1 << int(BITS[selector]))).reshape(blocks, BLOCK)
         if wide.all():
             break
-        next_wide = np.minimum.accumulate(np.where(wide, place, BLOCK)[:, ::-1], axis=1)[:, ::-1]
+        next_wide = np.minimum.accumulate(np.where(wide, place, np.int16(BLOCK))[:, ::-1], axis=1)[:, ::-1]
         best[next_wide >= np.minimum(place + COUNTS[selector], BLOCK)] = selector
     return best
 

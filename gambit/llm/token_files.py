@@ -7,9 +7,9 @@ file: each row holds the keys and lengths of its documents and their ids, packed
 from __future__ import annotations
 
 import os
-import re
 import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,52 +28,70 @@ SEGMENT_IDS = 1 << 20
 BROADCAST_SEGMENTS = 1 << 20
 #: Words whose ids a worker remembers at once, and as many older ones.
 REMEMBERED = 1 << 19
+#: Letters whose lower case is one letter, whatever stands beside them.
+LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 _SEGMENT = "part bigint, segment bigint, keys array<bigint>, lengths array<bigint>, ids binary"
 
 
 class WordIds:
     """Ids of words by a tokenizer that drops white space, remembered for words seen lately.
 
-    Many words are ASCII letters with signs after them. Where the tokenizer parts these and only lower-cases the letters, its model
-    gets the letters directly, and the signs are looked up by themselves.
+    Many words are letters with signs after them. Where the tokenizer parts these and only lower-cases the letters, its model
+    gets the lower-case letters directly, once for all spellings, and the signs are looked up by themselves.
     """
 
     def __init__(self, content: str, kind: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-        self.kind = kind
+        self.kind, self.code = kind, np.dtype(kind).char
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model, self.parted = self.tokenizer.model, self._parted()
+        self.model = self.tokenizer.model
+        self.signs, self.forms = self._parted()
         self.known = Remembered(REMEMBERED, self._ids)
 
-    def _parted(self) -> re.Pattern | None:
-        """Matches letters and the signs after them, which may be none; None where the tokenizer treats such words in another way."""
+    def _parted(self) -> tuple[str, dict[int, str]]:
+        """Signs that are parted from letters before them, and what the model gets for each letter; no letters if words are treated in another way."""
         normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         if not (normalizer and cutter) or any(a.isalnum() for a in added):
-            return None
+            return "", {}
         # An apostrophe may belong to the letters after it, and a sign of an added token to that token.
         signs = [s for s in string.punctuation + string.digits if s not in "'".join(["", *added, ""])]
-        pieces = [p for s in signs for p in (string.ascii_letters, s)]
-        if not signs or [p for p, _ in cutter.pre_tokenize_str(normalizer.normalize_str("".join(pieces)))] != [p.lower() for p in pieces]:
-            return None
-        return re.compile(f"([A-Za-z]+)([{re.escape(''.join(signs))}]*)".encode())
+        cut = lambda text: [p for p, _ in cutter.pre_tokenize_str(normalizer.normalize_str(text))]
+        forms = {c: "".join(cut(c)) for c in LETTERS}
+        expected = [p for s in signs for p in ("".join(forms.values()), s)]
+        if not signs or cut("".join(LETTERS + s for s in signs)) != expected or any(forms[c] != forms[c.lower()] for c in LETTERS):
+            return "", {}
+        return "".join(signs), str.maketrans(forms)
 
     def _ids(self, word: bytes) -> bytes:
-        found = self.parted and self.parted.fullmatch(word)
-        if not found:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        elif found[2]:
-            return self.known[found[1]] + self.known[found[2]]
+        text = word.decode()
+        letters = text.rstrip(self.signs) if self.forms else ""
+        if not letters or letters.strip(LETTERS):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif (lower := letters.lower()) != text:
+            return self.known[lower.encode()] + (self.known[text[len(letters) :].encode()] if len(letters) < len(text) else b"")
         else:
-            ids = [t.id for t in self.model.tokenize(word.decode().lower())]
-        return np.array(ids, self.kind).tobytes()
+            ids = [t.id for t in self.model.tokenize(text.translate(self.forms))]
+        return array(self.code, ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.known.__getitem__, text.split()))
 
 
+_loaded: dict[tuple[int, str], WordIds] = {}
+
+
+def _load(content: str, kind: str) -> WordIds:
+    """The tokenizer with the words it remembers, which a Python worker keeps for its next partitions."""
+    key = hash(content), kind
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = WordIds(content, kind)
+    return _loaded[key]
+
+
 def _segments(batches: Iterator[pa.RecordBatch], words: WordIds, end: bytes) -> Iterator[pa.RecordBatch]:
     part, segment = TaskContext.get().partitionId(), 0
     keys, found, count = [], [], 0
@@ -113,7 +131,7 @@ def write(docs: DataFrame, tokenizer: str, end_id: int, path: str, key: str = "d
     schema = pa.schema([("part", pa.int64()), ("segment", pa.int64()), *lists, ("ids", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in _segments(batches, WordIds(shared.value, kind), end):
+        for segment in _segments(batches, _load(shared.value, kind), end):
             yield segment.cast(schema)
 
     ordered.mapInArrow(encode, _SEGMENT).write.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -91,3 +92,21 @@ def test_token_ids_equal_those_of_the_tokenizers_library(spark, tables):
         text = library.decode(ids, skip_special_tokens=False)
         digests = [hashlib.sha256(b).hexdigest() for b in (np.array(ids, "<u4").tobytes(), text.encode())]
         assert tuple(found[row.doc_id]) == (row.doc_id, len(ids), *digests)
+
+
+def test_spellings_of_a_word_are_encoded_once(tables):
+    from tokenizers import Tokenizer
+
+    name, draw = queries.tokenizer_file("word_bpe_49k.json"), random.Random(2)
+    library, content = Tokenizer.from_file(name), open(name, encoding="utf-8").read()
+    # Random words, made up for the test.
+    signs = [*".,;:!?-_()%&*#$/0123456789'", "..", "´", "×", "́", ""]
+    parts = ["".join(draw.choices(token_files.LETTERS, k=draw.randint(1, 9))) for _ in range(4000)]
+    text = " ".join(f"{p}{draw.choice(signs)}{draw.choice(['', '', p])}{draw.choice(signs)}" for p in parts)
+    words = token_files.WordIds(content, "<u2")
+    assert np.frombuffer(words.encode(text.encode()), "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+    words.encode(b", .")
+    words.tokenizer = None  # only the model is left, and only for words in lower case
+    assert words.encode("Éclair, ÉCLAIR. éclair".encode()) == words.encode("éclair , éclair . éclair".encode())
+    words.model = None
+    assert words.encode("écLAIR.".encode()) == words.encode("éclair .".encode())
