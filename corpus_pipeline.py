@@ -41,9 +41,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document as little-endian 32-bit integers, their number, and whether they decode to its text."""
+    """Token ids of each document as little-endian 32-bit integers, their number, and whether they decode to its text.
+
+    The ids are written before they are decoded. In one step, each task would keep two Python workers with their batches.
+    """
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    found = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    encoded, _ = fs.materialize(bpe.encode(docs.select("doc_id", "text"), vocabulary), "encoded")
+    found = bpe.decode(encoded, vocabulary)
     return found.select(
         "doc_id",
         "ids",

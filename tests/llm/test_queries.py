@@ -33,6 +33,14 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tables):
     assert docs.where("not restored").count() == 0
 
 
+def test_encoding_and_decoding_hold_no_workers_at_the_same_time(spark, tables, capsys):
+    docs = spark.createDataFrame([(1, "A short text."), (2, None)], "doc_id bigint, text string")
+    found = corpus_pipeline.encode_documents(spark, docs, tables)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r.doc_id: (r.n_tokens > 0, r.restored) for r in found.collect()} == {1: (True, True), 2: (False, True)}
+
+
 def test_token_files_hold_the_library_ids_in_document_order(spark, tables):
     from tokenizers import Tokenizer
 
